@@ -1,0 +1,48 @@
+"""The 22 core analyses against their reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from bazaar.operators import categories, customers, overview, reviews, sales, sellers
+from bazaar.plans import queries
+from tests.compare import assert_same_rows
+from tests.conftest import data_root, duck_views
+
+# (query, reference SQL, whether row order is part of the result)
+CASES = [
+    (queries.table_row_counts, overview.TABLE_ROW_COUNTS_SQL, False),
+    (queries.products_per_category, overview.PRODUCTS_PER_CATEGORY_SQL, True),
+    (queries.order_status_breakdown, overview.ORDER_STATUS_BREAKDOWN_SQL, True),
+    (queries.order_date_range, overview.ORDER_DATE_RANGE_SQL, True),
+    (queries.total_revenue, sales.TOTAL_REVENUE_SQL, True),
+    (queries.monthly_revenue, sales.MONTHLY_REVENUE_SQL, True),
+    (queries.order_value_stats, sales.ORDER_VALUE_STATS_SQL, True),
+    (queries.revenue_by_payment_type, sales.REVENUE_BY_PAYMENT_TYPE_SQL, True),
+    (queries.installment_distribution, sales.INSTALLMENT_DISTRIBUTION_SQL, True),
+    (queries.top_categories_by_revenue, categories.TOP_CATEGORIES_BY_REVENUE_SQL, True),
+    (queries.top_categories_by_orders, categories.TOP_CATEGORIES_BY_ORDERS_SQL, True),
+    (queries.most_reviewed_products, categories.MOST_REVIEWED_PRODUCTS_SQL, True),
+    (queries.customer_state_revenue, customers.CUSTOMER_STATE_REVENUE_SQL, True),
+    (queries.repeat_customer_split, customers.REPEAT_CUSTOMER_SPLIT_SQL, True),
+    (queries.top_customer_cities, customers.TOP_CUSTOMER_CITIES_SQL, True),
+    (queries.top_sellers, sellers.TOP_SELLERS_SQL, True),
+    (queries.seller_state_breakdown, sellers.SELLER_STATE_BREAKDOWN_SQL, True),
+    (queries.poorly_rated_sellers, sellers.POORLY_RATED_SELLERS_SQL, True),
+    (queries.review_score_distribution, reviews.REVIEW_SCORE_DISTRIBUTION_SQL, True),
+    (queries.monthly_review_score, reviews.MONTHLY_REVIEW_SCORE_SQL, True),
+    (queries.review_response_time, reviews.REVIEW_RESPONSE_TIME_SQL, True),
+    (queries.low_score_delivery_split, reviews.LOW_SCORE_DELIVERY_SPLIT_SQL, True),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, folder, query, sql, ordered):
+    location = os.path.join(data_root(), folder)
+    if not os.path.isdir(location):
+        pytest.skip(f"no {folder} tables")
+    want = duck_views(location).execute(sql).fetchall()
+    assert_same_rows(query(spark, location), want, ordered)
