@@ -29,20 +29,22 @@ def total(c: str | Column) -> Column:
     return money(F.sum(col_of(c)))
 
 
-def round_ratio(numerator: str | Column, denominator: str | Column, scale: int = 2) -> Column:
+def round_ratio(numerator: str | Column, denominator: str | Column, scale: int = 2, exact_places: int = 2) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``scale`` places.
 
-    ``numerator`` is an exact decimal or integer with at most ``scale`` fractional digits and
-    ``denominator`` a count. The quotient is formed with integer division on scaled values, so
-    it is exact. NULL when either side is NULL or the denominator is not positive.
+    Both sides are exact decimals or integers with at most ``exact_places`` fractional digits
+    (money has two). Both are scaled to integers and the quotient is formed by integer division,
+    so it is exact whatever the magnitudes. NULL when either side is NULL or the denominator is 0.
     """
-    shift = 10**scale
-    n = (col_of(numerator) * F.lit(shift)).cast(_EXACT_INT)
-    d = col_of(denominator).cast(_EXACT_INT)
+    unit = F.lit(10**exact_places)
+    exact = T.DecimalType(38, exact_places)
+    n = (col_of(numerator).cast(exact) * unit * F.lit(10**scale)).cast(_EXACT_INT)
+    d = (col_of(denominator).cast(exact) * unit).cast(_EXACT_INT)
     two = F.lit(2).cast(_EXACT_INT)
-    q = F.call_function("div", two * F.abs(n) + d, two * d)
-    rounded = (F.signum(n).cast(_EXACT_INT) * q.cast(_EXACT_INT)) / F.lit(shift)
-    return F.when(d > 0, rounded.cast(T.DecimalType(38, scale)))
+    q = F.call_function("div", two * F.abs(n) + F.abs(d), two * F.abs(d))
+    sign = (F.signum(n) * F.signum(d)).cast(_EXACT_INT)
+    rounded = (sign * q.cast(_EXACT_INT)) / F.lit(10**scale)
+    return F.when(d != 0, rounded.cast(T.DecimalType(38, scale)))
 
 
 def mean2(c: str | Column) -> Column:

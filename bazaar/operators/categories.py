@@ -124,3 +124,250 @@ JOIN shop_products p ON i.product_id = p.product_id
 LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
 GROUP BY 1, 2 ORDER BY num_reviews DESC, product_id ASC NULLS LAST, category ASC NULLS LAST LIMIT 20
 """
+
+
+def _lines_with_category(items: DataFrame, products: DataFrame, categories: DataFrame, *columns: str) -> DataFrame:
+    """Distinct item lines matched to a product, with their English ``category`` (NULL pooled)."""
+    from bazaar.operators.snapshots import item_lines
+
+    return item_lines(items, "product_id", *columns).join(
+        english_category(products, categories), "product_id", "inner"
+    )
+
+
+def monthly_revenue_by_category(
+    orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Delivered price + freight and distinct orders per purchase month and English category."""
+    from bazaar.functions import month_start, sum_of_pairs
+    from bazaar.operators.snapshots import current_orders
+
+    delivered = (
+        current_orders(orders)
+        .filter(F.col("order_status") == "delivered")
+        .select("order_id", month_start("order_purchase_timestamp").alias("month"))
+    )
+    return (
+        _lines_with_category(items, products, categories, "price", "freight_value")
+        .join(delivered, "order_id", "inner")
+        .groupBy("month", "category")
+        .agg(
+            F.countDistinct("order_id").alias("num_orders"),
+            money(sum_of_pairs("price", "freight_value")).alias("revenue"),
+        )
+        .orderBy("month", F.col("category").asc_nulls_last())
+    )
+
+
+def category_mix_by_customer_state(
+    customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Per customer state and category: distinct orders and their share of the state's orders."""
+    from bazaar.functions import percent
+    from bazaar.operators.snapshots import current_orders, customer_rows
+
+    states = (
+        current_orders(orders)
+        .select("order_id", "customer_id")
+        .join(customer_rows(customers, "customer_state"), "customer_id", "inner")
+        .select("order_id", "customer_state")
+    )
+    pairs = (
+        _lines_with_category(items, products, categories)
+        .select("order_id", "category")
+        .distinct()
+        .join(states, "order_id", "inner")
+    )
+    per_cat = pairs.groupBy("customer_state", "category").agg(F.count(F.lit(1)).alias("num_orders"))
+    per_state = (
+        pairs.select("customer_state", "order_id")
+        .distinct()
+        .groupBy("customer_state")
+        .agg(F.count(F.lit(1)).alias("state_orders"))
+    )
+    return (
+        per_cat.join(per_state, per_cat["customer_state"].eqNullSafe(per_state["customer_state"]))
+        .select(
+            per_cat["customer_state"],
+            "category",
+            "num_orders",
+            "state_orders",
+            percent("num_orders", "state_orders").alias("share_pct"),
+        )
+        .orderBy(F.col("customer_state").asc_nulls_last(), F.col("category").asc_nulls_last())
+    )
+
+
+def category_pairs_bought_together(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Unordered pairs of different English categories bought in one order, with orders holding both.
+
+    Each order is first reduced to its sorted set of categories, and identical sets are counted
+    together, so pairs are expanded once per distinct set (weighted by its orders), never once
+    per order. Orders with a single category produce nothing.
+    """
+    sets = (
+        _lines_with_category(items, products, categories)
+        .filter(F.col("category").isNotNull())
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_set("category")).alias("cats"))
+        .filter(F.size("cats") >= 2)
+        .groupBy("cats")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    pairs = F.expr(
+        "flatten(transform(cats, (a, i) -> "
+        "transform(slice(cats, i + 2, size(cats)), b -> named_struct('a', a, 'b', b))))"
+    )
+    return (
+        sets.select(F.explode(pairs).alias("p"), "orders")
+        .groupBy(F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b"))
+        .agg(F.sum("orders").alias("num_orders"))
+        .orderBy("category_a", "category_b")
+    )
+
+
+CATEGORY_PAIRS_BOUGHT_TOGETHER_SQL = """
+WITH c AS (
+  SELECT DISTINCT i.order_id, n.product_category_name_english AS category
+  FROM (SELECT DISTINCT order_id, order_item_id, product_id FROM order_items) i
+  JOIN shop_products p ON i.product_id = p.product_id
+  JOIN category_names n ON p.product_category_name = n.product_category_name
+)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS num_orders
+FROM c a JOIN c b ON a.order_id = b.order_id AND a.category < b.category
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
+def freight_share_by_category(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category: lines with both price and freight, their sums and freight as % of price."""
+    return (
+        _lines_with_category(items, products, categories, "price", "freight_value")
+        .filter(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("num_items"),
+            F.sum("price").alias("_p"),
+            F.sum("freight_value").alias("_f"),
+        )
+        .select(
+            "category",
+            "num_items",
+            money("_p").alias("total_price"),
+            money("_f").alias("total_freight"),
+            round_ratio(F.col("_f") * 100, "_p").alias("freight_pct"),
+        )
+        .orderBy(F.col("category").asc_nulls_last())
+    )
+
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = """
+WITH l AS (
+  SELECT n.product_category_name_english AS category, i.price, i.freight_value
+  FROM (SELECT DISTINCT order_id, order_item_id, product_id, price, freight_value FROM order_items) i
+  JOIN shop_products p ON i.product_id = p.product_id
+  LEFT JOIN category_names n ON p.product_category_name = n.product_category_name
+  WHERE i.price IS NOT NULL AND i.freight_value IS NOT NULL
+)
+SELECT category, count(*) AS num_items, CAST(sum(price) AS DECIMAL(38,2)) AS total_price,
+       CAST(sum(freight_value) AS DECIMAL(38,2)) AS total_freight,
+       CASE WHEN sum(price) <> 0 THEN CAST(sign(sum(freight_value)) * sign(sum(price)) *
+         ((2 * abs(CAST(sum(freight_value) * 10000 AS HUGEINT)) + abs(CAST(sum(price) * 100 AS HUGEINT)))
+          // (2 * abs(CAST(sum(price) * 100 AS HUGEINT)))) / 100.0 AS DECIMAL(38,2)) END AS freight_pct
+FROM l GROUP BY 1 ORDER BY 1 ASC NULLS LAST
+"""
+
+
+def cancellation_rate_by_category(
+    orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Per category: orders containing it, those canceled or unavailable, and their share."""
+    from bazaar.functions import percent
+    from bazaar.operators.snapshots import current_orders
+
+    lost = current_orders(orders).select(
+        "order_id", F.col("order_status").isin("canceled", "unavailable").alias("lost")
+    )
+    return (
+        _lines_with_category(items, products, categories)
+        .select("order_id", "category")
+        .distinct()
+        .join(lost, "order_id", "inner")
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("num_orders"), F.sum(F.col("lost").cast("long")).alias("lost_orders"))
+        .withColumn("lost_pct", percent("lost_orders", "num_orders"))
+        .orderBy(F.col("category").asc_nulls_last())
+    )
+
+
+def price_percentiles_by_category(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile and maximum of item price per category.
+
+    ``percentile_disc`` returns the value at position ceil(p * n) of the sorted prices. Its
+    partial state is a count per distinct price, merged across tasks, so a large category costs
+    memory in proportion to its distinct prices, not its rows, and is never sorted in one task.
+    """
+    price_t = "decimal(12,2)"
+
+    def disc(p: float):
+        return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY price)").cast(price_t)
+
+    return (
+        _lines_with_category(items, products, categories, "price")
+        .filter(F.col("price").isNotNull())
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("num_items"),
+            disc(0.5).alias("p50"),
+            disc(0.9).alias("p90"),
+            disc(0.99).alias("p99"),
+            F.max("price").cast(price_t).alias("max_price"),
+        )
+        .orderBy(F.col("category").asc_nulls_last())
+    )
+
+
+PRICE_PERCENTILES_BY_CATEGORY_SQL = """
+WITH l AS (
+  SELECT n.product_category_name_english AS category, i.price
+  FROM (SELECT DISTINCT order_id, order_item_id, product_id, price FROM order_items) i
+  JOIN shop_products p ON i.product_id = p.product_id
+  LEFT JOIN category_names n ON p.product_category_name = n.product_category_name
+  WHERE i.price IS NOT NULL
+), r AS (
+  SELECT category, price, row_number() OVER (PARTITION BY category ORDER BY price) AS pos,
+         count(*) OVER (PARTITION BY category) AS n FROM l
+)
+SELECT category, max(n) AS num_items,
+  CAST(max(CASE WHEN pos = CAST(ceil(0.5 * n) AS BIGINT) THEN price END) AS DECIMAL(12,2)) AS p50,
+  CAST(max(CASE WHEN pos = CAST(ceil(0.9 * n) AS BIGINT) THEN price END) AS DECIMAL(12,2)) AS p90,
+  CAST(max(CASE WHEN pos = CAST(ceil(0.99 * n) AS BIGINT) THEN price END) AS DECIMAL(12,2)) AS p99,
+  CAST(max(price) AS DECIMAL(12,2)) AS max_price
+FROM r GROUP BY 1 ORDER BY 1 ASC NULLS LAST
+"""
+
+
+def product_rank_within_category(
+    items: DataFrame, products: DataFrame, categories: DataFrame, k: int = 10
+) -> DataFrame:
+    """The ``k`` best-selling products of each category by lines, then revenue, then id.
+
+    A ``row_number`` window filtered to ``<= k`` is planned with a per-partition group limit
+    before the shuffle, so each task forwards at most ``k`` products per category.
+    """
+    from pyspark.sql.window import Window
+
+    grouped = (
+        _lines_with_category(items, products, categories, "price")
+        .groupBy("category", "product_id")
+        .agg(F.count(F.lit(1)).alias("units"), money(F.sum("price")).alias("revenue"))
+    )
+    w = Window.partitionBy("category").orderBy(
+        F.col("units").desc(), F.col("revenue").desc_nulls_last(), F.col("product_id").asc()
+    )
+    return (
+        grouped.withColumn("product_rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("product_rank") <= k)
+        .select("category", "product_rank", "product_id", "units", "revenue")
+        .orderBy(F.col("category").asc_nulls_last(), "product_rank")
+    )

@@ -168,3 +168,174 @@ GROUP BY 1, 2
 HAVING count(r.review_id) >= 10 AND avg(r.review_score) < 3
 ORDER BY avg_score ASC NULLS LAST, seller_id ASC NULLS LAST, seller_state ASC NULLS LAST
 """
+
+
+def top_sellers_per_month(orders: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:
+    """For each purchase month, the ``k`` sellers with the most delivered item revenue, ranked.
+
+    The filtered ``row_number`` is planned with a per-partition group limit, so only ``k``
+    sellers per month and task cross the shuffle.
+    """
+    from pyspark.sql.window import Window
+
+    from bazaar.functions import month_start
+    from bazaar.operators.snapshots import current_orders, item_lines
+
+    delivered = (
+        current_orders(orders)
+        .filter(F.col("order_status") == "delivered")
+        .select("order_id", month_start("order_purchase_timestamp").alias("month"))
+    )
+    grouped = (
+        item_lines(items, "seller_id", "price")
+        .join(delivered, "order_id", "inner")
+        .groupBy("month", "seller_id", "order_id")
+        .agg(F.sum("price").alias("_p"))
+        .groupBy("month", "seller_id")
+        .agg(money(F.sum("_p")).alias("revenue"), F.count(F.lit(1)).alias("num_orders"))
+    )
+    w = Window.partitionBy("month").orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id").asc())
+    return (
+        grouped.withColumn("seller_rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("seller_rank") <= k)
+        .select("month", "seller_rank", "seller_id", "revenue", "num_orders")
+        .orderBy("month", "seller_rank")
+    )
+
+
+def seller_scorecard(sellers: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per selling seller: orders, lines, revenue, mean score without fan-out, late share.
+
+    Unlike ``top_sellers``, each review of an order counts once for each seller of the order, and
+    each item line once. Lines are reduced to one row per (seller, order) first, which carries
+    the hottest seller through partial aggregation before the shuffle on ``order_id``.
+    """
+    from bazaar.functions import percent
+    from bazaar.operators.snapshots import current_orders, distinct_reviews, item_lines
+
+    per_so = (
+        item_lines(items, "seller_id", "price")
+        .groupBy("seller_id", "order_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("_p"))
+    )
+    scores = (
+        distinct_reviews(reviews, "review_score")
+        .groupBy("order_id")
+        .agg(F.sum("review_score").alias("_ss"), F.count("review_score").alias("_sn"))
+    )
+    delivered = current_orders(orders).select(
+        "order_id",
+        ((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()).alias("_d"),
+        (
+            (F.col("order_status") == "delivered")
+            & (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+        ).alias("_late"),
+    )
+    per_seller = (
+        per_so.join(scores, "order_id", "left")
+        .join(delivered, "order_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("num_orders"),
+            F.sum("lines").alias("num_items"),
+            money(F.sum("_p")).alias("revenue"),
+            F.sum("_ss").alias("_ss"),
+            F.sum("_sn").alias("_sn"),
+            F.sum(F.coalesce(F.col("_d"), F.lit(False)).cast("long")).alias("_d"),
+            F.sum(F.coalesce(F.col("_late"), F.lit(False)).cast("long")).alias("_late"),
+        )
+    )
+    states = sellers.groupBy("seller_id").agg(F.max("seller_state").alias("seller_state"))
+    return (
+        per_seller.join(states, "seller_id", "left")
+        .select(
+            "seller_id",
+            "seller_state",
+            "num_orders",
+            "num_items",
+            "revenue",
+            round_ratio("_ss", "_sn").alias("avg_score"),
+            percent("_late", "_d").alias("late_pct"),
+        )
+        .orderBy("seller_id")
+    )
+
+
+def seller_activity_by_quarter(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per calendar quarter: active sellers, first-time sellers and sellers lost since last quarter.
+
+    Quarters run from the first to the last with activity, gaps included; the quarter list is
+    generated from the overall range and holds a few rows per year.
+    """
+    from bazaar.functions import quarter_start
+    from bazaar.operators.snapshots import current_orders, item_lines
+
+    quarters_of_orders = current_orders(orders).select(
+        "order_id", quarter_start("order_purchase_timestamp").alias("quarter")
+    )
+    active = (
+        item_lines(items, "seller_id")
+        .join(quarters_of_orders, "order_id", "inner")
+        .select("seller_id", "quarter")
+        .distinct()
+    )
+    first = active.groupBy("seller_id").agg(F.min("quarter").alias("quarter"))
+    span = active.agg(F.min("quarter").alias("lo"), F.max("quarter").alias("hi"))
+    quarters = span.select(
+        F.explode(F.sequence(F.col("lo").cast("date"), F.col("hi").cast("date"), F.expr("INTERVAL 3 MONTHS"))).alias("q")
+    ).select(F.col("q").cast("timestamp_ntz").alias("quarter"))
+    next_q = F.add_months(F.col("quarter"), 3).cast("timestamp_ntz")
+    lost = active.select("seller_id", next_q.alias("quarter")).join(active, ["seller_id", "quarter"], "left_anti")
+    counts = [
+        active.groupBy("quarter").agg(F.count(F.lit(1)).alias("active_sellers")),
+        first.groupBy("quarter").agg(F.count(F.lit(1)).alias("new_sellers")),
+        lost.groupBy("quarter").agg(F.count(F.lit(1)).alias("lost_sellers")),
+    ]
+    out = quarters
+    for c in counts:
+        out = out.join(c, "quarter", "left")
+    return out.select(
+        "quarter",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("active_sellers", "new_sellers", "lost_sellers")],
+    ).orderBy("quarter")
+
+
+def seller_review_fanout_correction(sellers: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: fan-out revenue and review pairs as ``top_sellers`` counts them, next to
+    item revenue over distinct lines and distinct reviews of its orders."""
+    from bazaar.operators.snapshots import distinct_reviews, item_lines
+
+    per_order = reviews_per_order(reviews)
+    fan = (
+        seller_orders(items)
+        .join(per_order, "order_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            F.sum(F.col("price_sum") * F.coalesce(F.col("review_rows"), F.lit(1))).alias("_fr"),
+            F.sum(F.col("item_rows") * F.coalesce(F.col("review_rows"), F.lit(0))).alias("fanout_reviews"),
+        )
+    )
+    lines = item_lines(items, "seller_id", "price")
+    item_rev = lines.groupBy("seller_id").agg(F.sum("price").alias("_ir"))
+    distinct_per_order = distinct_reviews(reviews).groupBy("order_id").agg(F.count(F.lit(1)).alias("_dr"))
+    dist = (
+        lines.select("seller_id", "order_id")
+        .distinct()
+        .join(distinct_per_order, "order_id", "inner")
+        .groupBy("seller_id")
+        .agg(F.sum("_dr").alias("_dr"))
+    )
+    known = sellers.select("seller_id").distinct()
+    return (
+        fan.join(known, "seller_id", "inner")
+        .join(item_rev, "seller_id", "left")
+        .join(dist, "seller_id", "left")
+        .select(
+            "seller_id",
+            money("_fr").alias("fanout_revenue"),
+            money("_ir").alias("item_revenue"),
+            F.col("fanout_reviews").cast("long").alias("fanout_reviews"),
+            F.coalesce(F.col("_dr"), F.lit(0)).cast("long").alias("distinct_reviews"),
+        )
+        .orderBy("seller_id")
+    )

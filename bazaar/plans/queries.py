@@ -8,7 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import categories, customers, overview, reviews, sales, sellers
+from bazaar.operators import (
+    categories,
+    customers,
+    delivery,
+    geo,
+    lifecycle,
+    overview,
+    quality,
+    reviews,
+    sales,
+    sellers,
+    snapshots,
+)
 from bazaar.sources import load_dataset
 
 
@@ -112,3 +124,186 @@ def review_response_time(spark: SparkSession, location: str) -> DataFrame:
 def low_score_delivery_split(spark: SparkSession, location: str) -> DataFrame:
     t = load_dataset(spark, location)
     return reviews.low_score_delivery_split(t.reviews, t.orders)
+
+
+def upsert_order_snapshots(spark: SparkSession, location: str) -> DataFrame:
+    return snapshots.current_orders(load_dataset(spark, location).orders)
+
+
+def referential_integrity_report(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return quality.referential_integrity_report(
+        t.orders, t.items, t.payments, t.reviews, t.customers, t.sellers, t.products, t.categories
+    )
+
+
+def review_score_by_delivery_delay(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return delivery.review_score_by_delivery_delay(t.orders, t.reviews)
+
+
+def delivery_time_by_customer_state(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return delivery.delivery_time_by_customer_state(t.orders, t.customers)
+
+
+def late_delivery_rate_by_seller(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return delivery.late_delivery_rate_by_seller(t.orders, t.items)
+
+
+def delivery_stage_durations(spark: SparkSession, location: str) -> DataFrame:
+    return delivery.delivery_stage_durations(load_dataset(spark, location).orders)
+
+
+def order_status_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return delivery.order_status_by_month(load_dataset(spark, location).orders)
+
+
+def purchase_weekday_hour_heatmap(spark: SparkSession, location: str) -> DataFrame:
+    return delivery.purchase_weekday_hour_heatmap(load_dataset(spark, location).orders)
+
+
+def unanswered_reviews_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return reviews.unanswered_reviews_by_month(load_dataset(spark, location).reviews)
+
+
+def review_message_stats_by_score(spark: SparkSession, location: str) -> DataFrame:
+    return reviews.review_message_stats_by_score(load_dataset(spark, location).reviews)
+
+
+def review_comment_word_counts(spark: SparkSession, location: str) -> DataFrame:
+    return reviews.review_comment_word_counts(load_dataset(spark, location).reviews)
+
+
+def customer_lifetime_value(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return lifecycle.customer_lifetime_value(t.customers, t.orders, t.items)
+
+
+def top_customers_by_spend(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return lifecycle.top_customers_by_spend(t.customers, t.orders, t.items)
+
+
+def monthly_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return lifecycle.monthly_cohort_retention(t.customers, t.orders)
+
+
+def repeat_purchase_gaps(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return lifecycle.repeat_purchase_gaps(t.customers, t.orders)
+
+
+def new_vs_returning_orders_by_month(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return lifecycle.new_vs_returning_orders_by_month(t.customers, t.orders)
+
+
+def rfm_scores(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return lifecycle.rfm_scores(t.customers, t.orders, t.items)
+
+
+def order_payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return sales.order_payment_reconciliation(t.items, t.payments)
+
+
+def payment_mix_by_month(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return sales.payment_mix_by_month(t.payments, t.orders)
+
+
+def running_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return sales.running_monthly_revenue(t.orders, t.items)
+
+
+def basket_size_distribution(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return sales.basket_size_distribution(t.orders, t.items)
+
+
+def monthly_revenue_by_category(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return categories.monthly_revenue_by_category(t.orders, t.items, t.products, t.categories)
+
+
+def category_mix_by_customer_state(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return categories.category_mix_by_customer_state(t.customers, t.orders, t.items, t.products, t.categories)
+
+
+def category_pairs_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return categories.category_pairs_bought_together(t.items, t.products, t.categories)
+
+
+def freight_share_by_category(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return categories.freight_share_by_category(t.items, t.products, t.categories)
+
+
+def cancellation_rate_by_category(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return categories.cancellation_rate_by_category(t.orders, t.items, t.products, t.categories)
+
+
+def price_percentiles_by_category(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return categories.price_percentiles_by_category(t.items, t.products, t.categories)
+
+
+def product_rank_within_category(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return categories.product_rank_within_category(t.items, t.products, t.categories)
+
+
+def top_sellers_per_month(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return sellers.top_sellers_per_month(t.orders, t.items)
+
+
+def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return sellers.seller_scorecard(t.sellers, t.orders, t.items, t.reviews)
+
+
+def seller_activity_by_quarter(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return sellers.seller_activity_by_quarter(t.orders, t.items)
+
+
+def seller_review_fanout_correction(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return sellers.seller_review_fanout_correction(t.sellers, t.items, t.reviews)
+
+
+def state_to_state_flows(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return geo.state_to_state_flows(t.sellers, t.customers, t.orders, t.items)
+
+
+def zip_prefix_centroids(spark: SparkSession, location: str) -> DataFrame:
+    return geo.zip_prefix_centroids(load_dataset(spark, location).geolocation)
+
+
+def customer_seller_distance(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return geo.customer_seller_distance(t.orders, t.items, t.customers, t.sellers, t.geolocation)
+
+
+def customer_zip_backfill(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return geo.customer_zip_backfill(t.customers, t.sellers, t.geolocation)
+
+
+def customer_cities_normalized(spark: SparkSession, location: str) -> DataFrame:
+    return geo.customer_cities_normalized(load_dataset(spark, location).customers)
+
+
+def revenue_rollup_state_city(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return geo.revenue_rollup_state_city(t.customers, t.orders, t.items)
