@@ -272,7 +272,7 @@ WITH l AS (
 SELECT category, count(*) AS num_items, CAST(sum(price) AS DECIMAL(38,2)) AS total_price,
        CAST(sum(freight_value) AS DECIMAL(38,2)) AS total_freight,
        CASE WHEN sum(price) <> 0 THEN CAST(sign(sum(freight_value)) * sign(sum(price)) *
-         ((2 * abs(CAST(sum(freight_value) * 10000 AS HUGEINT)) + abs(CAST(sum(price) * 100 AS HUGEINT)))
+         ((2 * abs(CAST(sum(freight_value) * 100 AS HUGEINT)) * 10000 + abs(CAST(sum(price) * 100 AS HUGEINT)))
           // (2 * abs(CAST(sum(price) * 100 AS HUGEINT)))) / 100.0 AS DECIMAL(38,2)) END AS freight_pct
 FROM l GROUP BY 1 ORDER BY 1 ASC NULLS LAST
 """
@@ -371,3 +371,55 @@ def product_rank_within_category(
         .select("category", "product_rank", "product_id", "units", "revenue")
         .orderBy(F.col("category").asc_nulls_last(), "product_rank")
     )
+
+
+def _current_orders_sql() -> str:
+    from bazaar.operators.snapshots import UPSERT_ORDER_SNAPSHOTS_SQL
+
+    return UPSERT_ORDER_SNAPSHOTS_SQL
+
+
+_LINE_CATEGORY = """lc AS (
+  SELECT i.order_id, i.order_item_id, i.product_id, i.price, i.freight_value, n.product_category_name_english AS category
+  FROM (SELECT DISTINCT order_id, order_item_id, product_id, seller_id, price, freight_value FROM order_items) i
+  JOIN shop_products p ON i.product_id = p.product_id
+  LEFT JOIN category_names n ON p.product_category_name = n.product_category_name)"""
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = f"""
+WITH cur AS ({_current_orders_sql()}), {_LINE_CATEGORY}
+SELECT CAST(date_trunc('month', cur.order_purchase_timestamp) AS TIMESTAMP) AS month, lc.category,
+       count(DISTINCT lc.order_id) AS num_orders, CAST(sum(lc.price + lc.freight_value) AS DECIMAL(38,2)) AS revenue
+FROM lc JOIN cur ON lc.order_id = cur.order_id WHERE cur.order_status = 'delivered'
+GROUP BY 1, 2 ORDER BY 1, 2 ASC NULLS LAST
+"""
+
+CATEGORY_MIX_BY_CUSTOMER_STATE_SQL = f"""
+WITH cur AS ({_current_orders_sql()}), {_LINE_CATEGORY},
+s AS (SELECT cur.order_id, c.customer_state FROM cur
+      JOIN (SELECT DISTINCT customer_id, customer_state FROM shop_customers) c USING (customer_id)),
+x AS (SELECT DISTINCT s.customer_state, lc.category, lc.order_id FROM lc JOIN s USING (order_id)),
+t AS (SELECT customer_state, count(DISTINCT order_id) AS state_orders FROM x GROUP BY 1),
+g AS (SELECT customer_state, category, count(*) AS num_orders FROM x GROUP BY 1, 2)
+SELECT g.customer_state, category, num_orders, state_orders,
+  CAST(((2 * num_orders * 10000 + state_orders) // (2 * state_orders)) / 100.0 AS DECIMAL(38,2)) AS share_pct
+FROM g JOIN t ON g.customer_state IS NOT DISTINCT FROM t.customer_state
+ORDER BY 1 ASC NULLS LAST, 2 ASC NULLS LAST
+"""
+
+CANCELLATION_RATE_BY_CATEGORY_SQL = f"""
+WITH cur AS ({_current_orders_sql()}), {_LINE_CATEGORY},
+x AS (SELECT DISTINCT lc.category, lc.order_id, cur.order_status IN ('canceled', 'unavailable') AS lost
+      FROM lc JOIN cur USING (order_id))
+SELECT category, count(*) AS num_orders, count(*) FILTER (WHERE lost) AS lost_orders,
+  CAST(((2 * count(*) FILTER (WHERE lost) * 10000 + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(38,2)) AS lost_pct
+FROM x GROUP BY 1 ORDER BY 1 ASC NULLS LAST
+"""
+
+PRODUCT_RANK_WITHIN_CATEGORY_SQL = f"""
+WITH {_LINE_CATEGORY},
+g AS (SELECT category, product_id, count(*) AS units, CAST(sum(price) AS DECIMAL(38,2)) AS revenue FROM lc GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY units DESC, revenue DESC NULLS LAST, product_id)
+              AS INTEGER) AS product_rank FROM g)
+SELECT category, product_rank, product_id, units, revenue FROM r WHERE product_rank <= 10
+ORDER BY 1 ASC NULLS LAST, 2
+"""

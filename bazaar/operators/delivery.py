@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import calendar_days, fractional_days, fractional_hours, month_start, percent, round_ratio
-from bazaar.operators.snapshots import current_orders, customer_rows, distinct_reviews, item_lines
+from bazaar.operators.snapshots import (
+    UPSERT_ORDER_SNAPSHOTS_SQL,
+    current_orders,
+    customer_rows,
+    distinct_reviews,
+    item_lines,
+)
+
 
 def _late():
     """Delivered after the estimate, comparing full timestamps."""
@@ -123,3 +130,66 @@ def purchase_weekday_hour_heatmap(orders: DataFrame) -> DataFrame:
         .withColumn("pct", share_of_all("num_orders"))
         .orderBy(F.col("weekday").asc_nulls_last(), F.col("hour").asc_nulls_last())
     )
+
+
+_CUR = f"cur AS ({UPSERT_ORDER_SNAPSHOTS_SQL})"
+
+REVIEW_SCORE_BY_DELIVERY_DELAY_SQL = f"""
+WITH {_CUR},
+d AS (SELECT order_id, CAST(CAST(order_delivered_customer_date AS DATE) - CAST(order_estimated_delivery_date AS DATE)
+                            AS INTEGER) AS delay_days
+      FROM cur WHERE order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL),
+r AS (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews WHERE review_score IS NOT NULL)
+SELECT delay_days, count(*) AS num_reviews,
+  CAST(((2 * sum(review_score) * 100 + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(38,2)) AS avg_score,
+  CAST(((2 * count(*) FILTER (WHERE review_score <= 2) * 10000 + count(*)) // (2 * count(*))) / 100.0
+       AS DECIMAL(38,2)) AS pct_low
+FROM r JOIN d USING (order_id) GROUP BY 1 ORDER BY 1
+"""
+
+DELIVERY_TIME_BY_CUSTOMER_STATE_SQL = f"""
+WITH {_CUR},
+c AS (SELECT DISTINCT customer_id, customer_state FROM shop_customers),
+d AS (SELECT * FROM cur WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL)
+SELECT customer_state, count(*) AS delivered_orders,
+  avg((epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp)) / 86400.0) AS avg_delivery_days,
+  count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) AS late_orders,
+  CAST(((2 * count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) * 10000
+         + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(38,2)) AS late_pct
+FROM d JOIN c USING (customer_id) GROUP BY 1 ORDER BY 1 ASC NULLS LAST
+"""
+
+LATE_DELIVERY_RATE_BY_SELLER_SQL = f"""
+WITH {_CUR},
+d AS (SELECT order_id, coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS late
+      FROM cur WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL),
+s AS (SELECT DISTINCT seller_id, order_id FROM order_items)
+SELECT seller_id, count(*) AS delivered_orders, count(*) FILTER (WHERE late) AS late_orders,
+  CAST(((2 * count(*) FILTER (WHERE late) * 10000 + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(38,2)) AS late_pct
+FROM s JOIN d USING (order_id) GROUP BY 1 ORDER BY 1 ASC NULLS LAST
+"""
+
+DELIVERY_STAGE_DURATIONS_SQL = f"""
+WITH {_CUR}
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS TIMESTAMP) AS month, count(*) AS num_orders,
+  avg((epoch(order_approved_at) - epoch(order_purchase_timestamp)) / 3600.0) AS hours_to_approve,
+  avg((epoch(order_delivered_carrier_date) - epoch(order_approved_at)) / 3600.0) AS hours_to_carrier,
+  avg((epoch(order_delivered_customer_date) - epoch(order_delivered_carrier_date)) / 3600.0) AS hours_to_customer
+FROM cur GROUP BY 1 ORDER BY 1 ASC NULLS LAST
+"""
+
+ORDER_STATUS_BY_MONTH_SQL = f"""
+WITH {_CUR}
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS TIMESTAMP) AS month, order_status, count(*) AS num_orders
+FROM cur GROUP BY 1, 2 ORDER BY 1 ASC NULLS LAST, 2 ASC NULLS LAST
+"""
+
+PURCHASE_WEEKDAY_HOUR_HEATMAP_SQL = f"""
+WITH {_CUR},
+k AS (SELECT CAST(isodow(order_purchase_timestamp) AS INTEGER) AS weekday,
+             CAST(hour(order_purchase_timestamp) AS INTEGER) AS hour, count(*) AS num_orders FROM cur GROUP BY 1, 2)
+SELECT weekday, hour, num_orders,
+  CAST(((2 * num_orders * 10000 + sum(num_orders) OVER ()) // (2 * sum(num_orders) OVER ())) / 100.0
+       AS DECIMAL(38,2)) AS pct
+FROM k ORDER BY 1, 2
+"""

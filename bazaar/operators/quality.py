@@ -129,3 +129,24 @@ def data_quality_checks(orders: DataFrame, items: DataFrame, payments: DataFrame
         )
         .orderBy("rule")
     )
+
+
+DATA_QUALITY_CHECKS_SQL = """
+SELECT rule, "table", rows_failed FROM (
+  SELECT 'answer_before_creation' AS rule, 'order_reviews' AS "table",
+         count(*) FILTER (WHERE review_answer_timestamp < review_creation_date) AS rows_failed FROM order_reviews
+  UNION ALL SELECT 'card_zero_installments', 'order_payments',
+         count(*) FILTER (WHERE payment_type = 'credit_card' AND payment_installments < 1) FROM order_payments
+  UNION ALL SELECT 'delivered_without_date', 'shop_orders',
+         count(*) FILTER (WHERE order_status = 'delivered' AND order_delivered_customer_date IS NULL) FROM shop_orders
+  UNION ALL SELECT 'delivery_before_purchase', 'shop_orders',
+         count(*) FILTER (WHERE order_delivered_customer_date < order_purchase_timestamp) FROM shop_orders
+  UNION ALL SELECT 'negative_money', 'order_items,order_payments',
+         (SELECT count(*) FILTER (WHERE price < 0 OR freight_value < 0) FROM order_items)
+         + (SELECT count(*) FILTER (WHERE payment_value < 0) FROM order_payments)
+  UNION ALL SELECT 'null_freight', 'order_items', count(*) FILTER (WHERE freight_value IS NULL) FROM order_items
+  UNION ALL SELECT 'null_price', 'order_items', count(*) FILTER (WHERE price IS NULL) FROM order_items
+  UNION ALL SELECT 'score_out_of_range', 'order_reviews',
+         count(*) FILTER (WHERE review_score IS NULL OR review_score NOT BETWEEN 1 AND 5) FROM order_reviews
+) ORDER BY rule
+"""

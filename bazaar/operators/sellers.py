@@ -339,3 +339,71 @@ def seller_review_fanout_correction(sellers: DataFrame, items: DataFrame, review
         )
         .orderBy("seller_id")
     )
+
+
+def _current_orders_sql() -> str:
+    from bazaar.operators.snapshots import UPSERT_ORDER_SNAPSHOTS_SQL
+
+    return UPSERT_ORDER_SNAPSHOTS_SQL
+
+
+_LINES = "SELECT DISTINCT order_id, order_item_id, seller_id, price FROM order_items"
+
+TOP_SELLERS_PER_MONTH_SQL = f"""
+WITH cur AS ({_current_orders_sql()}),
+g AS (SELECT CAST(date_trunc('month', cur.order_purchase_timestamp) AS TIMESTAMP) AS month, l.seller_id,
+             CAST(sum(l.price) AS DECIMAL(38,2)) AS revenue, count(DISTINCT l.order_id) AS num_orders
+      FROM ({_LINES}) l JOIN cur USING (order_id) WHERE cur.order_status = 'delivered' GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY revenue DESC NULLS LAST, seller_id) AS INTEGER)
+              AS seller_rank FROM g)
+SELECT month, seller_rank, seller_id, revenue, num_orders FROM r WHERE seller_rank <= 5 ORDER BY 1, 2
+"""
+
+SELLER_SCORECARD_SQL = f"""
+WITH cur AS ({_current_orders_sql()}),
+l AS ({_LINES}),
+so AS (SELECT DISTINCT seller_id, order_id FROM l),
+base AS (SELECT seller_id, count(DISTINCT order_id) AS num_orders, count(*) AS num_items,
+                CAST(sum(price) AS DECIMAL(38,2)) AS revenue FROM l GROUP BY 1),
+rv AS (SELECT order_id, sum(review_score) AS ss, count(review_score) AS sn
+       FROM (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews) GROUP BY 1),
+sc AS (SELECT so.seller_id, sum(rv.ss) AS ss, sum(rv.sn) AS sn,
+              count(*) FILTER (WHERE cur.order_status = 'delivered' AND cur.order_delivered_customer_date IS NOT NULL) AS d,
+              count(*) FILTER (WHERE cur.order_status = 'delivered'
+                               AND cur.order_delivered_customer_date > cur.order_estimated_delivery_date) AS late
+       FROM so LEFT JOIN rv USING (order_id) LEFT JOIN cur USING (order_id) GROUP BY 1)
+SELECT base.seller_id, s.seller_state, num_orders, num_items, revenue,
+  CASE WHEN sn > 0 THEN CAST(((2 * ss * 100 + sn) // (2 * sn)) / 100.0 AS DECIMAL(38,2)) END AS avg_score,
+  CASE WHEN d > 0 THEN CAST(((2 * late * 10000 + d) // (2 * d)) / 100.0 AS DECIMAL(38,2)) END AS late_pct
+FROM base JOIN sc USING (seller_id)
+LEFT JOIN (SELECT seller_id, max(seller_state) AS seller_state FROM shop_sellers GROUP BY 1) s USING (seller_id)
+ORDER BY 1
+"""
+
+SELLER_ACTIVITY_BY_QUARTER_SQL = f"""
+WITH cur AS ({_current_orders_sql()}),
+a AS (SELECT DISTINCT l.seller_id, CAST(date_trunc('quarter', cur.order_purchase_timestamp) AS TIMESTAMP) AS quarter
+      FROM ({_LINES}) l JOIN cur USING (order_id)),
+q AS (SELECT CAST(unnest(generate_series(min(quarter), max(quarter), INTERVAL 3 MONTH)) AS TIMESTAMP) AS quarter FROM a),
+f AS (SELECT seller_id, min(quarter) AS quarter FROM a GROUP BY 1)
+SELECT q.quarter,
+  (SELECT count(*) FROM a WHERE a.quarter = q.quarter) AS active_sellers,
+  (SELECT count(*) FROM f WHERE f.quarter = q.quarter) AS new_sellers,
+  (SELECT count(*) FROM a p WHERE p.quarter = q.quarter - INTERVAL 3 MONTH
+     AND NOT EXISTS (SELECT 1 FROM a c WHERE c.seller_id = p.seller_id AND c.quarter = q.quarter)) AS lost_sellers
+FROM q ORDER BY 1
+"""
+
+SELLER_REVIEW_FANOUT_CORRECTION_SQL = f"""
+WITH fan AS (
+  SELECT i.seller_id, CAST(sum(i.price) AS DECIMAL(38,2)) AS fanout_revenue, count(r.order_id) AS fanout_reviews
+  FROM order_items i LEFT JOIN order_reviews r ON i.order_id = r.order_id
+  WHERE i.seller_id IN (SELECT seller_id FROM shop_sellers) GROUP BY 1
+), l AS ({_LINES}),
+ir AS (SELECT seller_id, CAST(sum(price) AS DECIMAL(38,2)) AS item_revenue FROM l GROUP BY 1),
+dr AS (SELECT so.seller_id, count(*) AS distinct_reviews
+       FROM (SELECT DISTINCT seller_id, order_id FROM l) so
+       JOIN (SELECT DISTINCT review_id, order_id FROM order_reviews) r USING (order_id) GROUP BY 1)
+SELECT fan.seller_id, fanout_revenue, item_revenue, fanout_reviews, coalesce(distinct_reviews, 0) AS distinct_reviews
+FROM fan LEFT JOIN ir USING (seller_id) LEFT JOIN dr USING (seller_id) ORDER BY 1
+"""

@@ -99,3 +99,11 @@ def order_people(customers: DataFrame, current: DataFrame, *columns: str) -> Dat
     return current.select("order_id", "customer_id", *columns).join(
         customer_rows(customers, "customer_unique_id"), "customer_id", "inner"
     )
+
+
+# Distinct item lines and customer rows, as the analyses above deduplicate them.
+ITEM_LINES_SQL = "SELECT DISTINCT order_id, order_item_id, product_id, seller_id, price, freight_value FROM order_items"
+CUSTOMER_ROWS_SQL = (
+    "SELECT DISTINCT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state "
+    "FROM shop_customers"
+)

@@ -307,3 +307,8 @@ def customer_cities_normalized(spark: SparkSession, location: str) -> DataFrame:
 def revenue_rollup_state_city(spark: SparkSession, location: str) -> DataFrame:
     t = load_dataset(spark, location)
     return geo.revenue_rollup_state_city(t.customers, t.orders, t.items)
+
+
+def data_quality_checks(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return quality.data_quality_checks(t.orders, t.items, t.payments, t.reviews)

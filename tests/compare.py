@@ -8,8 +8,8 @@ import math
 
 
 def normalise(value):
-    if isinstance(value, float):
-        return round(value, 9) if not math.isnan(value) else "nan"
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
     if isinstance(value, decimal.Decimal):
         return value.normalize()
     if isinstance(value, datetime.datetime):
@@ -32,4 +32,10 @@ def assert_same_rows(spark_df, duck_rows, ordered: bool):
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows against {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"{g} != {w}"
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
