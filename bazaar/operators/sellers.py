@@ -265,7 +265,8 @@ def seller_activity_by_quarter(orders: DataFrame, items: DataFrame) -> DataFrame
     """Per calendar quarter: active sellers, first-time sellers and sellers lost since last quarter.
 
     Quarters run from the first to the last with activity, gaps included; the quarter list is
-    generated from the overall range and holds a few rows per year.
+    generated from the overall range and holds a few rows per year. The (seller, quarter) table,
+    at most sellers x quarters rows, is checkpointed once because four counts read it.
     """
     from bazaar.functions import quarter_start
     from bazaar.operators.snapshots import current_orders, item_lines
@@ -278,6 +279,7 @@ def seller_activity_by_quarter(orders: DataFrame, items: DataFrame) -> DataFrame
         .join(quarters_of_orders, "order_id", "inner")
         .select("seller_id", "quarter")
         .distinct()
+        .checkpoint(eager=True)
     )
     first = active.groupBy("seller_id").agg(F.min("quarter").alias("quarter"))
     span = active.agg(F.min("quarter").alias("lo"), F.max("quarter").alias("hi"))
