@@ -312,3 +312,36 @@ def revenue_rollup_state_city(spark: SparkSession, location: str) -> DataFrame:
 def data_quality_checks(spark: SparkSession, location: str) -> DataFrame:
     t = load_dataset(spark, location)
     return quality.data_quality_checks(t.orders, t.items, t.payments, t.reviews)
+
+
+def approx_distinct_customers_by_state(spark: SparkSession, location: str) -> DataFrame:
+    from bazaar.operators import approx
+
+    return approx.approx_distinct_customers_by_state(load_dataset(spark, location).customers)
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, location: str) -> DataFrame:
+    from bazaar.operators import approx
+
+    t = load_dataset(spark, location)
+    return approx.approx_price_quantiles_by_category(t.items, t.products, t.categories)
+
+
+def approx_top_products_by_item_rows(spark: SparkSession, location: str) -> DataFrame:
+    from bazaar.operators import approx
+
+    return approx.approx_top_products_by_item_rows(load_dataset(spark, location).items)
+
+
+def buyer_seller_components(spark: SparkSession, location: str) -> DataFrame:
+    from bazaar.operators import graph
+
+    t = load_dataset(spark, location)
+    return graph.buyer_seller_components(t.customers, t.orders, t.items)
+
+
+def category_copurchase_pagerank(spark: SparkSession, location: str) -> DataFrame:
+    from bazaar.operators import graph
+
+    t = load_dataset(spark, location)
+    return graph.category_copurchase_pagerank(t.items, t.products, t.categories)
