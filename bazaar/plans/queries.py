@@ -345,3 +345,44 @@ def category_copurchase_pagerank(spark: SparkSession, location: str) -> DataFram
 
     t = load_dataset(spark, location)
     return graph.category_copurchase_pagerank(t.items, t.products, t.categories)
+
+
+def low_score_review_model(spark: SparkSession, location: str) -> DataFrame:
+    from bazaar.operators import models
+
+    t = load_dataset(spark, location)
+    return models.low_score_review_model(t.orders, t.items, t.payments, t.reviews, t.customers, t.sellers, t.products)
+
+
+def review_text_sentiment_model(spark: SparkSession, location: str) -> DataFrame:
+    from bazaar.operators import models
+
+    return models.review_text_sentiment_model(load_dataset(spark, location).reviews)
+
+
+def delivery_days_model(spark: SparkSession, location: str) -> DataFrame:
+    from bazaar.operators import models
+
+    t = load_dataset(spark, location)
+    return models.delivery_days_model(t.orders, t.items, t.customers, t.sellers, t.products, t.geolocation)
+
+
+def customer_segments_kmeans(spark: SparkSession, location: str) -> DataFrame:
+    from bazaar.operators import models
+
+    t = load_dataset(spark, location)
+    return models.customer_segments_kmeans(t.customers, t.orders, t.items)
+
+
+def repeat_buyer_propensity(spark: SparkSession, location: str) -> DataFrame:
+    from bazaar.operators import models
+
+    t = load_dataset(spark, location)
+    return models.repeat_buyer_propensity(t.customers, t.orders, t.items, t.reviews)
+
+
+def monthly_orders_forecast(spark: SparkSession, location: str) -> DataFrame:
+    from bazaar.operators import models
+
+    t = load_dataset(spark, location)
+    return models.monthly_orders_forecast(t.orders, t.items, t.products, t.categories)
