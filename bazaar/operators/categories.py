@@ -90,7 +90,7 @@ def most_reviewed_products(
     """The ``n`` products with the most item-review pairs, with category and mean pair score.
 
     A review belongs to an order, so an order with i item rows and r review rows gives i x r
-    pairs, and the counts and scores are over those pairs, as in the original script. Rather
+    pairs, and the counts and scores are over those pairs by definition. Rather
     than materialising the pairs, reviews are first reduced to one row per order (row, id and
     score counts, score sum) and each item row is weighted by them: same figures, no fan-out.
     """

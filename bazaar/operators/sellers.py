@@ -1,6 +1,6 @@
 """Seller rankings: top sellers, revenue per seller state, poorly rated sellers.
 
-Items reach reviews through their order, as in the original scripts: an item row pairs with every
+Items reach reviews through their order, by definition of these reports: an item row pairs with every
 review row of its order. Item rows are first reduced to one row per (seller, order) and reviews to
 one row per order, so the fan-out is applied as a weight instead of as extra rows. This also
 takes the hottest seller (a tenth of all item rows) through map-side partial aggregation before
@@ -33,7 +33,7 @@ def top_sellers(sellers: DataFrame, items: DataFrame, reviews: DataFrame, n: int
 
     Item rows of orders without reviews count once; otherwise once per review row, so revenue
     counts an item once per review of its order and the mean score is weighted by items, as the
-    original script computes it. Sellers without reviews keep a NULL score.
+    report defines it. Sellers without reviews keep a NULL score.
     """
     per_seller = (
         seller_orders(items)

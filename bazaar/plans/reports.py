@@ -1,6 +1,6 @@
 """Report jobs: run a group of analyses over one snapshot of the input and write each result.
 
-The six report scripts mirror the original SQL files (overview, sales, categories, customers,
+The six report scripts group the core analyses by subject (overview, sales, categories, customers,
 sellers, reviews). Each writes every result as a Parquet table named after its analysis under the
 job's output folder, replacing an earlier one, and returns one row per result with its row count
 read back from the written table. ``run_all_reports`` ingests the raw tables first and skips

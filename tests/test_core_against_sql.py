@@ -1,4 +1,4 @@
-"""The 22 core analyses against their reference SQL run by DuckDB over the same tables."""
+"""The 22 core analyses against SQL statements of the same results, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from bazaar.plans import queries
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_views
 
-# (query, reference SQL, whether row order is part of the result)
+# (query, SQL of the same result, whether row order is part of the result)
 CASES = [
     (queries.table_row_counts, overview.TABLE_ROW_COUNTS_SQL, False),
     (queries.products_per_category, overview.PRODUCTS_PER_CATEGORY_SQL, True),
@@ -40,7 +40,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, query, sql, ordered):
+def test_matches_sql(spark, folder, query, sql, ordered):
     location = os.path.join(data_root(), folder)
     if not os.path.isdir(location):
         pytest.skip(f"no {folder} tables")
