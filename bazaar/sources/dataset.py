@@ -2,8 +2,9 @@
 
 ``load_dataset`` opens nothing eagerly: each table is scanned the first time it is used, read by
 column name and conformed to its declared schema. Parquet keeps column pruning and filter
-pushdown at the scan; CSV is read as text and cast once; a catalog database is read with
-``spark.table``.
+pushdown at the scan; CSV is read as text and cast once (Spark's CSV reader turns a CR LF line
+break inside quoted text into LF, so Parquet is the format for exact text); a catalog database
+is read with ``spark.table``.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     for f in schema.fields:
         c = F.col(f.name)
         if input_types[f.name] == "string" and not isinstance(f.dataType, T.StringType):
-            c = F.when(F.trim(c, " \t\r\n") != "", c)
+            c = F.when(F.trim(c, F.lit(" \t\r\n")) != "", c)
         if input_types[f.name] != f.dataType.simpleString():
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
