@@ -409,3 +409,49 @@ dr AS (SELECT so.seller_id, count(*) AS distinct_reviews
 SELECT fan.seller_id, fanout_revenue, item_revenue, fanout_reviews, coalesce(distinct_reviews, 0) AS distinct_reviews
 FROM fan LEFT JOIN ir USING (seller_id) LEFT JOIN dr USING (seller_id) ORDER BY 1
 """
+
+
+def seller_shipping_sla(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: item lines handed to the carrier, and how many after their shipping limit date.
+
+    Lines are distinct (order, line) pairs of orders whose current row has a carrier date; a line
+    is late when the carrier date is after its ``shipping_limit_date`` (full timestamps).
+    """
+    from bazaar.functions import percent
+    from bazaar.operators.snapshots import current_orders, item_lines
+
+    handed = (
+        current_orders(orders)
+        .filter(F.col("order_delivered_carrier_date").isNotNull())
+        .select("order_id", "order_delivered_carrier_date")
+    )
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    return (
+        item_lines(items, "seller_id", "shipping_limit_date")
+        .join(handed, "order_id", "inner")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("shipped_lines"),
+            F.sum(F.coalesce(late, F.lit(False)).cast("long")).alias("late_lines"),
+            F.avg(
+                F.timestamp_diff("SECOND", F.col("shipping_limit_date"), F.col("order_delivered_carrier_date"))
+                / F.lit(3600.0)
+            ).alias("avg_hours_past_limit"),
+        )
+        .withColumn("late_pct", percent("late_lines", "shipped_lines"))
+        .select("seller_id", "shipped_lines", "late_lines", "late_pct", "avg_hours_past_limit")
+        .orderBy("seller_id")
+    )
+
+
+SELLER_SHIPPING_SLA_SQL = f"""
+WITH cur AS ({_current_orders_sql()}),
+l AS (SELECT DISTINCT order_id, order_item_id, seller_id, shipping_limit_date FROM order_items),
+x AS (SELECT l.seller_id, l.shipping_limit_date, cur.order_delivered_carrier_date AS c
+      FROM l JOIN cur USING (order_id) WHERE cur.order_delivered_carrier_date IS NOT NULL)
+SELECT seller_id, count(*) AS shipped_lines, count(*) FILTER (WHERE c > shipping_limit_date) AS late_lines,
+  CAST(((2 * count(*) FILTER (WHERE c > shipping_limit_date) * 10000 + count(*)) // (2 * count(*))) / 100.0
+       AS DECIMAL(38,2)) AS late_pct,
+  avg((epoch(c) - epoch(shipping_limit_date)) / 3600.0) AS avg_hours_past_limit
+FROM x GROUP BY 1 ORDER BY 1
+"""

@@ -386,3 +386,12 @@ def monthly_orders_forecast(spark: SparkSession, location: str) -> DataFrame:
 
     t = load_dataset(spark, location)
     return models.monthly_orders_forecast(t.orders, t.items, t.products, t.categories)
+
+
+def seller_shipping_sla(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return sellers.seller_shipping_sla(t.orders, t.items)
+
+
+def review_title_vs_message(spark: SparkSession, location: str) -> DataFrame:
+    return reviews.review_title_vs_message(load_dataset(spark, location).reviews)
