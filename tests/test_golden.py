@@ -127,3 +127,35 @@ def test_rounded_mean_below_threshold_still_qualifies(spark, g):
                                           for i in range(250)])
     sel = frame(spark, "shop_sellers", [dict(seller_id="s9", seller_state="SP")])
     assert rows(sellers.poorly_rated_sellers(sel, items, revs)) == [("s9", "SP", 250, D("3.00"), D("250.00"))]
+
+
+def test_review_thresholds_and_null_cases(spark, g):
+    from tests.golden import frame
+
+    def seller_rows(seller, n, score, price="1.00"):
+        items = [dict(order_id=f"{seller}-{i}", order_item_id=1, product_id="p1", seller_id=seller,
+                      price=D(price) if price else None) for i in range(n)]
+        revs = [dict(review_id=f"{seller}-r{i}", order_id=f"{seller}-{i}", review_score=score) for i in range(n)]
+        return items, revs
+
+    items, revs = [], []
+    for seller, n, score in (("nine", 9, 1), ("ten", 10, 1), ("threes", 10, 3)):
+        i, r = seller_rows(seller, n, score)
+        items += i
+        revs += r
+    sel = frame(spark, "shop_sellers", [dict(seller_id=s, seller_state="SP") for s in ("nine", "ten", "threes")])
+    got = rows(sellers.poorly_rated_sellers(sel, frame(spark, "order_items", items), frame(spark, "order_reviews", revs)))
+    assert got == [("ten", "SP", 10, D("1.00"), D("10.00"))]
+
+    # A seller whose prices are all NULL sorts first in top_sellers, with a NULL revenue.
+    nulls, _ = seller_rows("s9", 1, 5, price=None)
+    with_null = g["items"].unionByName(frame(spark, "order_items", nulls))
+    sel = g["sellers"].unionByName(frame(spark, "shop_sellers", [dict(seller_id="s9", seller_city="x", seller_state="SP")]))
+    first = rows(sellers.top_sellers(sel, with_null, g["reviews"]))[0]
+    assert first[0] == "s9" and first[4] is None
+
+    # A review without an id changes the mean score of a product but not its review count.
+    extra = frame(spark, "order_reviews", [dict(review_id=None, order_id="o2", review_score=5)])
+    got = rows(categories.most_reviewed_products(g["items"], g["reviews"].unionByName(extra), g["products"],
+                                                 g["categories"]))
+    assert got[0] == ("p1", "home", 5, D("2.67"))  # pair scores 1, 4, 1, 4, 1 and 5
