@@ -111,22 +111,29 @@ def quarantined_rows(orders: DataFrame, items: DataFrame, payments: DataFrame, r
 def data_quality_checks(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per rule: the table it applies to and how many of its rows break it (0 rows still listed).
 
-    ``negative_money`` spans items and payments and is reported once under ``order_items``
-    with both tables' failing rows added up.
+    All rules of one table are counted in a single aggregate, so each table is scanned once.
+    ``negative_money`` spans items and payments and is reported once, naming both tables, with
+    their failing rows added up.
     """
-    parts = [
-        df.agg(F.sum(F.coalesce(pred, F.lit(False)).cast("long")).alias("n")).select(
-            F.lit(rule).alias("rule"), F.lit(table).alias("table"), F.coalesce(F.col("n"), F.lit(0)).alias("n")
+    rules = quality_rules(orders, items, payments, reviews)
+    parts = []
+    for table in dict.fromkeys(t for _, t, _, _ in rules):
+        own = [(rule, pred) for rule, t, _, pred in rules if t == table]
+        df = next(d for _, t, d, _ in rules if t == table)
+        counts = df.agg(*[F.sum(F.coalesce(pred, F.lit(False)).cast("long")).alias(f"_{i}") for i, (_, pred) in enumerate(own)])
+        pairs = ", ".join(f"'{rule}', `_{i}`" for i, (rule, _) in enumerate(own))
+        parts.append(
+            counts.select(F.lit(table).alias("table"), F.expr(f"stack({len(own)}, {pairs}) AS (rule, n)"))
         )
-        for rule, table, df, pred in quality_rules(orders, items, payments, reviews)
-    ]
     return (
         reduce(DataFrame.unionByName, parts)
         .groupBy("rule")
-        .agg(F.first("table").alias("table"), F.sum("n").cast("long").alias("rows_failed"))
+        .agg(F.first("table").alias("table"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_failed"))
         .withColumn(
-            "table", F.when(F.col("rule") == "negative_money", F.lit("order_items,order_payments")).otherwise(F.col("table"))
+            "table",
+            F.when(F.col("rule") == "negative_money", F.lit("order_items,order_payments")).otherwise(F.col("table")),
         )
+        .select("rule", "table", "rows_failed")
         .orderBy("rule")
     )
 
