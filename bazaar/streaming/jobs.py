@@ -11,7 +11,9 @@ Where the result needs two grouping steps or a join of two unbounded streams (th
 each order, revenue of orders paired with their items), each micro-batch is reduced by its key
 and appended to an idempotent log, and the result is the same reduction over the whole log. The
 reductions are associative and idempotent (maximum, sum of per-key partials), so batch sizes and
-arrival order do not change the answer.
+arrival order do not change the answer. Logs are compacted as they grow: once enough batches follow
+the newest compaction, a read folds them into a new one, so reads stay proportional to the
+current state plus recent batches.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from bazaar.functions import calendar_days, money, month_start, round_ratio
 from bazaar.operators.snapshots import current_orders
 from bazaar.plans.storage import output_root
 from bazaar.sources.schemas import SCHEMAS
-from bazaar.streaming.sinks import batch_log, overwrite_each_batch, read_log
+from bazaar.streaming.sinks import batch_log, overwrite_each_batch, read_merged
 from bazaar.streaming.sources import table_stream
 
 
@@ -41,7 +43,7 @@ def _order_log(spark: SparkSession, location: str, root: str, max_files: int | N
     log = f"{root}/orders_log"
     stream = table_stream(spark, location, "shop_orders", max_files)
     _run(stream.writeStream.foreachBatch(batch_log(log, current_orders)), f"{root}/_checkpoints/orders")
-    return current_orders(read_log(spark, log, SCHEMAS["shop_orders"]))
+    return read_merged(spark, log, SCHEMAS["shop_orders"], current_orders)
 
 
 def stream_upsert_orders_with_restart(
@@ -111,9 +113,16 @@ def stream_monthly_revenue(
     _run(orders.writeStream.foreachBatch(batch_log(orders_log, reduce_orders)), f"{root}/_checkpoints/orders")
     _run(items.writeStream.foreachBatch(batch_log(items_log, reduce_items)), f"{root}/_checkpoints/items")
 
-    rows = read_log(spark, orders_log, _DELIVERED_ROWS).groupBy("order_id", "month").agg(F.sum("rows").alias("rows"))
-    values = read_log(spark, items_log, _ITEM_PARTIALS).groupBy("order_id").agg(
-        F.sum("value").alias("value"), F.sum("pairs").alias("pairs")
+    rows = read_merged(
+        spark, orders_log, _DELIVERED_ROWS, lambda d: d.groupBy("order_id", "month").agg(F.sum("rows").alias("rows"))
+    )
+    values = read_merged(
+        spark,
+        items_log,
+        _ITEM_PARTIALS,
+        lambda d: d.groupBy("order_id").agg(
+            F.sum("value").cast("decimal(38,2)").alias("value"), F.sum("pairs").alias("pairs")
+        ),
     )
     return (
         rows.join(values.filter(F.col("pairs") > 0), "order_id", "inner")
@@ -240,7 +249,7 @@ def stream_seller_daily_revenue(
         return batch.select(*_LINE_SCHEMA.fieldNames()).distinct()
 
     _run(items.writeStream.foreachBatch(batch_log(lines_log, reduce_lines)), f"{root}/_checkpoints/items")
-    lines = read_log(spark, lines_log, _LINE_SCHEMA).distinct()
+    lines = read_merged(spark, lines_log, _LINE_SCHEMA, DataFrame.distinct)
     days = current.select("order_id", F.col("order_purchase_timestamp").cast("date").alias("day"))
     return (
         lines.join(days, "order_id", "inner")

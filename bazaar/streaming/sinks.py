@@ -12,7 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from bazaar.plans.storage import exists
+from pyspark.sql import functions as F
+
+from bazaar.plans.storage import is_finished, list_dirs, write_table
 
 
 def batch_log(path: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
@@ -24,11 +26,58 @@ def batch_log(path: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[
     return write
 
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batches written to a log (an empty frame of ``schema`` before the first one)."""
-    if not exists(spark, path):
+def read_log(spark: SparkSession, path: str, schema: T.StructType, after: int = -1) -> DataFrame:
+    """Batches of a log with an id above ``after`` (an empty frame of ``schema`` if none).
+
+    The ``batch=<id>`` folders are a partition column, so the filter prunes whole folders.
+    """
+    if not any(name.startswith("batch=") for name in list_dirs(spark, path)):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(with_batch).parquet(path)
+    return rows.filter(F.col("batch") > F.lit(after)).select(*schema.fieldNames())
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in list_dirs(spark, path) if n.startswith("batch="))
+
+
+def _latest_base(spark: SparkSession, path: str) -> tuple[str | None, int]:
+    """The newest finished compaction of a log and the last batch id it covers."""
+    bases = sorted(
+        (int(n.split("=", 1)[1]) for n in list_dirs(spark, f"{path}/_base") if n.startswith("upto=")), reverse=True
+    )
+    for upto in bases:
+        if is_finished(spark, f"{path}/_base/upto={upto}"):
+            return f"{path}/_base/upto={upto}", upto
+    return None, -1
+
+
+def read_merged(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    merge: Callable[[DataFrame], DataFrame],
+    compact_after: int = 32,
+) -> DataFrame:
+    """The log reduced by ``merge``, reading the newest compaction plus the batches after it.
+
+    ``merge`` must map rows of ``schema`` to rows of ``schema`` and be associative (a maximum,
+    a sum of partials, a distinct). Once ``compact_after`` batches follow the newest compaction,
+    the merged rows are written as a new compaction, so later reads skip those batches.
+    """
+    base, upto = _latest_base(spark, path)
+    fields = [f.name for f in schema.fields]
+    rows = read_log(spark, path, schema, after=upto)
+    if base:
+        rows = spark.read.schema(schema).parquet(base).select(*fields).unionByName(rows)
+    merged = merge(rows).select(*fields)
+    newer = [b for b in _batch_ids(spark, path) if b > upto]
+    if len(newer) >= compact_after:
+        target = f"{path}/_base/upto={newer[-1]}"
+        write_table(merged, target)
+        return spark.read.schema(schema).parquet(target).select(*fields)
+    return merged
 
 
 def overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:

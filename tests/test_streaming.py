@@ -113,3 +113,24 @@ def test_restart_reaches_batch_result(spark, split_tables):
     t = load_dataset(spark, source)
     lines = snapshots.item_lines(t.items, "seller_id").join(snapshots.current_orders(t.orders), "order_id")
     assert days.agg(F.sum("num_items")).first()[0] == lines.count()
+
+
+def test_log_compaction_keeps_the_merged_result(spark, workdir):
+    from bazaar.operators.snapshots import current_orders
+    from bazaar.sources.schemas import SCHEMAS
+    from bazaar.streaming.sinks import batch_log, read_merged
+
+    orders = load_dataset(spark, os.path.join(data_root(), "odd")).orders
+    want = sorted(rows_of(current_orders(orders)))
+    parts = orders.randomSplit([1.0] * 5, seed=11)
+    log = f"{workdir}/log"
+    write = batch_log(log, current_orders)
+    schema = SCHEMAS["shop_orders"]
+    for i, part in enumerate(parts):
+        write(part, i)
+        merged = read_merged(spark, log, schema, current_orders, compact_after=2)
+    assert sorted(rows_of(merged)) == want
+    assert sorted(os.listdir(f"{log}/_base")) == ["upto=1", "upto=3"]
+    write(parts[0], 5)  # a replayed copy of an earlier batch changes nothing
+    assert sorted(rows_of(read_merged(spark, log, schema, current_orders, compact_after=2))) == want
+    assert SCHEMAS["shop_orders"].fieldNames()[-1] == "order_estimated_delivery_date"
