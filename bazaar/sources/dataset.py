@@ -62,12 +62,22 @@ class MarketplaceTables:
     spark: SparkSession
     location: str
     format: str = "parquet"
+    strict: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def raw(self, table: str) -> DataFrame:
-        """The stored table as it is, without conforming."""
+        """The stored table, without conforming.
+
+        Parquet is read with the declared schema, which skips schema inference (a footer-reading
+        job per table); a stored column of another type then fails the scan. With ``strict``,
+        the stored schema is inferred instead, so ``conform`` can cast by name and reject a table
+        that lacks a declared column.
+        """
         if self.format == "parquet":
-            return self.spark.read.parquet(os.path.join(self.location, f"{table}.parquet"))
+            path = os.path.join(self.location, f"{table}.parquet")
+            if self.strict:
+                return self.spark.read.parquet(path)
+            return self.spark.read.schema(SCHEMAS[table]).parquet(path)
         if self.format == "csv":
             return (
                 self.spark.read.option("header", True)
@@ -92,11 +102,14 @@ class MarketplaceTables:
         raise AttributeError(name)
 
 
-def load_dataset(spark: SparkSession, location: str, format: str = "parquet") -> MarketplaceTables:
+def load_dataset(
+    spark: SparkSession, location: str, format: str = "parquet", strict: bool = False
+) -> MarketplaceTables:
     """Bind the marketplace tables stored at ``location``.
 
     ``format`` is ``"parquet"`` (``<location>/<table>.parquet``), ``"csv"``
     (``<location>/<table>.csv`` with a header row) or ``"table"`` (``location`` is a catalog
-    database, or empty for the current one).
+    database, or empty for the current one). ``strict`` infers stored Parquet schemas and
+    checks them by name instead of reading with the declared ones.
     """
-    return MarketplaceTables(spark, location, format)
+    return MarketplaceTables(spark, location, format, strict)

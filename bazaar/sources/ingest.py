@@ -30,7 +30,7 @@ def ingest_tables(spark: SparkSession, location: str, root: str, format: str = "
     """
     from bazaar.plans.storage import is_finished, write_table
 
-    raw = load_dataset(spark, location, format)
+    raw = load_dataset(spark, location, format, strict=True)
     out = []
     for table in TABLE_NAMES:
         key = IDENTIFYING_COLUMN[table]
@@ -62,7 +62,7 @@ def dedupe_tables(spark: SparkSession, location: str, root: str, format: str = "
     """
     from bazaar.plans.storage import write_table
 
-    raw = load_dataset(spark, location, format)
+    raw = load_dataset(spark, location, format, strict=True)
     out = []
     for table in TABLE_NAMES:
         target = f"{root}/deduped/{table}.parquet"
