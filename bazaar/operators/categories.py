@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import money, round_ratio, top, total
 from bazaar.operators.common import reviews_per_order
+from bazaar.operators.snapshots import CURRENT_ORDERS_SQL
 
 
 def english_category(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -373,11 +374,6 @@ def product_rank_within_category(
     )
 
 
-def _current_orders_sql() -> str:
-    from bazaar.operators.snapshots import UPSERT_ORDER_SNAPSHOTS_SQL
-
-    return UPSERT_ORDER_SNAPSHOTS_SQL
-
 
 _LINE_CATEGORY = """lc AS (
   SELECT i.order_id, i.order_item_id, i.product_id, i.price, i.freight_value, n.product_category_name_english AS category
@@ -386,7 +382,7 @@ _LINE_CATEGORY = """lc AS (
   LEFT JOIN category_names n ON p.product_category_name = n.product_category_name)"""
 
 MONTHLY_REVENUE_BY_CATEGORY_SQL = f"""
-WITH cur AS ({_current_orders_sql()}), {_LINE_CATEGORY}
+WITH cur AS ({CURRENT_ORDERS_SQL}), {_LINE_CATEGORY}
 SELECT CAST(date_trunc('month', cur.order_purchase_timestamp) AS TIMESTAMP) AS month, lc.category,
        count(DISTINCT lc.order_id) AS num_orders, CAST(sum(lc.price + lc.freight_value) AS DECIMAL(38,2)) AS revenue
 FROM lc JOIN cur ON lc.order_id = cur.order_id WHERE cur.order_status = 'delivered'
@@ -394,7 +390,7 @@ GROUP BY 1, 2 ORDER BY 1, 2 ASC NULLS LAST
 """
 
 CATEGORY_MIX_BY_CUSTOMER_STATE_SQL = f"""
-WITH cur AS ({_current_orders_sql()}), {_LINE_CATEGORY},
+WITH cur AS ({CURRENT_ORDERS_SQL}), {_LINE_CATEGORY},
 s AS (SELECT cur.order_id, c.customer_state FROM cur
       JOIN (SELECT DISTINCT customer_id, customer_state FROM shop_customers) c USING (customer_id)),
 x AS (SELECT DISTINCT s.customer_state, lc.category, lc.order_id FROM lc JOIN s USING (order_id)),
@@ -407,7 +403,7 @@ ORDER BY 1 ASC NULLS LAST, 2 ASC NULLS LAST
 """
 
 CANCELLATION_RATE_BY_CATEGORY_SQL = f"""
-WITH cur AS ({_current_orders_sql()}), {_LINE_CATEGORY},
+WITH cur AS ({CURRENT_ORDERS_SQL}), {_LINE_CATEGORY},
 x AS (SELECT DISTINCT lc.category, lc.order_id, cur.order_status IN ('canceled', 'unavailable') AS lost
       FROM lc JOIN cur USING (order_id))
 SELECT category, count(*) AS num_orders, count(*) FILTER (WHERE lost) AS lost_orders,

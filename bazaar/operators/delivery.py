@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import calendar_days, fractional_days, fractional_hours, month_start, percent, round_ratio
 from bazaar.operators.snapshots import (
-    UPSERT_ORDER_SNAPSHOTS_SQL,
+    CURRENT_ORDERS_SQL,
     current_orders,
     customer_rows,
     distinct_reviews,
@@ -132,7 +132,7 @@ def purchase_weekday_hour_heatmap(orders: DataFrame) -> DataFrame:
     )
 
 
-_CUR = f"cur AS ({UPSERT_ORDER_SNAPSHOTS_SQL})"
+_CUR = f"cur AS ({CURRENT_ORDERS_SQL})"
 
 REVIEW_SCORE_BY_DELIVERY_DELAY_SQL = f"""
 WITH {_CUR},

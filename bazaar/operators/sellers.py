@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import money, round_ratio, top
 from bazaar.operators.common import reviews_per_order
+from bazaar.operators.snapshots import CURRENT_ORDERS_SQL
 
 
 def seller_orders(items: DataFrame) -> DataFrame:
@@ -343,16 +344,11 @@ def seller_review_fanout_correction(sellers: DataFrame, items: DataFrame, review
     )
 
 
-def _current_orders_sql() -> str:
-    from bazaar.operators.snapshots import UPSERT_ORDER_SNAPSHOTS_SQL
-
-    return UPSERT_ORDER_SNAPSHOTS_SQL
-
 
 _LINES = "SELECT DISTINCT order_id, order_item_id, seller_id, price FROM order_items"
 
 TOP_SELLERS_PER_MONTH_SQL = f"""
-WITH cur AS ({_current_orders_sql()}),
+WITH cur AS ({CURRENT_ORDERS_SQL}),
 g AS (SELECT CAST(date_trunc('month', cur.order_purchase_timestamp) AS TIMESTAMP) AS month, l.seller_id,
              CAST(sum(l.price) AS DECIMAL(38,2)) AS revenue, count(DISTINCT l.order_id) AS num_orders
       FROM ({_LINES}) l JOIN cur USING (order_id) WHERE cur.order_status = 'delivered' GROUP BY 1, 2),
@@ -362,7 +358,7 @@ SELECT month, seller_rank, seller_id, revenue, num_orders FROM r WHERE seller_ra
 """
 
 SELLER_SCORECARD_SQL = f"""
-WITH cur AS ({_current_orders_sql()}),
+WITH cur AS ({CURRENT_ORDERS_SQL}),
 l AS ({_LINES}),
 so AS (SELECT DISTINCT seller_id, order_id FROM l),
 base AS (SELECT seller_id, count(DISTINCT order_id) AS num_orders, count(*) AS num_items,
@@ -383,7 +379,7 @@ ORDER BY 1
 """
 
 SELLER_ACTIVITY_BY_QUARTER_SQL = f"""
-WITH cur AS ({_current_orders_sql()}),
+WITH cur AS ({CURRENT_ORDERS_SQL}),
 a AS (SELECT DISTINCT l.seller_id, CAST(date_trunc('quarter', cur.order_purchase_timestamp) AS TIMESTAMP) AS quarter
       FROM ({_LINES}) l JOIN cur USING (order_id)),
 q AS (SELECT CAST(unnest(generate_series(min(quarter), max(quarter), INTERVAL 3 MONTH)) AS TIMESTAMP) AS quarter FROM a),
@@ -445,7 +441,7 @@ def seller_shipping_sla(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 SELLER_SHIPPING_SLA_SQL = f"""
-WITH cur AS ({_current_orders_sql()}),
+WITH cur AS ({CURRENT_ORDERS_SQL}),
 l AS (SELECT DISTINCT order_id, order_item_id, seller_id, shipping_limit_date FROM order_items),
 x AS (SELECT l.seller_id, l.shipping_limit_date, cur.order_delivered_carrier_date AS c
       FROM l JOIN cur USING (order_id) WHERE cur.order_delivered_carrier_date IS NOT NULL)

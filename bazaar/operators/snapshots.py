@@ -53,7 +53,7 @@ def merge_order_snapshots(current: DataFrame | None, snapshots: DataFrame) -> Da
     return current_orders(rows)
 
 
-UPSERT_ORDER_SNAPSHOTS_SQL = """
+CURRENT_ORDERS_SQL = """
 SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
        order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date
 FROM (
