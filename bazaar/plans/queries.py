@@ -395,3 +395,7 @@ def seller_shipping_sla(spark: SparkSession, location: str) -> DataFrame:
 
 def review_title_vs_message(spark: SparkSession, location: str) -> DataFrame:
     return reviews.review_title_vs_message(load_dataset(spark, location).reviews)
+
+
+def payment_installment_value_bands(spark: SparkSession, location: str) -> DataFrame:
+    return sales.payment_installment_value_bands(load_dataset(spark, location).payments)
