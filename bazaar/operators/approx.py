@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.operators.categories import lines_with_category
+
 # Accuracy of percentile_approx: rank error at most n / accuracy, here 0.01% of a group.
 QUANTILE_ACCURACY = 10000
 
@@ -49,11 +51,9 @@ def approx_price_quantiles_by_category(
     ``percentile_approx`` returns actual prices whose rank is within ``n / accuracy`` of the
     exact rank; the three are taken from one summary, so they are monotone.
     """
-    from bazaar.operators.categories import _lines_with_category
-
     q = F.percentile_approx("price", [0.5, 0.9, 0.99], accuracy)
     return (
-        _lines_with_category(items, products, categories, "price")
+        lines_with_category(items, products, categories, "price")
         .filter(F.col("price").isNotNull())
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("num_items"), q.alias("q"))

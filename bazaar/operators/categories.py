@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from bazaar.functions import money, round_ratio, top, total
+from bazaar.functions import money, month_start, percent, round_ratio, sum_of_pairs, top, total
 from bazaar.operators.common import reviews_per_order
-from bazaar.operators.snapshots import CURRENT_ORDERS_SQL
+from bazaar.operators.snapshots import CURRENT_ORDERS_SQL, current_orders, customer_rows, item_lines
 
 
 def english_category(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -127,10 +128,8 @@ GROUP BY 1, 2 ORDER BY num_reviews DESC, product_id ASC NULLS LAST, category ASC
 """
 
 
-def _lines_with_category(items: DataFrame, products: DataFrame, categories: DataFrame, *columns: str) -> DataFrame:
+def lines_with_category(items: DataFrame, products: DataFrame, categories: DataFrame, *columns: str) -> DataFrame:
     """Distinct item lines matched to a product, with their English ``category`` (NULL pooled)."""
-    from bazaar.operators.snapshots import item_lines
-
     return item_lines(items, "product_id", *columns).join(
         english_category(products, categories), "product_id", "inner"
     )
@@ -140,16 +139,13 @@ def monthly_revenue_by_category(
     orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Delivered price + freight and distinct orders per purchase month and English category."""
-    from bazaar.functions import month_start, sum_of_pairs
-    from bazaar.operators.snapshots import current_orders
-
     delivered = (
         current_orders(orders)
         .filter(F.col("order_status") == "delivered")
         .select("order_id", month_start("order_purchase_timestamp").alias("month"))
     )
     return (
-        _lines_with_category(items, products, categories, "price", "freight_value")
+        lines_with_category(items, products, categories, "price", "freight_value")
         .join(delivered, "order_id", "inner")
         .groupBy("month", "category")
         .agg(
@@ -164,9 +160,6 @@ def category_mix_by_customer_state(
     customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Per customer state and category: distinct orders and their share of the state's orders."""
-    from bazaar.functions import percent
-    from bazaar.operators.snapshots import current_orders, customer_rows
-
     states = (
         current_orders(orders)
         .select("order_id", "customer_id")
@@ -174,7 +167,7 @@ def category_mix_by_customer_state(
         .select("order_id", "customer_state")
     )
     pairs = (
-        _lines_with_category(items, products, categories)
+        lines_with_category(items, products, categories)
         .select("order_id", "category")
         .distinct()
         .join(states, "order_id", "inner")
@@ -207,7 +200,7 @@ def category_pairs_bought_together(items: DataFrame, products: DataFrame, catego
     per order. Orders with a single category produce nothing.
     """
     sets = (
-        _lines_with_category(items, products, categories)
+        lines_with_category(items, products, categories)
         .filter(F.col("category").isNotNull())
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set("category")).alias("cats"))
@@ -243,7 +236,7 @@ GROUP BY 1, 2 ORDER BY 1, 2
 def freight_share_by_category(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Per category: lines with both price and freight, their sums and freight as % of price."""
     return (
-        _lines_with_category(items, products, categories, "price", "freight_value")
+        lines_with_category(items, products, categories, "price", "freight_value")
         .filter(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
         .groupBy("category")
         .agg(
@@ -283,14 +276,11 @@ def cancellation_rate_by_category(
     orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Per category: orders containing it, those canceled or unavailable, and their share."""
-    from bazaar.functions import percent
-    from bazaar.operators.snapshots import current_orders
-
     lost = current_orders(orders).select(
         "order_id", F.col("order_status").isin("canceled", "unavailable").alias("lost")
     )
     return (
-        _lines_with_category(items, products, categories)
+        lines_with_category(items, products, categories)
         .select("order_id", "category")
         .distinct()
         .join(lost, "order_id", "inner")
@@ -314,7 +304,7 @@ def price_percentiles_by_category(items: DataFrame, products: DataFrame, categor
         return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY price)").cast(price_t)
 
     return (
-        _lines_with_category(items, products, categories, "price")
+        lines_with_category(items, products, categories, "price")
         .filter(F.col("price").isNotNull())
         .groupBy("category")
         .agg(
@@ -356,10 +346,8 @@ def product_rank_within_category(
     A ``row_number`` window filtered to ``<= k`` is planned with a per-partition group limit
     before the shuffle, so each task forwards at most ``k`` products per category.
     """
-    from pyspark.sql.window import Window
-
     grouped = (
-        _lines_with_category(items, products, categories, "price")
+        lines_with_category(items, products, categories, "price")
         .groupBy("category", "product_id")
         .agg(F.count(F.lit(1)).alias("units"), money(F.sum("price")).alias("revenue"))
     )
@@ -374,7 +362,6 @@ def product_rank_within_category(
     )
 
 
-
 _LINE_CATEGORY = """lc AS (
   SELECT i.order_id, i.order_item_id, i.product_id, i.price, i.freight_value, n.product_category_name_english AS category
   FROM (SELECT DISTINCT order_id, order_item_id, product_id, seller_id, price, freight_value FROM order_items) i

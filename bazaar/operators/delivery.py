@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions import calendar_days, fractional_days, fractional_hours, month_start, percent, round_ratio
+from bazaar.functions import (
+    calendar_days,
+    fractional_days,
+    fractional_hours,
+    month_start,
+    percent,
+    round_ratio,
+    share_of_all,
+)
 from bazaar.operators.snapshots import (
     CURRENT_ORDERS_SQL,
     current_orders,
@@ -117,8 +125,6 @@ def order_status_by_month(orders: DataFrame) -> DataFrame:
 
 def purchase_weekday_hour_heatmap(orders: DataFrame) -> DataFrame:
     """Orders per ISO weekday (1 Monday .. 7 Sunday) and hour of the stored purchase time."""
-    from bazaar.functions import share_of_all
-
     ts = F.col("order_purchase_timestamp")
     return (
         current_orders(orders)

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from bazaar.functions import money, round_ratio, top
+from bazaar.functions import money, month_start, percent, quarter_start, round_ratio, top
 from bazaar.operators.common import reviews_per_order
-from bazaar.operators.snapshots import CURRENT_ORDERS_SQL
+from bazaar.operators.snapshots import CURRENT_ORDERS_SQL, current_orders, distinct_reviews, item_lines
 
 
 def seller_orders(items: DataFrame) -> DataFrame:
@@ -177,11 +178,6 @@ def top_sellers_per_month(orders: DataFrame, items: DataFrame, k: int = 5) -> Da
     The filtered ``row_number`` is planned with a per-partition group limit, so only ``k``
     sellers per month and task cross the shuffle.
     """
-    from pyspark.sql.window import Window
-
-    from bazaar.functions import month_start
-    from bazaar.operators.snapshots import current_orders, item_lines
-
     delivered = (
         current_orders(orders)
         .filter(F.col("order_status") == "delivered")
@@ -211,9 +207,6 @@ def seller_scorecard(sellers: DataFrame, orders: DataFrame, items: DataFrame, re
     each item line once. Lines are reduced to one row per (seller, order) first, which carries
     the hottest seller through partial aggregation before the shuffle on ``order_id``.
     """
-    from bazaar.functions import percent
-    from bazaar.operators.snapshots import current_orders, distinct_reviews, item_lines
-
     per_so = (
         item_lines(items, "seller_id", "price")
         .groupBy("seller_id", "order_id")
@@ -269,9 +262,6 @@ def seller_activity_by_quarter(orders: DataFrame, items: DataFrame) -> DataFrame
     generated from the overall range and holds a few rows per year. The (seller, quarter) table,
     at most sellers x quarters rows, is checkpointed once because four counts read it.
     """
-    from bazaar.functions import quarter_start
-    from bazaar.operators.snapshots import current_orders, item_lines
-
     quarters_of_orders = current_orders(orders).select(
         "order_id", quarter_start("order_purchase_timestamp").alias("quarter")
     )
@@ -306,8 +296,6 @@ def seller_activity_by_quarter(orders: DataFrame, items: DataFrame) -> DataFrame
 def seller_review_fanout_correction(sellers: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller: fan-out revenue and review pairs as ``top_sellers`` counts them, next to
     item revenue over distinct lines and distinct reviews of its orders."""
-    from bazaar.operators.snapshots import distinct_reviews, item_lines
-
     per_order = reviews_per_order(reviews)
     fan = (
         seller_orders(items)
@@ -344,7 +332,6 @@ def seller_review_fanout_correction(sellers: DataFrame, items: DataFrame, review
     )
 
 
-
 _LINES = "SELECT DISTINCT order_id, order_item_id, seller_id, price FROM order_items"
 
 TOP_SELLERS_PER_MONTH_SQL = f"""
@@ -413,9 +400,6 @@ def seller_shipping_sla(orders: DataFrame, items: DataFrame) -> DataFrame:
     Lines are distinct (order, line) pairs of orders whose current row has a carrier date; a line
     is late when the carrier date is after its ``shipping_limit_date`` (full timestamps).
     """
-    from bazaar.functions import percent
-    from bazaar.operators.snapshots import current_orders, item_lines
-
     handed = (
         current_orders(orders)
         .filter(F.col("order_delivered_carrier_date").isNotNull())

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.operators import approx, categories, graph
-from bazaar.operators.categories import _lines_with_category
+from bazaar.operators.categories import lines_with_category
 from bazaar.sources import load_dataset
 from tests.conftest import data_root
 
@@ -70,7 +70,7 @@ def test_pagerank_solves_the_linear_system(tables):
 def test_quantiles_within_rank_error(tables):
     t = tables
     prices = {}
-    for r in _lines_with_category(t.items, t.products, t.categories, "price").filter(F.col("price").isNotNull()).collect():
+    for r in lines_with_category(t.items, t.products, t.categories, "price").filter(F.col("price").isNotNull()).collect():
         prices.setdefault(r.category, []).append(r.price)
     for r in approx.approx_price_quantiles_by_category(t.items, t.products, t.categories).collect():
         values = sorted(prices[r.category])
