@@ -205,10 +205,45 @@ def stream_dedupe_reviews(
     return spark.read.parquet(target).select(*cols)
 
 
+_ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("days_late", T.IntegerType()),
+    ]
+)
+_ALERT_STATE = T.StructType([T.StructField("alerted", T.BooleanType())])
+
+
+def _alert_once(key, batches, state):
+    """Emit one alert for an order the first time late rows arrive for it, then never again.
+
+    Among the late rows of that micro-batch the one delivered last wins (ties: greatest customer
+    id), so the alert does not depend on row order inside the batch.
+    """
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists or rows.empty:
+        return iter([])
+    best = rows.sort_values(["delivered_at", "customer_id"], na_position="first").iloc[-1]
+    state.update((True,))
+    return iter([pd.DataFrame(
+        {"order_id": [key[0]], "customer_id": [best["customer_id"]], "days_late": [int(best["days_late"])]}
+    )])
+
+
 def stream_late_delivery_alerts(
     spark: SparkSession, location: str, output: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One alert per order, raised by the first snapshot showing delivery after the estimate."""
+    """One alert per order, raised by the first micro-batch showing delivery after the estimate.
+
+    A stateful ``applyInPandasWithState`` keyed by order remembers which orders were alerted, so
+    a late snapshot arriving later raises nothing; the Parquet file sink commits each batch once,
+    so a restart never emits an alert twice.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     root = output_root(spark, location, output, "stream_late_delivery_alerts")
     target = f"{root}/alerts"
     late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
@@ -218,9 +253,11 @@ def stream_late_delivery_alerts(
         .select(
             "order_id",
             "customer_id",
+            F.col("order_delivered_customer_date").alias("delivered_at"),
             calendar_days("order_estimated_delivery_date", "order_delivered_customer_date").cast("int").alias("days_late"),
         )
-        .dropDuplicates(["order_id"])
+        .groupBy("order_id")
+        .applyInPandasWithState(_alert_once, _ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
     )
     _run(alerts.writeStream.format("parquet").option("path", target), f"{root}/_checkpoints/alerts")
     return spark.read.parquet(target).select("order_id", "customer_id", "days_late")

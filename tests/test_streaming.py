@@ -107,6 +107,12 @@ def test_restart_reaches_batch_result(spark, split_tables):
     late = orders.filter(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
     alerts = final["stream_late_delivery_alerts"]
     assert alerts.count() == alerts.select("order_id").distinct().count() == late.select("order_id").distinct().count()
+    # Each alert carries the days late of one of its order's late rows.
+    days = late.select(
+        "order_id", F.datediff(F.col("order_delivered_customer_date").cast("date"),
+                               F.col("order_estimated_delivery_date").cast("date")).alias("days_late")
+    )
+    assert alerts.join(days, ["order_id", "days_late"], "left_anti").count() == 0
 
     # Seller days: lines of orders that have arrived, each line once.
     days = final["stream_seller_daily_revenue"]
