@@ -22,10 +22,16 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession, location: str, output: str | None, job: str) -> str:
-    """``output`` if given, else ``<shared root>/bazaar/<job>/<key of the input location>``."""
+    """``output`` if given, else ``<shared root>/bazaar/<job>/<key>``.
+
+    The key hashes the input location and the library version, so a new version never resumes
+    from, or returns, tables that an older version wrote.
+    """
     if output:
         return output.rstrip("/")
-    key = hashlib.sha1(location.encode("utf-8")).hexdigest()[:16]
+    from bazaar import __version__
+
+    key = hashlib.sha1(f"{location}|{__version__}".encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/bazaar/{job}/{key}"
 
 
