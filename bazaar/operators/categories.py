@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from bazaar.functions import money, month_start, percent, round_ratio, sum_of_pairs, top, total
+from bazaar.functions import calendar_days, money, month_start, percent, round_ratio, sum_of_pairs, top, total
 from bazaar.operators.common import reviews_per_order
 from bazaar.operators.snapshots import CURRENT_ORDERS_SQL, current_orders, customer_rows, item_lines
 
@@ -406,3 +406,65 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY units DES
 SELECT category, product_rank, product_id, units, revenue FROM r WHERE product_rank <= 10
 ORDER BY 1 ASC NULLS LAST, 2
 """
+
+
+def category_delivery_delay(
+    orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Per English category: delivered orders holding it, mean calendar days delivered after the
+    estimate (negative when early), and the share delivered late.
+
+    Orders are current rows with status 'delivered' and both dates known; an order counts once in
+    each category of its distinct item lines; NULL categories pool into one group.
+    """
+    delivered = (
+        current_orders(orders)
+        .filter(
+            (F.col("order_status") == "delivered")
+            & F.col("order_delivered_customer_date").isNotNull()
+            & F.col("order_estimated_delivery_date").isNotNull()
+        )
+        .select(
+            "order_id",
+            calendar_days("order_estimated_delivery_date", "order_delivered_customer_date").alias("delay"),
+            (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"),
+        )
+    )
+    return (
+        lines_with_category(items, products, categories)
+        .select("order_id", "category")
+        .distinct()
+        .join(delivered, "order_id", "inner")
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_orders"),
+            F.sum("delay").alias("_d"),
+            F.sum(F.col("late").cast("long")).alias("late_orders"),
+        )
+        .select(
+            "category",
+            "delivered_orders",
+            round_ratio("_d", "delivered_orders").alias("avg_delay_days"),
+            "late_orders",
+            percent("late_orders", "delivered_orders").alias("late_pct"),
+        )
+        .orderBy(F.col("category").asc_nulls_last())
+    )
+
+
+CATEGORY_DELIVERY_DELAY_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}), {_LINE_CATEGORY},
+d AS (SELECT order_id,
+             CAST(order_delivered_customer_date AS DATE) - CAST(order_estimated_delivery_date AS DATE) AS delay,
+             order_delivered_customer_date > order_estimated_delivery_date AS late
+      FROM cur WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+        AND order_estimated_delivery_date IS NOT NULL),
+x AS (SELECT DISTINCT lc.category, lc.order_id FROM lc),
+g AS (SELECT category, count(*) AS n, sum(delay) AS s, count(*) FILTER (WHERE late) AS late_orders
+      FROM x JOIN d USING (order_id) GROUP BY 1)
+SELECT category, n AS delivered_orders,
+  CAST(sign(s) * ((2 * abs(s) * 100 + n) // (2 * n)) / 100.0 AS DECIMAL(38,2)) AS avg_delay_days,
+  late_orders,
+  CAST(((2 * late_orders * 10000 + n) // (2 * n)) / 100.0 AS DECIMAL(38,2)) AS late_pct
+FROM g ORDER BY 1 ASC NULLS LAST
+"""

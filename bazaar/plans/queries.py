@@ -399,3 +399,8 @@ def review_title_vs_message(spark: SparkSession, location: str) -> DataFrame:
 
 def payment_installment_value_bands(spark: SparkSession, location: str) -> DataFrame:
     return sales.payment_installment_value_bands(load_dataset(spark, location).payments)
+
+
+def category_delivery_delay(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return categories.category_delivery_delay(t.orders, t.items, t.products, t.categories)
