@@ -37,27 +37,53 @@ def buyer_seller_edges(customers: DataFrame, orders: DataFrame, items: DataFrame
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
     """Component labels of a bipartite person-seller graph: the smallest seller id reachable.
 
-    Returns (seller labels, person labels). Labels only decrease, so the loop stops when a round
-    changes no seller label.
+    Returns (seller labels, person labels). Each person is first contracted onto the smallest
+    seller they bought from (their hub): linking every seller of a person to that hub keeps the
+    sellers connected exactly as the person did, with one edge per (person, seller) instead of
+    one per pair of the person's sellers. Labels then propagate over the seller graph only,
+    which is far smaller than the person-seller edge list; a person takes the label of its hub.
+    The loop stops when a round changes no label.
     """
     edges = edges.checkpoint(eager=True)
-    sellers = edges.select("seller").distinct().select("seller", F.col("seller").alias("label")).checkpoint(eager=True)
+    hubs = edges.groupBy("person").agg(F.min("seller").alias("hub")).checkpoint(eager=True)
+    links = (
+        edges.join(hubs, "person")
+        .filter(F.col("seller") != F.col("hub"))
+        .select("hub", "seller")
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    labels = (
+        edges.select("seller").distinct().select("seller", F.col("seller").alias("label")).checkpoint(eager=True)
+    )
     for _ in range(max_rounds):
-        persons = edges.join(sellers, "seller").groupBy("person").agg(F.min("label").alias("label"))
-        reached = edges.join(persons, "person").groupBy("seller").agg(F.min("label").alias("reached"))
+        via_hub = (
+            links.join(labels.withColumnRenamed("seller", "hub"), "hub")
+            .groupBy("seller")
+            .agg(F.min("label").alias("a"))
+        )
+        via_seller = (
+            links.join(labels, "seller")
+            .groupBy("hub")
+            .agg(F.min("label").alias("b"))
+            .withColumnRenamed("hub", "seller")
+        )
         updated = (
-            sellers.join(reached, "seller", "left")
-            .select("seller", F.least("label", F.coalesce("reached", "label")).alias("label"), "label").toDF(
-                "seller", "label", "old"
+            labels.join(via_hub, "seller", "left")
+            .join(via_seller, "seller", "left")
+            .select(
+                "seller",
+                F.least("label", F.coalesce("a", "label"), F.coalesce("b", "label")).alias("label"),
+                F.col("label").alias("old"),
             )
             .checkpoint(eager=True)
         )
         changed = updated.filter(F.col("label") != F.col("old")).count()
-        sellers = updated.select("seller", "label")
+        labels = updated.select("seller", "label")
         if changed == 0:
             break
-    persons = edges.join(sellers, "seller").groupBy("person").agg(F.min("label").alias("label"))
-    return sellers, persons
+    persons = hubs.join(labels.withColumnRenamed("seller", "hub"), "hub").select("person", "label")
+    return labels, persons
 
 
 def buyer_seller_components(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from bazaar.sources import load_dataset
 from tests.conftest import data_root
 
 
-@pytest.fixture(scope="module", params=["odd"])
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
 def tables(spark, request):
     return load_dataset(spark, os.path.join(data_root(), request.param))
 
