@@ -6,7 +6,8 @@ with the same output folder, a job resumes from its checkpoint: files already pr
 read again and a micro-batch interrupted half-way is replayed to the same effect.
 
 Two shapes are used. Where Structured Streaming has the operator (deduplication, a grouped
-aggregate), the stream keeps its state in the state store and writes to an exactly-once sink.
+aggregate, a keyed stateful function for one-time alerts), the stream keeps its state in the
+state store and writes to an exactly-once sink.
 Where the result needs two grouping steps or a join of two unbounded streams (the current row of
 each order, revenue of orders paired with their items), each micro-batch is reduced by its key
 and appended to an idempotent log, and the result is the same reduction over the whole log. The
