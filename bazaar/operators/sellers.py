@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from bazaar.functions import money, month_start, percent, quarter_start, round_ratio, top
 from bazaar.operators.common import reviews_per_order
-from bazaar.operators.snapshots import CURRENT_ORDERS_SQL, current_orders, distinct_reviews, item_lines
+from bazaar.operators.snapshots import CURRENT_ORDERS_SQL, current_orders, customer_rows, distinct_reviews, item_lines
 
 
 def seller_orders(items: DataFrame) -> DataFrame:
@@ -435,3 +435,48 @@ SELECT seller_id, count(*) AS shipped_lines, count(*) FILTER (WHERE c > shipping
   avg((epoch(c) - epoch(shipping_limit_date)) / 3600.0) AS avg_hours_past_limit
 FROM x GROUP BY 1 ORDER BY 1
 """
+
+
+def seller_repeat_customers(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: people who bought from it, those who did so in two or more distinct orders,
+    and their share of its buyers.
+
+    Orders are current rows linked to their person through the customer row; each (seller, person)
+    pair is reduced to its distinct orders first, so a busy seller is counted from one row per buyer.
+    """
+    people = (
+        current_orders(orders)
+        .select("order_id", "customer_id")
+        .join(customer_rows(customers, "customer_unique_id"), "customer_id", "inner")
+        .select("order_id", "customer_unique_id")
+    )
+    per_buyer = (
+        item_lines(items, "seller_id")
+        .select("seller_id", "order_id")
+        .distinct()
+        .join(people, "order_id", "inner")
+        .groupBy("seller_id", "customer_unique_id")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    return (
+        per_buyer.groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.sum((F.col("_orders") >= 2).cast("long")).alias("repeat_buyers"),
+        )
+        .withColumn("repeat_pct", percent("repeat_buyers", "buyers"))
+        .orderBy("seller_id")
+    )
+
+
+SELLER_REPEAT_CUSTOMERS_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+p AS (SELECT cur.order_id, c.customer_unique_id FROM cur
+      JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM shop_customers) c USING (customer_id)),
+b AS (SELECT s.seller_id, p.customer_unique_id, count(*) AS n
+      FROM (SELECT DISTINCT seller_id, order_id FROM order_items) s JOIN p USING (order_id) GROUP BY 1, 2)
+SELECT seller_id, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+  CAST(((2 * count(*) FILTER (WHERE n >= 2) * 10000 + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(38,2))
+    AS repeat_pct
+FROM b GROUP BY 1 ORDER BY 1
+"""

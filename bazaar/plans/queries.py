@@ -404,3 +404,8 @@ def payment_installment_value_bands(spark: SparkSession, location: str) -> DataF
 def category_delivery_delay(spark: SparkSession, location: str) -> DataFrame:
     t = load_dataset(spark, location)
     return categories.category_delivery_delay(t.orders, t.items, t.products, t.categories)
+
+
+def seller_repeat_customers(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return sellers.seller_repeat_customers(t.customers, t.orders, t.items)
