@@ -1,7 +1,8 @@
 """Toxicity scores from document labels by multiple-instance learning.
 
 A document is toxic if any of its sentences is: its score is the noisy-or of its sentences' scores, each
-a logistic function of hashed words. Training sees only the labels of whole documents and so learns by
+a logistic function of hashed words and
+word beginnings, which inflected forms of a word share. Training sees only the labels of whole documents and so learns by
 itself which sentences, and which words in them, make a document toxic.
 """
 
@@ -15,16 +16,20 @@ from pyspark.sql import functions as F
 from bazaar.llm.tokens import ALPHANUMERIC, LOWER, SpanHashes, Words, blocks, byte_class, runs
 
 BUCKET_BITS = 20
+STEM_BYTES = 6
 _ENDS = byte_class((0x0A, 0x0A), (0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
 
 
 def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a block, their hashes, the first word of each sentence, and each sentence's text."""
+    """Words of a block, the hashes of each word and of its beginning, the first word of each
+    sentence, and each sentence's text."""
     words = Words(data, offsets, ALPHANUMERIC)
     ended = np.concatenate(([0], np.cumsum(_ENDS[data])))[words.starts]
     text = words.text
     opens = np.flatnonzero(np.concatenate((np.ones(min(len(words), 1), bool), (ended[1:] != ended[:-1]) | (text[1:] != text[:-1]))))
-    return words, SpanHashes(LOWER[data]).of(words.starts, words.ends), opens, text[opens]
+    spans = SpanHashes(LOWER[data])
+    stems = spans.of(words.starts, np.minimum(words.ends, words.starts + STEM_BYTES)) * np.uint64(0x9E3779B97F4A7C15)
+    return words, np.stack([spans.of(words.starts, words.ends), stems], axis=1), opens, text[opens]
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -32,15 +37,15 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: pa.Array) -> pa.Array:
-    """Hashed words of each text, the number of words in each sentence, and the least hash of any
+    """Hashed features of each text, their number in each sentence, and the least hash of any
     three words in a row, which texts that are nearly the same share."""
     out = []
     for _, data, offsets in blocks(texts):
         words, hashes, opens, owner = _sentences(data, offsets)
-        buckets, sizes = _bucket(hashes), np.diff(np.append(opens, len(words))).astype(np.int32)
+        buckets, sizes = _bucket(hashes), 2 * np.diff(np.append(opens, len(words))).astype(np.int32)
         bounds = np.searchsorted(owner, np.arange(len(offsets)))
         for i in range(len(offsets) - 1):
-            own = hashes[words.first[i] : words.first[i + 1]]
+            own = hashes[words.first[i] : words.first[i + 1], 0]
             least = runs(own, min(3, max(len(own), 1))).min(initial=np.uint64((1 << 64) - 1))
             out.append((buckets[words.first[i] : words.first[i + 1]].tobytes(), sizes[bounds[i] : bounds[i + 1]].tobytes(), int(least.view(np.int64))))
     columns = list(zip(*out)) or [(), (), ()]
@@ -65,7 +70,7 @@ class ToxicityModel:
 
 def train(
     docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
-    per_class: int = 5000, vocabulary: int = 2048, rounds: int = 300,
+    per_class: int = 3000, vocabulary: int = 2048, rounds: int = 300,
 ) -> ToxicityModel:
     """Fit a model on documents labelled 0 or 1.
 
@@ -104,7 +109,7 @@ def train(
     pooled = (in_docs.sum(axis=0) + 1) / (of.sum() + 2)
     gain = (in_docs[1] * np.log(share[1] / pooled) + in_docs[0] * np.log(share[0] / pooled)) * (share[1] > share[0])
     chosen = np.sort(np.argsort(-gain, kind="stable")[:vocabulary])
-    chosen = chosen[gain[chosen] > 3]
+    chosen = chosen[gain[chosen] > 8]
     place = np.full(1 << BUCKET_BITS, -1, np.int64)
     place[chosen] = np.arange(len(chosen))
 
@@ -125,7 +130,7 @@ def train(
         pull = np.where(y == 1, -clean / np.maximum(1 - clean, 1e-6), 1.0) * weight
         slope = p * pull[sentence_of]
         gradient = np.append(np.bincount(flat, slope[sentence], len(chosen)), slope.sum())
-        gradient[:-1] += 1e-5 * theta[:-1]
+        gradient[:-1] += 1e-6 * theta[:-1]
         first_moment = 0.9 * first_moment + 0.1 * gradient
         second_moment = 0.99 * second_moment + 0.01 * gradient**2
         theta -= 0.1 * (first_moment / (1 - 0.9**step)) / (np.sqrt(second_moment / (1 - 0.99**step)) + 1e-9)
@@ -151,7 +156,7 @@ def toxicity(text: Column, model: ToxicityModel, offending: float = 0.5) -> Colu
             words, hashes, opens, owner = _sentences(data, offsets)
             if not len(words):
                 continue
-            p = _sigmoid(np.add.reduceat(table[0][_bucket(hashes)].astype(float), opens) + model.bias)
+            p = _sigmoid(np.add.reduceat(table[0][_bucket(hashes)].sum(axis=1, dtype=float), opens) + model.bias)
             scores[row : row + len(offsets) - 1] = -np.expm1(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(offsets) - 1))
             ends = words.ends[np.append(opens[1:], len(words)) - 1]
             for s in np.flatnonzero(p >= offending).tolist():
