@@ -49,18 +49,6 @@ def top_categories_by_revenue(
     return top(grouped, n, [F.col("revenue").desc_nulls_first()], ["category"])
 
 
-TOP_CATEGORIES_BY_REVENUE_SQL = """
-SELECT c.product_category_name_english AS category, count(DISTINCT i.order_id) AS num_orders,
-       CAST(sum(i.price) AS DECIMAL(38,2)) AS revenue,
-       CASE WHEN count(i.price) > 0 THEN CAST(sign(sum(i.price)) *
-         ((2 * abs(CAST(sum(i.price) * 100 AS HUGEINT)) + count(i.price)) // (2 * count(i.price)))
-         / 100.0 AS DECIMAL(38,2)) END AS avg_item_price
-FROM order_items i JOIN shop_products p ON i.product_id = p.product_id
-LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
-GROUP BY 1 ORDER BY revenue DESC NULLS FIRST, category ASC NULLS LAST LIMIT 10
-"""
-
-
 def top_categories_by_orders(
     items: DataFrame, products: DataFrame, categories: DataFrame, n: int = 10
 ) -> DataFrame:
@@ -74,14 +62,6 @@ def top_categories_by_orders(
     return top(grouped, n, [F.col("num_orders").desc()], ["category"])
 
 
-TOP_CATEGORIES_BY_ORDERS_SQL = """
-SELECT c.product_category_name_english AS category, count(DISTINCT i.order_id) AS num_orders
-FROM order_items i JOIN shop_products p ON i.product_id = p.product_id
-LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
-GROUP BY 1 ORDER BY num_orders DESC, category ASC NULLS LAST LIMIT 10
-"""
-
-
 def most_reviewed_products(
     items: DataFrame,
     reviews: DataFrame,
@@ -116,18 +96,6 @@ def most_reviewed_products(
     return top(grouped, n, [F.col("num_reviews").desc()], ["product_id", "category"])
 
 
-MOST_REVIEWED_PRODUCTS_SQL = """
-SELECT i.product_id, c.product_category_name_english AS category, count(r.review_id) AS num_reviews,
-       CASE WHEN count(r.review_score) > 0 THEN CAST(
-         ((2 * sum(r.review_score) * 100 + count(r.review_score)) // (2 * count(r.review_score)))
-         / 100.0 AS DECIMAL(38,2)) END AS avg_score
-FROM order_items i JOIN order_reviews r ON i.order_id = r.order_id
-JOIN shop_products p ON i.product_id = p.product_id
-LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
-GROUP BY 1, 2 ORDER BY num_reviews DESC, product_id ASC NULLS LAST, category ASC NULLS LAST LIMIT 20
-"""
-
-
 def lines_with_category(items: DataFrame, products: DataFrame, categories: DataFrame, *columns: str) -> DataFrame:
     """Distinct item lines matched to a product, with their English ``category`` (NULL pooled)."""
     return item_lines(items, "product_id", *columns).join(

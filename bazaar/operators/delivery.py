@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from bazaar.functions import (
     calendar_days,
@@ -199,3 +200,66 @@ SELECT weekday, hour, num_orders,
        AS DECIMAL(38,2)) AS pct
 FROM k ORDER BY 1, 2
 """
+
+
+def daily_order_backlog(orders: DataFrame) -> DataFrame:
+    """Per calendar day: orders not yet delivered at its end, and those past their estimate.
+
+    Canceled and unavailable orders are left out, as are delivered ones without a delivery date.
+    Every order adds one on the first day it counts and takes it back on the day of its delivery;
+    running sums over these daily changes, one row per day, give both figures.
+    """
+    status = F.coalesce("order_status", F.lit(""))
+    day = lambda c: F.col(c).cast("date")
+    current = current_orders(orders).filter(
+        ~status.isin("canceled", "unavailable") & ~((status == "delivered") & F.col("order_delivered_customer_date").isNull())
+        & F.col("order_purchase_timestamp").isNotNull()
+    ).select(day("order_purchase_timestamp").alias("bought"), day("order_delivered_customer_date").alias("done"), day("order_estimated_delivery_date").alias("due"))
+    late = F.when(F.col("due").isNotNull(), F.greatest("bought", "due"))
+    change = lambda day, open_, overdue: F.struct(day.alias("day"), F.lit(open_).alias("open"), F.lit(overdue).alias("overdue"))
+    changes = F.array(
+        change(F.col("bought"), 1, 0),
+        change(F.col("done"), -1, 0),
+        change(F.when(F.coalesce(F.col("done") > late, F.lit(True)), late), 0, 1),
+        change(F.when(F.col("done") > late, F.col("done")), 0, -1),
+    )
+    daily = (
+        current.filter("done IS NULL OR done > bought").select(F.explode(changes).alias("c")).filter("c.day IS NOT NULL")
+        .groupBy("c.day").agg(F.sum("c.open").alias("open"), F.sum("c.overdue").alias("overdue"))
+    )
+    days = current.agg(F.min("bought").alias("a"), F.max("bought").alias("b")).filter("a IS NOT NULL").select(F.explode(F.sequence("a", "b")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    running = lambda c: F.sum(F.coalesce(c, F.lit(0))).over(so_far).cast("long")
+    return days.join(daily, "day", "left").select("day", running("open").alias("open_orders"), running("overdue").alias("overdue_orders")).orderBy("day")
+
+
+def delivery_promise_by_route(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, share: int = 95) -> DataFrame:
+    """Per seller state and customer state: the days within which ``share`` percent of the orders
+    arrive, next to the mean days promised and the percentage delivered late.
+
+    An order counts once for each of its routes. Days are counted per route first, so a busy route
+    is a few rows when its percentile is taken.
+    """
+    route = ["seller_state", "customer_state"]
+    delivered = current_orders(orders).filter("order_status = 'delivered' AND order_delivered_customer_date >= order_purchase_timestamp")
+    states = item_lines(items, "seller_id").select("order_id", "seller_id").distinct().join(
+        sellers.select("seller_id", "seller_state").distinct(), "seller_id"
+    ).select("order_id", "seller_state").distinct()
+    facts = delivered.select(
+        "order_id", "customer_id", calendar_days("order_purchase_timestamp", "order_delivered_customer_date").alias("days"),
+        calendar_days("order_purchase_timestamp", "order_estimated_delivery_date").alias("promised"),
+        F.coalesce(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), F.lit(False)).cast("int").alias("late"),
+    ).join(customer_rows(customers, "customer_state"), "customer_id")
+    by_days = states.join(facts, "order_id").groupBy(*route, "days").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("promised").alias("promised"), F.count("promised").alias("dated"), F.sum("late").alias("late")
+    )
+    whole = Window.partitionBy(*route)
+    reached = F.sum("n").over(whole.orderBy("days")) * 100 >= F.sum("n").over(whole) * share
+    return (
+        by_days.withColumn("enough", F.when(reached, F.col("days")))
+        .groupBy(*route)
+        .agg(
+            F.sum("n").alias("num_orders"), F.min("enough").alias("days_needed"),
+            round_ratio(F.sum("promised"), F.sum("dated")).alias("avg_days_promised"), percent(F.sum("late"), F.sum("n")).alias("late_pct"),
+        )
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.functions.components import connected_components
 from bazaar.operators.categories import category_pairs_bought_together
 from bazaar.operators.snapshots import current_orders, customer_rows, item_lines
 
@@ -34,54 +35,23 @@ def buyer_seller_edges(customers: DataFrame, orders: DataFrame, items: DataFrame
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+def purchase_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Component labels of a bipartite person-seller graph: the smallest seller id reachable.
 
     Returns (seller labels, person labels). Each person is first contracted onto the smallest
     seller they bought from (their hub): linking every seller of a person to that hub keeps the
     sellers connected exactly as the person did, with one edge per (person, seller) instead of
-    one per pair of the person's sellers. Labels then propagate over the seller graph only,
+    one per pair of the person's sellers. Components are then found on the seller graph only,
     which is far smaller than the person-seller edge list; a person takes the label of its hub.
-    The loop stops when a round changes no label.
     """
     edges = edges.checkpoint(eager=True)
     hubs = edges.groupBy("person").agg(F.min("seller").alias("hub")).checkpoint(eager=True)
-    links = (
-        edges.join(hubs, "person")
-        .filter(F.col("seller") != F.col("hub"))
-        .select("hub", "seller")
-        .distinct()
-        .checkpoint(eager=True)
-    )
+    links = edges.join(hubs, "person").select("hub", "seller")
+    found = connected_components(links, "hub", "seller").withColumnRenamed("node", "seller")
     labels = (
-        edges.select("seller").distinct().select("seller", F.col("seller").alias("label")).checkpoint(eager=True)
+        edges.select("seller").distinct().join(found, "seller", "left")
+        .select("seller", F.coalesce("component", "seller").alias("label"))
     )
-    for _ in range(max_rounds):
-        via_hub = (
-            links.join(labels.withColumnRenamed("seller", "hub"), "hub")
-            .groupBy("seller")
-            .agg(F.min("label").alias("a"))
-        )
-        via_seller = (
-            links.join(labels, "seller")
-            .groupBy("hub")
-            .agg(F.min("label").alias("b"))
-            .withColumnRenamed("hub", "seller")
-        )
-        updated = (
-            labels.join(via_hub, "seller", "left")
-            .join(via_seller, "seller", "left")
-            .select(
-                "seller",
-                F.least("label", F.coalesce("a", "label"), F.coalesce("b", "label")).alias("label"),
-                F.col("label").alias("old"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = updated.filter(F.col("label") != F.col("old")).count()
-        labels = updated.select("seller", "label")
-        if changed == 0:
-            break
     persons = hubs.join(labels.withColumnRenamed("seller", "hub"), "hub").select("person", "label")
     return labels, persons
 
@@ -92,7 +62,7 @@ def buyer_seller_components(customers: DataFrame, orders: DataFrame, items: Data
     ``component_id`` is the smallest seller id of the component, ``component_size`` its nodes of
     both kinds; only nodes with at least one link appear.
     """
-    sellers, persons = connected_components(buyer_seller_edges(customers, orders, items))
+    sellers, persons = purchase_components(buyer_seller_edges(customers, orders, items))
     nodes = persons.select(
         F.lit("person").alias("node_type"), F.col("person").alias("node_id"), F.col("label").alias("component_id")
     ).unionByName(
@@ -111,7 +81,8 @@ def pagerank(
 
     PR(v) = (1 - d) / N + d * sum over neighbours u of PR(u) * w(u, v) / W(u); ranks sum to 1.
     Power iteration; every ``check_every`` rounds the ranks are checkpointed and the loop stops
-    once no rank moved by ``tol`` or more over those rounds.
+    once no rank moved by ``tol`` or more over those rounds. It raises an error if that takes more
+    than ``max_rounds`` rounds, which it does not unless ``tol`` is finer than the sums are exact.
     """
     arcs = (
         edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
@@ -144,8 +115,8 @@ def pagerank(
             .first()[0]
         )
         if delta is None or delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still moved by {delta} after {max_rounds} rounds")
 
 
 def category_copurchase_pagerank(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -112,8 +112,7 @@ def data_quality_checks(orders: DataFrame, items: DataFrame, payments: DataFrame
     """Per rule: the table it applies to and how many of its rows break it (0 rows still listed).
 
     All rules of one table are counted in a single aggregate, so each table is scanned once.
-    ``negative_money`` spans items and payments and is reported once, naming both tables, with
-    their failing rows added up.
+    ``negative_money`` applies to items and to payments and so has a row for each.
     """
     rules = quality_rules(orders, items, payments, reviews)
     parts = []
@@ -127,14 +126,8 @@ def data_quality_checks(orders: DataFrame, items: DataFrame, payments: DataFrame
         )
     return (
         reduce(DataFrame.unionByName, parts)
-        .groupBy("rule")
-        .agg(F.first("table").alias("table"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_failed"))
-        .withColumn(
-            "table",
-            F.when(F.col("rule") == "negative_money", F.lit("order_items,order_payments")).otherwise(F.col("table")),
-        )
-        .select("rule", "table", "rows_failed")
-        .orderBy("rule")
+        .select("rule", "table", F.coalesce("n", F.lit(0)).cast("long").alias("rows_failed"))
+        .orderBy("rule", "table")
     )
 
 
@@ -148,12 +141,12 @@ SELECT rule, "table", rows_failed FROM (
          count(*) FILTER (WHERE order_status = 'delivered' AND order_delivered_customer_date IS NULL) FROM shop_orders
   UNION ALL SELECT 'delivery_before_purchase', 'shop_orders',
          count(*) FILTER (WHERE order_delivered_customer_date < order_purchase_timestamp) FROM shop_orders
-  UNION ALL SELECT 'negative_money', 'order_items,order_payments',
-         (SELECT count(*) FILTER (WHERE price < 0 OR freight_value < 0) FROM order_items)
-         + (SELECT count(*) FILTER (WHERE payment_value < 0) FROM order_payments)
+  UNION ALL SELECT 'negative_money', 'order_items',
+         count(*) FILTER (WHERE price < 0 OR freight_value < 0) FROM order_items
+  UNION ALL SELECT 'negative_money', 'order_payments', count(*) FILTER (WHERE payment_value < 0) FROM order_payments
   UNION ALL SELECT 'null_freight', 'order_items', count(*) FILTER (WHERE freight_value IS NULL) FROM order_items
   UNION ALL SELECT 'null_price', 'order_items', count(*) FILTER (WHERE price IS NULL) FROM order_items
   UNION ALL SELECT 'score_out_of_range', 'order_reviews',
          count(*) FILTER (WHERE review_score IS NULL OR review_score NOT BETWEEN 1 AND 5) FROM order_reviews
-) ORDER BY rule
+) ORDER BY rule, "table"
 """

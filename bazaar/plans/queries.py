@@ -409,3 +409,17 @@ def category_delivery_delay(spark: SparkSession, location: str) -> DataFrame:
 def seller_repeat_customers(spark: SparkSession, location: str) -> DataFrame:
     t = load_dataset(spark, location)
     return sellers.seller_repeat_customers(t.customers, t.orders, t.items)
+
+
+def freight_by_distance_band(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return geo.freight_by_distance_band(t.orders, t.items, t.customers, t.sellers, t.products, t.geolocation)
+
+
+def daily_order_backlog(spark: SparkSession, location: str) -> DataFrame:
+    return delivery.daily_order_backlog(load_dataset(spark, location).orders)
+
+
+def delivery_promise_by_route(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return delivery.delivery_promise_by_route(t.orders, t.items, t.customers, t.sellers)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import categories, customers, overview, quality, reviews, sales, sellers, snapshots
-from bazaar.plans.storage import is_finished, list_dirs, output_root, row_count, write_table
+from bazaar.plans.storage import input_state, is_finished, list_dirs, output_root, row_count, write_table
 from bazaar.sources import MarketplaceTables, load_dataset
 from bazaar.sources.ingest import conformed_location, dedupe_tables, ingest_tables
 
@@ -108,9 +108,10 @@ def run_all_reports(spark: SparkSession, location: str, output: str | None = Non
     """Ingest, then run all six reports on the conformed tables; resumable after a stop.
 
     Every written table is finished only when its ``_SUCCESS`` marker exists; on a restart with the
-    same input and output, finished tables are kept as they are and only the others are written.
+    same input files and output, finished tables are kept as they are and only the others are
+    written. Changed input files start a run of their own.
     """
-    root = output_root(spark, location, output, "run_all_reports")
+    root = f"{output_root(spark, location, output, 'run_all_reports')}/{input_state(spark, location)}"
     ingest_tables(spark, location, root, skip_finished=True)
     tables = load_dataset(spark, conformed_location(root))
     parts = [run_report(spark, report, tables, f"{root}/results", skip_finished=True) for report in REPORTS]

@@ -21,6 +21,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def input_state(spark: SparkSession, location: str) -> str:
+    """A digest of the files stored under ``location``: their paths, sizes and times of change."""
+    fs, root = _fs_path(spark, location)
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
+
+
 def output_root(spark: SparkSession, location: str, output: str | None, job: str) -> str:
     """``output`` if given, else ``<shared root>/bazaar/<job>/<key>``.
 

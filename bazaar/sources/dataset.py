@@ -48,7 +48,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     for f in schema.fields:
         c = F.col(f.name)
         if input_types[f.name] == "string" and not isinstance(f.dataType, T.StringType):
-            c = F.when(F.trim(c, F.lit(" \t\r\n")) != "", c)
+            c = F.when(c.rlike(r"[^\s\p{Z}\x{85}]"), c)
         if input_types[f.name] != f.dataType.simpleString():
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
@@ -62,26 +62,21 @@ class MarketplaceTables:
     spark: SparkSession
     location: str
     format: str = "parquet"
-    strict: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def raw(self, table: str) -> DataFrame:
         """The stored table, without conforming.
 
-        Parquet is read with the declared schema, which skips schema inference (a footer-reading
-        job per table); a stored column of another type then fails the scan. With ``strict``,
-        the stored schema is inferred instead, so ``conform`` can cast by name and reject a table
-        that lacks a declared column.
+        The stored column names count, so ``conform`` can cast by name and reject a table that
+        lacks a declared column. Only review texts hold line breaks; other CSV files are split
+        among tasks by line.
         """
         if self.format == "parquet":
-            path = os.path.join(self.location, f"{table}.parquet")
-            if self.strict:
-                return self.spark.read.parquet(path)
-            return self.spark.read.schema(SCHEMAS[table]).parquet(path)
+            return self.spark.read.parquet(os.path.join(self.location, f"{table}.parquet"))
         if self.format == "csv":
             return (
                 self.spark.read.option("header", True)
-                .option("multiLine", True)
+                .option("multiLine", table == "order_reviews")
                 .option("escape", '"')
                 .csv(os.path.join(self.location, f"{table}.csv"))
             )
@@ -102,14 +97,12 @@ class MarketplaceTables:
         raise AttributeError(name)
 
 
-def load_dataset(
-    spark: SparkSession, location: str, format: str = "parquet", strict: bool = False
-) -> MarketplaceTables:
+def load_dataset(spark: SparkSession, location: str, format: str = "parquet") -> MarketplaceTables:
     """Bind the marketplace tables stored at ``location``.
 
     ``format`` is ``"parquet"`` (``<location>/<table>.parquet``), ``"csv"``
     (``<location>/<table>.csv`` with a header row) or ``"table"`` (``location`` is a catalog
-    database, or empty for the current one). ``strict`` infers stored Parquet schemas and
-    checks them by name instead of reading with the declared ones.
+    database, or empty for the current one). A table without one of its declared columns
+    raises an error when it is first used.
     """
-    return MarketplaceTables(spark, location, format, strict)
+    return MarketplaceTables(spark, location, format)

@@ -185,8 +185,8 @@ def stream_hourly_order_counts(
 
 
 def _hour_start(ts):
-    """The zone-free timestamp at the start of the hour holding ``ts``."""
-    return F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:00:00"))
+    """The start of the hour holding ``ts``, by the wall clock whatever the session's zone."""
+    return F.window(ts, "1 hour")["start"]
 
 
 def stream_dedupe_reviews(

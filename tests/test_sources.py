@@ -79,10 +79,10 @@ def test_conform_rejects_missing_columns_and_blanks_become_null(spark):
     assert row.shipping_limit_date is None and row.price is None and str(row.freight_value) == "2.50"
 
 
-def test_strict_parquet_rejects_a_missing_column(spark, workdir):
+def test_parquet_rejects_a_missing_column(spark, workdir):
     import pyarrow as pa
 
     # A made-up orders table without its status column.
     pq.write_table(pa.table({"order_id": ["o1"], "customer_id": ["c1"]}), os.path.join(workdir, "shop_orders.parquet"))
     with pytest.raises(ValueError):
-        load_dataset(spark, workdir, strict=True).orders
+        load_dataset(spark, workdir).orders
