@@ -96,9 +96,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     found = docs.select("doc_id", personal_data.personal_data(F.col("text"), personal_data.train(docs, "text")).alias("all"))
     found = found.withColumn("plain", F.filter("all", lambda s: ~s["inferred"]))
+    number = lambda kind: F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long")
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
-        "doc_id", *[F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        "doc_id", *[number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
         F.sha2(written("plain").cast("binary"), 256).alias("base_sha256"), written("all").alias("spans"),
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,12 @@ def test_stages_keep_the_columns(spark, folder, stage):
     for rows in (docs.unionByName(odd), docs.limit(0)):
         left = function(spark, rows, small)
         assert left.columns == docs.columns and left.count() <= rows.count()
+
+
+def test_personal_data_digest(spark, folder):
+    small = folder.replace("sf0.1", "sf0.01")
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    for r in jobs.personal_data_spans(spark, small).collect():
+        spans = [(personal_data.KINDS[k], a, b) for a, b, k in personal_data.patterns(texts[r["doc_id"]] or "")]
+        assert [r[f"n_{kind}"] for kind in personal_data.KINDS] == [sum(s[0] == kind for s in spans) for kind in personal_data.KINDS]
+        assert r["base_sha256"] == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
