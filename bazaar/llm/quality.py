@@ -106,7 +106,7 @@ _POWERS = 3 ** np.arange(len(HEURISTICS))
 def train(docs: DataFrame, text: str, sample: int = 2000, rounds: int = 40) -> QualityModel:
     """Estimate the heuristics on all texts and fit the scorer on at most ``sample`` of them.
 
-    A hash of the text picks the sample. A null text counts as empty. Without texts every text
+    A hash of the text picks the sample, in which a repeated text stands once. A null text counts as empty. Without texts every text
     scores one half.
     """
 
@@ -121,7 +121,9 @@ def train(docs: DataFrame, text: str, sample: int = 2000, rounds: int = 40) -> Q
         labels[seen] = estimate(seen[:, None] // _POWERS % 3, found.column("count").to_numpy())
     weights, bias = np.zeros(1 << BUCKET_BITS), 0.0
     squares, bias_square = np.full_like(weights, 1e-8), 1e-8
-    rows = texts.distinct().orderBy(F.xxhash64("text"), "text").limit(sample).toArrow()
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    rows = hashed.filter(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).orderBy("hash").toArrow()
     parts, sizes, goals = [np.zeros((0, 2), np.int32)], [], []
     for _, data, offsets in blocks(rows.column("text").combine_chunks()) if len(rows) else ():
         measures, words, hashes = _measures(data, offsets)
