@@ -109,9 +109,12 @@ def run_all_reports(spark: SparkSession, location: str, output: str | None = Non
 
     Every written table is finished only when its ``_SUCCESS`` marker exists; on a restart with the
     same input files and output, finished tables are kept as they are and only the others are
-    written. Changed input files start a run of their own.
+    written. Without ``output``, changed input files start a run of their own; an ``output`` folder
+    holds a single run, so changed input needs another one.
     """
-    root = f"{output_root(spark, location, output, 'run_all_reports')}/{input_state(spark, location)}"
+    root = output_root(spark, location, output, "run_all_reports")
+    if not output:
+        root = f"{root}/{input_state(spark, location)}"
     ingest_tables(spark, location, root, skip_finished=True)
     tables = load_dataset(spark, conformed_location(root))
     parts = [run_report(spark, report, tables, f"{root}/results", skip_finished=True) for report in REPORTS]
