@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bazaar.operators import snapshots
+from bazaar.operators import sales, snapshots
 from bazaar.plans import reports
+from bazaar.plans.storage import input_state, output_root
 from bazaar.sources import TABLE_NAMES, load_dataset
 from tests.compare import rows_of
 from tests.conftest import data_root
@@ -58,6 +61,23 @@ def test_run_all_resumes_without_rewriting(spark, odd, workdir):
         assert rows_of(spark.read.parquet(f"{root}/results/{name}")) is not None
 
 
+def test_run_all_notices_changed_input(spark, odd, workdir):
+    place = f"{workdir}/shop"
+    os.mkdir(place)
+    for name in TABLE_NAMES:
+        shutil.copy(f"{odd}/{name}.parquet", place)
+
+    def revenue():
+        reports.run_all_reports(spark, place)
+        root = f"{output_root(spark, place, None, 'run_all_reports')}/{input_state(spark, place)}"
+        return rows_of(spark.read.parquet(f"{root}/results/total_revenue"))
+
+    before = revenue()
+    pq.write_table(pq.read_table(f"{odd}/order_items.parquet").slice(0, 50), f"{place}/order_items.parquet")
+    after = revenue()
+    assert after != before and after == rows_of(sales.total_revenue(load_dataset(spark, place).items))
+
+
 def test_upsert_is_idempotent_and_order_independent(spark, odd, workdir):
     orders = load_dataset(spark, odd).orders
     want = sorted(rows_of(snapshots.current_orders(orders)))
