@@ -108,7 +108,7 @@ def monthly_revenue_by_category(
 ) -> DataFrame:
     """Delivered price + freight and distinct orders per purchase month and English category."""
     delivered = (
-        current_orders(orders)
+        current_orders(orders, "order_status", "order_purchase_timestamp")
         .filter(F.col("order_status") == "delivered")
         .select("order_id", month_start("order_purchase_timestamp").alias("month"))
     )
@@ -129,8 +129,7 @@ def category_mix_by_customer_state(
 ) -> DataFrame:
     """Per customer state and category: distinct orders and their share of the state's orders."""
     states = (
-        current_orders(orders)
-        .select("order_id", "customer_id")
+        current_orders(orders, "customer_id")
         .join(customer_rows(customers, "customer_state"), "customer_id", "inner")
         .select("order_id", "customer_state")
     )
@@ -244,7 +243,7 @@ def cancellation_rate_by_category(
     orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Per category: orders containing it, those canceled or unavailable, and their share."""
-    lost = current_orders(orders).select(
+    lost = current_orders(orders, "order_status").select(
         "order_id", F.col("order_status").isin("canceled", "unavailable").alias("lost")
     )
     return (
@@ -311,13 +310,22 @@ def product_rank_within_category(
 ) -> DataFrame:
     """The ``k`` best-selling products of each category by lines, then revenue, then id.
 
-    A ``row_number`` window filtered to ``<= k`` is planned with a per-partition group limit
-    before the shuffle, so each task forwards at most ``k`` products per category.
+    Lines are counted per product before products get their category, so the best-selling product
+    is one row in that join. A ``row_number`` window filtered to ``<= k`` is planned with a
+    per-partition group limit before the shuffle, so each task forwards at most ``k`` products per
+    category.
     """
-    grouped = (
-        lines_with_category(items, products, categories, "price")
-        .groupBy("category", "product_id")
-        .agg(F.count(F.lit(1)).alias("units"), money(F.sum("price")).alias("revenue"))
+    sold = (
+        item_lines(items, "product_id", "price")
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price_sum"))
+    )
+    named = english_category(products, categories).groupBy("product_id", "category").agg(F.count(F.lit(1)).alias("m"))
+    grouped = sold.join(named, "product_id").select(
+        "category",
+        "product_id",
+        (F.col("lines") * F.col("m")).alias("units"),
+        money(F.col("price_sum") * F.col("m")).alias("revenue"),
     )
     w = Window.partitionBy("category").orderBy(
         F.col("units").desc(), F.col("revenue").desc_nulls_last(), F.col("product_id").asc()
@@ -386,7 +394,7 @@ def category_delivery_delay(
     each category of its distinct item lines; NULL categories pool into one group.
     """
     delivered = (
-        current_orders(orders)
+        current_orders(orders, "order_status", "order_delivered_customer_date", "order_estimated_delivery_date")
         .filter(
             (F.col("order_status") == "delivered")
             & F.col("order_delivered_customer_date").isNotNull()

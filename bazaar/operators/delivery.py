@@ -35,7 +35,7 @@ def review_score_by_delivery_delay(orders: DataFrame, reviews: DataFrame) -> Dat
     Delay is negative for early deliveries. Orders are current rows with both dates known;
     reviews are distinct (review, order) pairs with a score.
     """
-    delays = current_orders(orders).filter(
+    delays = current_orders(orders, "order_delivered_customer_date", "order_estimated_delivery_date").filter(
         F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull()
     ).select(
         "order_id",
@@ -62,7 +62,9 @@ def review_score_by_delivery_delay(orders: DataFrame, reviews: DataFrame) -> Dat
 
 def delivery_time_by_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state: delivered orders, mean days to deliver, and share delivered late."""
-    delivered = current_orders(orders).filter(
+    delivered = current_orders(
+        orders, "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"
+    ).filter(
         (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
     )
     return (
@@ -83,7 +85,7 @@ def delivery_time_by_customer_state(orders: DataFrame, customers: DataFrame) ->
 def late_delivery_rate_by_seller(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller: delivered orders with its items, how many arrived late, and the share."""
     delivered = (
-        current_orders(orders)
+        current_orders(orders, "order_status", "order_delivered_customer_date", "order_estimated_delivery_date")
         .filter((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull())
         .select("order_id", F.coalesce(_late(), F.lit(False)).alias("late"))
     )
@@ -100,7 +102,9 @@ def late_delivery_rate_by_seller(orders: DataFrame, items: DataFrame) -> DataFra
 def delivery_stage_durations(orders: DataFrame) -> DataFrame:
     """Per purchase month: mean hours purchase to approval, approval to carrier, carrier to customer."""
     return (
-        current_orders(orders)
+        current_orders(
+            orders, "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"
+        )
         .groupBy(month_start("order_purchase_timestamp").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("num_orders"),
@@ -117,7 +121,7 @@ def delivery_stage_durations(orders: DataFrame) -> DataFrame:
 def order_status_by_month(orders: DataFrame) -> DataFrame:
     """Orders per purchase month and current status; stale snapshots and repeats do not count."""
     return (
-        current_orders(orders)
+        current_orders(orders, "order_status", "order_purchase_timestamp")
         .groupBy(month_start("order_purchase_timestamp").alias("month"), "order_status")
         .agg(F.count(F.lit(1)).alias("num_orders"))
         .orderBy(F.col("month").asc_nulls_last(), F.col("order_status").asc_nulls_last())
@@ -128,7 +132,7 @@ def purchase_weekday_hour_heatmap(orders: DataFrame) -> DataFrame:
     """Orders per ISO weekday (1 Monday .. 7 Sunday) and hour of the stored purchase time."""
     ts = F.col("order_purchase_timestamp")
     return (
-        current_orders(orders)
+        current_orders(orders, "order_purchase_timestamp")
         .groupBy(
             ((F.dayofweek(ts) + 5) % 7 + 1).cast("int").alias("weekday"),
             F.hour(ts).cast("int").alias("hour"),
@@ -211,7 +215,7 @@ def daily_order_backlog(orders: DataFrame) -> DataFrame:
     """
     status = F.coalesce("order_status", F.lit(""))
     day = lambda c: F.col(c).cast("date")
-    current = current_orders(orders).filter(
+    current = current_orders(orders, "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date").filter(
         ~status.isin("canceled", "unavailable") & ~((status == "delivered") & F.col("order_delivered_customer_date").isNull())
         & F.col("order_purchase_timestamp").isNotNull()
     ).select(day("order_purchase_timestamp").alias("bought"), day("order_delivered_customer_date").alias("done"), day("order_estimated_delivery_date").alias("due"))
@@ -241,7 +245,9 @@ def delivery_promise_by_route(orders: DataFrame, items: DataFrame, customers: Da
     is a few rows when its percentile is taken.
     """
     route = ["seller_state", "customer_state"]
-    delivered = current_orders(orders).filter("order_status = 'delivered' AND order_delivered_customer_date >= order_purchase_timestamp")
+    delivered = current_orders(
+        orders, "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"
+    ).filter("order_status = 'delivered' AND order_delivered_customer_date >= order_purchase_timestamp")
     states = item_lines(items, "seller_id").select("order_id", "seller_id").distinct().join(
         sellers.select("seller_id", "seller_state").distinct(), "seller_id"
     ).select("order_id", "seller_state").distinct()

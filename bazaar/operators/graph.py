@@ -19,8 +19,7 @@ from bazaar.operators.snapshots import current_orders, customer_rows, item_lines
 def buyer_seller_edges(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct (person, seller) pairs: the person bought an item line from the seller."""
     people = (
-        current_orders(orders)
-        .select("order_id", "customer_id")
+        current_orders(orders, "customer_id")
         .join(customer_rows(customers, "customer_unique_id"), "customer_id", "inner")
         .select("order_id", "customer_unique_id")
     )

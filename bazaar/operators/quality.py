@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 def _unmatched(check: str, child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """One row: child rows, and child rows whose ``key`` has no equal ``parent_key``."""
     parents = parent.select(F.col(parent_key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    flagged = child.select(F.col(key).alias("_k")).join(
-        parents.withColumn("_hit", F.lit(True)), "_k", "left"
-    )
+    counted = child.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = counted.join(parents.withColumn("_hit", F.lit(True)), "_k", "left")
     return flagged.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.sum(F.when(F.col("_hit").isNull(), 1).otherwise(0)).cast("long").alias("rows_unmatched"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_checked"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("rows_unmatched"),
     ).select(F.lit(check).alias("check"), "rows_checked", "rows_unmatched")
 
 
@@ -32,8 +31,8 @@ def referential_integrity_report(
 ) -> DataFrame:
     """Per check, child rows and those whose reference finds no parent (a NULL never matches).
 
-    Parents are reduced to distinct keys before a left join, so repeated parent rows cannot
-    multiply the children; each check is one global aggregate.
+    Parents are reduced to distinct keys and children to a count per key before a left join, so
+    repeated parent rows cannot multiply the children and a frequent key is a single row.
     """
     checks = [
         _unmatched("items_without_order", items, "order_id", orders, "order_id"),
@@ -71,43 +70,68 @@ UNION ALL SELECT 'products_without_english_category', count(*),
 """
 
 
+#: Each rule with the table it applies to.
+QUALITY_RULES = [
+    ("delivery_before_purchase", "shop_orders"),
+    ("delivered_without_date", "shop_orders"),
+    ("null_price", "order_items"),
+    ("null_freight", "order_items"),
+    ("negative_money", "order_items"),
+    ("negative_money", "order_payments"),
+    ("card_zero_installments", "order_payments"),
+    ("score_out_of_range", "order_reviews"),
+    ("answer_before_creation", "order_reviews"),
+]
+
+
 def quality_rules(
     orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
 ) -> list[tuple[str, str, DataFrame, Column]]:
     """The value rules as (rule, table name, table, predicate true for a failing row)."""
-    o, i, p, r = orders, items, payments, reviews
-    return [
-        ("delivery_before_purchase", "shop_orders", o,
-         F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp")),
-        ("delivered_without_date", "shop_orders", o,
-         (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNull()),
-        ("null_price", "order_items", i, F.col("price").isNull()),
-        ("null_freight", "order_items", i, F.col("freight_value").isNull()),
-        ("negative_money", "order_items", i, (F.col("price") < 0) | (F.col("freight_value") < 0)),
-        ("negative_money", "order_payments", p, F.col("payment_value") < 0),
-        ("card_zero_installments", "order_payments", p,
-         (F.col("payment_type") == "credit_card") & (F.col("payment_installments") < 1)),
-        ("score_out_of_range", "order_reviews", r,
-         F.col("review_score").isNull() | ~F.col("review_score").between(1, 5)),
-        ("answer_before_creation", "order_reviews", r,
-         F.col("review_answer_timestamp") < F.col("review_creation_date")),
+    tables = {"shop_orders": orders, "order_items": items, "order_payments": payments, "order_reviews": reviews}
+    failing = [
+        F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp"),
+        (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNull(),
+        F.col("price").isNull(),
+        F.col("freight_value").isNull(),
+        (F.col("price") < 0) | (F.col("freight_value") < 0),
+        F.col("payment_value") < 0,
+        (F.col("payment_type") == "credit_card") & (F.col("payment_installments") < 1),
+        F.col("review_score").isNull() | ~F.col("review_score").between(1, 5),
+        F.col("review_answer_timestamp") < F.col("review_creation_date"),
     ]
+    return [(rule, table, tables[table], pred) for (rule, table), pred in zip(QUALITY_RULES, failing, strict=True)]
 
 
 def quarantined_rows(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every failing row with its rule and table, the row itself kept as a JSON string.
 
-    A row breaking two rules appears twice. JSON keeps one schema for rows of four tables.
+    A row breaking two rules appears twice. JSON keeps one schema for rows of four tables. Each
+    table is read once: every row is tagged with all the rules it breaks.
     """
-    parts = [
-        df.filter(F.coalesce(pred, F.lit(False))).select(
-            F.lit(rule).alias("rule"), F.lit(table).alias("table"), F.to_json(F.struct(*df.columns)).alias("row")
+    rules = quality_rules(orders, items, payments, reviews)
+    parts = []
+    for table, df in {t: d for _, t, d, _ in rules}.items():
+        broken = F.array_compact(F.array(*[F.when(pred, F.lit(rule)) for rule, t, _, pred in rules if t == table]))
+        parts.append(
+            df.withColumn("_broken", broken)
+            .filter(F.size("_broken") > 0)
+            .select(F.explode("_broken").alias("rule"), F.lit(table).alias("table"), F.to_json(F.struct(*df.columns)).alias("row"))
         )
-        for rule, table, df, pred in quality_rules(orders, items, payments, reviews)
-    ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def failures_by_rule(quarantined: DataFrame) -> DataFrame:
+    """Rows per rule and table in a table of ``quarantined_rows``, as ``data_quality_checks`` gives them."""
+    found = quarantined.groupBy("rule", "table").agg(F.count(F.lit(1)).alias("n"))
+    every = quarantined.sparkSession.createDataFrame(QUALITY_RULES, "rule string, table string")
+    return (
+        every.join(found, ["rule", "table"], "left")
+        .select("rule", "table", F.coalesce("n", F.lit(0)).alias("rows_failed"))
+        .orderBy("rule", "table")
+    )
+
+
 def data_quality_checks(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per rule: the table it applies to and how many of its rows break it (0 rows still listed).
 

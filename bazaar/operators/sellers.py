@@ -64,21 +64,24 @@ def top_sellers(sellers: DataFrame, items: DataFrame, reviews: DataFrame, n: int
 def seller_state_breakdown(sellers: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller state: sellers with a sale, distinct orders and item revenue.
 
-    The two distinct counts are taken from separate reductions of the (state, seller, order)
-    rows, instead of one aggregate with two distinct counts, which would triple the rows.
+    Revenue is summed per seller before sellers get their state, so the busiest seller is one row
+    by then. Distinct orders need the join of item rows and sellers; no later step relies on how
+    that join is partitioned, so Spark can split the busiest seller's rows over several tasks.
     """
-    rows = seller_orders(items).join(_seller_rows(sellers, ["seller_id", "seller_state"]), "seller_id")
     by_seller = (
-        rows.groupBy("seller_state", "seller_id")
-        .agg(F.sum(F.col("price_sum") * F.col("m")).alias("revenue_raw"))
+        items.groupBy("seller_id")
+        .agg(F.sum("price").alias("price_sum"))
+        .join(_seller_rows(sellers, ["seller_id", "seller_state"]), "seller_id")
         .groupBy("seller_state")
-        .agg(F.count(F.lit(1)).alias("num_sellers"), money(F.sum("revenue_raw")).alias("total_revenue"))
+        .agg(F.count(F.lit(1)).alias("num_sellers"), money(F.sum(F.col("price_sum") * F.col("m"))).alias("total_revenue"))
     )
     by_order = (
-        rows.select("seller_state", "order_id")
+        items.select("seller_id", "order_id")
+        .join(sellers.select("seller_id", "seller_state").distinct(), "seller_id")
+        .select("seller_state", "order_id")
         .distinct()
         .groupBy("seller_state")
-        .agg(F.count(F.lit(1)).alias("num_orders"))
+        .agg(F.count("order_id").alias("num_orders"))
     )
     return (
         by_seller.join(by_order, by_seller["seller_state"].eqNullSafe(by_order["seller_state"]))
@@ -143,7 +146,7 @@ def top_sellers_per_month(orders: DataFrame, items: DataFrame, k: int = 5) -> Da
     sellers per month and task cross the shuffle.
     """
     delivered = (
-        current_orders(orders)
+        current_orders(orders, "order_status", "order_purchase_timestamp")
         .filter(F.col("order_status") == "delivered")
         .select("order_id", month_start("order_purchase_timestamp").alias("month"))
     )
@@ -181,7 +184,7 @@ def seller_scorecard(sellers: DataFrame, orders: DataFrame, items: DataFrame, re
         .groupBy("order_id")
         .agg(F.sum("review_score").alias("_ss"), F.count("review_score").alias("_sn"))
     )
-    delivered = current_orders(orders).select(
+    delivered = current_orders(orders, "order_status", "order_delivered_customer_date", "order_estimated_delivery_date").select(
         "order_id",
         ((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()).alias("_d"),
         (
@@ -226,7 +229,7 @@ def seller_activity_by_quarter(orders: DataFrame, items: DataFrame) -> DataFrame
     generated from the overall range and holds a few rows per year. The (seller, quarter) table,
     at most sellers x quarters rows, is checkpointed once because four counts read it.
     """
-    quarters_of_orders = current_orders(orders).select(
+    quarters_of_orders = current_orders(orders, "order_purchase_timestamp").select(
         "order_id", quarter_start("order_purchase_timestamp").alias("quarter")
     )
     active = (
@@ -365,9 +368,8 @@ def seller_shipping_sla(orders: DataFrame, items: DataFrame) -> DataFrame:
     is late when the carrier date is after its ``shipping_limit_date`` (full timestamps).
     """
     handed = (
-        current_orders(orders)
+        current_orders(orders, "order_delivered_carrier_date")
         .filter(F.col("order_delivered_carrier_date").isNotNull())
-        .select("order_id", "order_delivered_carrier_date")
     )
     late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     return (
@@ -409,8 +411,7 @@ def seller_repeat_customers(customers: DataFrame, orders: DataFrame, items: Data
     pair is reduced to its distinct orders first, so a busy seller is counted from one row per buyer.
     """
     people = (
-        current_orders(orders)
-        .select("order_id", "customer_id")
+        current_orders(orders, "customer_id")
         .join(customer_rows(customers, "customer_unique_id"), "customer_id", "inner")
         .select("order_id", "customer_unique_id")
     )

@@ -32,17 +32,15 @@ def snapshot_rank(prefix: str = "") -> list[Column]:
     return [latest.alias("_latest"), known.alias("_known")]
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
-    """One row per ``order_id``: its most advanced snapshot, with the eight columns unchanged."""
-    others = [c for c in ORDER_COLUMNS if c not in ("order_id", "order_status")]
-    best = F.max(F.struct(*snapshot_rank(), F.col("order_status"), *[F.col(c) for c in others]))
-    return (
-        orders.select(*ORDER_COLUMNS)
-        .groupBy("order_id")
-        .agg(best.alias("_best"))
-        .select("order_id", *[F.col(f"_best.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
-        .select(*ORDER_COLUMNS)
-    )
+def current_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``order_id``: its most advanced snapshot, with ``columns`` of it unchanged.
+
+    Without ``columns`` all eight are kept. Name those that are needed: the others are then neither
+    shuffled nor, unless the rule itself looks at them, read.
+    """
+    kept = [c for c in ORDER_COLUMNS if c != "order_id" and (c in columns or not columns)]
+    best = F.max(F.struct(*snapshot_rank(), "order_status", *[c for c in kept if c != "order_status"]))
+    return orders.groupBy("order_id").agg(best.alias("_best")).select("order_id", *[f"_best.{c}" for c in kept])
 
 
 def merge_order_snapshots(current: DataFrame | None, snapshots: DataFrame) -> DataFrame:

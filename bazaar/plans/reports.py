@@ -127,7 +127,7 @@ def data_quality_checks(spark: SparkSession, location: str, output: str | None =
     t = load_dataset(spark, location)
     root = output_root(spark, location, output, "data_quality_checks")
     write_table(quality.quarantined_rows(t.orders, t.items, t.payments, t.reviews), f"{root}/quarantine")
-    return quality.data_quality_checks(t.orders, t.items, t.payments, t.reviews)
+    return quality.failures_by_rule(spark.read.parquet(f"{root}/quarantine"))
 
 
 def _latest_version(spark: SparkSession, table: str) -> str | None:
