@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import categories, customers, overview, quality, reviews, sales, sellers, snapshots
-from bazaar.plans.storage import input_state, is_finished, list_dirs, output_root, row_count, write_table
+from bazaar.plans.storage import input_state, is_finished, latest_version, output_root, row_count, write_table
 from bazaar.sources import MarketplaceTables, load_dataset
 from bazaar.sources.ingest import conformed_location, dedupe_tables, ingest_tables
 
@@ -130,19 +130,9 @@ def data_quality_checks(spark: SparkSession, location: str, output: str | None =
     return quality.failures_by_rule(spark.read.parquet(f"{root}/quarantine"))
 
 
-def _latest_version(spark: SparkSession, table: str) -> str | None:
-    versions = sorted(
-        (int(name.split("=", 1)[1]) for name in list_dirs(spark, table) if name.startswith("v=")), reverse=True
-    )
-    for v in versions:
-        if is_finished(spark, f"{table}/v={v}"):
-            return f"{table}/v={v}"
-    return None
-
-
 def current_orders_table(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest finished version of a current-orders table, or ``None`` before the first merge."""
-    latest = _latest_version(spark, table)
+    latest = latest_version(spark, table)
     return spark.read.parquet(latest) if latest else None
 
 
@@ -153,7 +143,7 @@ def merge_into_current_orders(spark: SparkSession, snapshots_df: DataFrame, tabl
     overwritten mid-read and a failed merge leaves the previous version in place. The merge rule
     is idempotent and order-independent, so a repeated or reordered merge gives the same table.
     """
-    latest = _latest_version(spark, table)
+    latest = latest_version(spark, table)
     current = spark.read.parquet(latest) if latest else None
     merged = snapshots.merge_order_snapshots(current, snapshots_df)
     number = int(latest.rsplit("=", 1)[1]) + 1 if latest else 0

@@ -1,8 +1,8 @@
 """Where jobs write their tables, and how a finished table is recognised.
 
-Jobs write under one shared root: the folder the session names in ``spark.checkpoint.dir``
-(shared storage on a cluster), else the session's warehouse folder, unless the caller passes an
-explicit ``output``. Each input location gets its own sub-folder, so two datasets never mix. A
+Jobs write under one shared root: the folder the session names in ``spark.checkpoint.dir``, unless
+the caller passes an explicit ``output``. Only a session on one machine falls back to its warehouse
+folder, which is a local path by default and so would scatter a cluster's files. Each input location gets its own sub-folder, so two datasets never mix. A
 table counts as finished only when Spark's job commit has written its ``_SUCCESS`` marker.
 """
 
@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared folder for written tables."""
+    """The session's shared folder for written tables; an error on a cluster that names none."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to shared storage, or pass output")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -69,6 +71,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """Path of the newest finished version ``v=<number>`` of a table, numbered under ``before`` if given."""
+    numbers = sorted((int(n.split("=", 1)[1]) for n in list_dirs(spark, table) if n.startswith("v=")), reverse=True)
+    for v in numbers:
+        if (before is None or v < before) and is_finished(spark, f"{table}/v={v}"):
+            return f"{table}/v={v}"
+    return None
+
+
+def delete_table(spark: SparkSession, path: str) -> None:
+    """Delete the table at ``path``. Only for tables that the caller wrote in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing an earlier version of the same table."""
     df.write.mode("overwrite").parquet(path)

@@ -6,15 +6,13 @@ with the same output folder, a job resumes from its checkpoint: files already pr
 read again and a micro-batch interrupted half-way is replayed to the same effect.
 
 Two shapes are used. Where Structured Streaming has the operator (deduplication, a grouped
-aggregate, a keyed stateful function for one-time alerts), the stream keeps its state in the
-state store and writes to an exactly-once sink.
+aggregate), the stream keeps its state in the state store and writes to an exactly-once sink.
 Where the result needs two grouping steps or a join of two unbounded streams (the current row of
 each order, revenue of orders paired with their items), each micro-batch is reduced by its key
 and appended to an idempotent log, and the result is the same reduction over the whole log. The
 reductions are associative and idempotent (maximum, sum of per-key partials), so batch sizes and
-arrival order do not change the answer. Logs are compacted as they grow: once enough batches follow
-the newest compaction, a read folds them into a new one, so reads stay proportional to the
-current state plus recent batches.
+arrival order do not change the answer. The stream compacts its log every so many batches, so reads
+stay proportional to the current state plus recent batches.
 """
 
 from __future__ import annotations
@@ -25,9 +23,9 @@ from pyspark.sql import types as T
 
 from bazaar.functions import calendar_days, money, month_start, round_ratio
 from bazaar.operators.snapshots import current_orders
-from bazaar.plans.storage import output_root
+from bazaar.plans.storage import latest_version, output_root
 from bazaar.sources.schemas import SCHEMAS
-from bazaar.streaming.sinks import batch_log, overwrite_each_batch, read_merged
+from bazaar.streaming.sinks import batch_log, merged_table, overwrite_each_batch, read_merged
 from bazaar.streaming.sources import table_stream
 
 
@@ -43,16 +41,25 @@ def _order_log(spark: SparkSession, location: str, root: str, max_files: int | N
     """Stream order snapshots into a log of per-batch current rows; return the merged current table."""
     log = f"{root}/orders_log"
     stream = table_stream(spark, location, "shop_orders", max_files)
-    _run(stream.writeStream.foreachBatch(batch_log(log, current_orders)), f"{root}/_checkpoints/orders")
+    _run(stream.writeStream.foreachBatch(batch_log(log, current_orders, SCHEMAS["shop_orders"])), f"{root}/_checkpoints/orders")
     return read_merged(spark, log, SCHEMAS["shop_orders"], current_orders)
 
 
 def stream_upsert_orders_with_restart(
     spark: SparkSession, location: str, output: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep the current-orders table (one row per order) up to date from the order stream."""
+    """Keep the current-orders table (one row per order) up to date from the order stream.
+
+    The table is stored anew after each batch, under ``current_orders`` in the output folder, where
+    others can read its newest version with ``plans.reports.current_orders_table``.
+    """
     root = output_root(spark, location, output, "stream_upsert_orders_with_restart")
-    return _order_log(spark, location, root, max_files_per_trigger)
+    table = f"{root}/current_orders"
+    stream = table_stream(spark, location, "shop_orders", max_files_per_trigger)
+    merge = merged_table(table, SCHEMAS["shop_orders"], current_orders)
+    _run(stream.writeStream.foreachBatch(merge), f"{root}/_checkpoints/orders")
+    stored = latest_version(spark, table)
+    return spark.read.schema(SCHEMAS["shop_orders"]).parquet(stored) if stored else spark.createDataFrame([], SCHEMAS["shop_orders"])
 
 
 def stream_current_status_counts(
@@ -109,22 +116,23 @@ def stream_monthly_revenue(
             F.count(F.lit(1)).alias("pairs"),
         )
 
+    def merge_orders(log: DataFrame) -> DataFrame:
+        return log.groupBy("order_id", "month").agg(F.sum("rows").alias("rows"))
+
+    def merge_items(log: DataFrame) -> DataFrame:
+        return log.groupBy("order_id").agg(
+            F.sum("value").cast("decimal(38,2)").alias("value"), F.sum("pairs").alias("pairs")
+        )
+
     orders = table_stream(spark, location, "shop_orders", max_files_per_trigger)
     items = table_stream(spark, location, "order_items", max_files_per_trigger)
-    _run(orders.writeStream.foreachBatch(batch_log(orders_log, reduce_orders)), f"{root}/_checkpoints/orders")
-    _run(items.writeStream.foreachBatch(batch_log(items_log, reduce_items)), f"{root}/_checkpoints/items")
+    log_orders = batch_log(orders_log, reduce_orders, _DELIVERED_ROWS, merge_orders)
+    log_items = batch_log(items_log, reduce_items, _ITEM_PARTIALS, merge_items)
+    _run(orders.writeStream.foreachBatch(log_orders), f"{root}/_checkpoints/orders")
+    _run(items.writeStream.foreachBatch(log_items), f"{root}/_checkpoints/items")
 
-    rows = read_merged(
-        spark, orders_log, _DELIVERED_ROWS, lambda d: d.groupBy("order_id", "month").agg(F.sum("rows").alias("rows"))
-    )
-    values = read_merged(
-        spark,
-        items_log,
-        _ITEM_PARTIALS,
-        lambda d: d.groupBy("order_id").agg(
-            F.sum("value").cast("decimal(38,2)").alias("value"), F.sum("pairs").alias("pairs")
-        ),
-    )
+    rows = read_merged(spark, orders_log, _DELIVERED_ROWS, merge_orders)
+    values = read_merged(spark, items_log, _ITEM_PARTIALS, merge_items)
     return (
         rows.join(values.filter(F.col("pairs") > 0), "order_id", "inner")
         .groupBy("month")
@@ -206,62 +214,48 @@ def stream_dedupe_reviews(
     return spark.read.parquet(target).select(*cols)
 
 
-_ALERT_SCHEMA = T.StructType(
+_LATE_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.StringType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
         T.StructField("customer_id", T.StringType()),
         T.StructField("days_late", T.IntegerType()),
     ]
 )
-_ALERT_STATE = T.StructType([T.StructField("alerted", T.BooleanType())])
-
 
-def _alert_once(key, batches, state):
-    """Emit one alert for an order the first time late rows arrive for it, then never again.
-
-    Among the late rows of that micro-batch the one delivered last wins (ties: greatest customer
-    id), so the alert does not depend on row order inside the batch.
-    """
-    import pandas as pd
 
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return iter([])
-    best = rows.sort_values(["delivered_at", "customer_id"], na_position="first").iloc[-1]
-    state.update((True,))
-    return iter([pd.DataFrame(
-        {"order_id": [key[0]], "customer_id": [best["customer_id"]], "days_late": [int(best["days_late"])]}
-    )])
+def _latest_late(rows: DataFrame) -> DataFrame:
+    """Per order its late row delivered last (ties: greatest customer id)."""
+    best = F.max(F.struct("delivered_at", "customer_id", "days_late")).alias("best")
+    return rows.groupBy("order_id").agg(best).select("order_id", "best.*")
 
 
 def stream_late_delivery_alerts(
     spark: SparkSession, location: str, output: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One alert per order, raised by the first micro-batch showing delivery after the estimate.
+    """One alert per order delivered after its estimate, with the days of its latest late delivery.
 
-    A stateful ``applyInPandasWithState`` keyed by order remembers which orders were alerted, so
-    a late snapshot arriving later raises nothing; the Parquet file sink commits each batch once,
-    so a restart never emits an alert twice.
+    The first late row of an order appends an alert to ``alerts`` in the output folder. Streaming
+    deduplication remembers which orders have one, and the Parquet file sink commits each batch once,
+    so neither a later late row nor a restart raises it again. A log of the latest late row of each
+    order gives the result, which so includes deliveries that became known after the alert.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     root = output_root(spark, location, output, "stream_late_delivery_alerts")
-    target = f"{root}/alerts"
-    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
-    alerts = (
+    log = f"{root}/late_rows"
+    late = (
         table_stream(spark, location, "shop_orders", max_files_per_trigger)
-        .filter(late)
+        .filter(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
         .select(
             "order_id",
-            "customer_id",
             F.col("order_delivered_customer_date").alias("delivered_at"),
+            "customer_id",
             calendar_days("order_estimated_delivery_date", "order_delivered_customer_date").cast("int").alias("days_late"),
         )
-        .groupBy("order_id")
-        .applyInPandasWithState(_alert_once, _ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
     )
-    _run(alerts.writeStream.format("parquet").option("path", target), f"{root}/_checkpoints/alerts")
-    return spark.read.parquet(target).select("order_id", "customer_id", "days_late")
+    alerts = late.dropDuplicates(["order_id"])
+    _run(alerts.writeStream.format("parquet").option("path", f"{root}/alerts"), f"{root}/_checkpoints/alerts")
+    _run(late.writeStream.foreachBatch(batch_log(log, _latest_late, _LATE_SCHEMA)), f"{root}/_checkpoints/late_rows")
+    return read_merged(spark, log, _LATE_SCHEMA, _latest_late).select("order_id", "customer_id", "days_late")
 
 
 _LINE_SCHEMA = T.StructType(
@@ -286,7 +280,7 @@ def stream_seller_daily_revenue(
     def reduce_lines(batch: DataFrame) -> DataFrame:
         return batch.select(*_LINE_SCHEMA.fieldNames()).distinct()
 
-    _run(items.writeStream.foreachBatch(batch_log(lines_log, reduce_lines)), f"{root}/_checkpoints/items")
+    _run(items.writeStream.foreachBatch(batch_log(lines_log, reduce_lines, _LINE_SCHEMA)), f"{root}/_checkpoints/items")
     lines = read_merged(spark, lines_log, _LINE_SCHEMA, DataFrame.distinct)
     days = current.select("order_id", F.col("order_purchase_timestamp").cast("date").alias("day"))
     return (

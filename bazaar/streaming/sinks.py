@@ -10,18 +10,50 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark.sql import functions as F
+from bazaar.plans.storage import delete_table, is_finished, latest_version, list_dirs, write_table
+
+
+Reduce = Callable[[DataFrame], DataFrame]
 
-from bazaar.plans.storage import is_finished, list_dirs, write_table
 
+def batch_log(
+    path: str, reduce: Reduce, schema: T.StructType, merge: Reduce | None = None, compact_every: int = 32
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing ``reduce(batch)`` to ``<path>/batch=<id>``.
 
-def batch_log(path: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``reduce(batch)`` to ``<path>/batch=<id>``."""
+    Every ``compact_every`` batches the log so far, reduced by ``merge`` (``reduce`` if none), is
+    written as a compaction, from which later reads start.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        write_table(reduce(batch), f"{path}/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            write_table(read_merged(batch.sparkSession, path, schema, merge or reduce), f"{path}/_base/upto={batch_id}")
+
+    return write
+
+
+def merged_table(path: str, schema: T.StructType, merge: Reduce) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that merges every batch into the table at ``path``.
+
+    Each batch writes the whole table as a new version, from the last version of an earlier batch,
+    so a batch that is run again has the same effect. Of the versions written by one run the last
+    two are kept: a reader of the last but one can finish.
+    """
+    written: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = latest_version(spark, path, before=batch_id)
+        rows = batch if earlier is None else spark.read.schema(schema).parquet(earlier).unionByName(batch)
+        target = f"{path}/v={batch_id}"
+        write_table(merge(rows), target)
+        written.append(target)
+        if len(written) > 2:
+            delete_table(spark, written.pop(0))
 
     return write
 
@@ -38,10 +70,6 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, after: int =
     return rows.filter(F.col("batch") > F.lit(after)).select(*schema.fieldNames())
 
 
-def _batch_ids(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in list_dirs(spark, path) if n.startswith("batch="))
-
-
 def _latest_base(spark: SparkSession, path: str) -> tuple[str | None, int]:
     """The newest finished compaction of a log and the last batch id it covers."""
     bases = sorted(
@@ -53,31 +81,18 @@ def _latest_base(spark: SparkSession, path: str) -> tuple[str | None, int]:
     return None, -1
 
 
-def read_merged(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    merge: Callable[[DataFrame], DataFrame],
-    compact_after: int = 32,
-) -> DataFrame:
+def read_merged(spark: SparkSession, path: str, schema: T.StructType, merge: Reduce) -> DataFrame:
     """The log reduced by ``merge``, reading the newest compaction plus the batches after it.
 
     ``merge`` must map rows of ``schema`` to rows of ``schema`` and be associative (a maximum,
-    a sum of partials, a distinct). Once ``compact_after`` batches follow the newest compaction,
-    the merged rows are written as a new compaction, so later reads skip those batches.
+    a sum of partials, a distinct).
     """
     base, upto = _latest_base(spark, path)
-    fields = [f.name for f in schema.fields]
+    fields = schema.fieldNames()
     rows = read_log(spark, path, schema, after=upto)
     if base:
         rows = spark.read.schema(schema).parquet(base).select(*fields).unionByName(rows)
-    merged = merge(rows).select(*fields)
-    newer = [b for b in _batch_ids(spark, path) if b > upto]
-    if len(newer) >= compact_after:
-        target = f"{path}/_base/upto={newer[-1]}"
-        write_table(merged, target)
-        return spark.read.schema(schema).parquet(target).select(*fields)
-    return merged
+    return merge(rows).select(*fields)
 
 
 def overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:

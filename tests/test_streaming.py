@@ -21,6 +21,7 @@ from bazaar.sources import TABLE_NAMES, load_dataset
 from bazaar.streaming import jobs
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_root
+from tests.golden import frame, ts
 
 STREAMED = ("shop_orders", "order_items", "order_reviews")
 PARTS = 4
@@ -107,12 +108,8 @@ def test_restart_reaches_batch_result(spark, split_tables):
     late = orders.filter(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
     alerts = final["stream_late_delivery_alerts"]
     assert alerts.count() == alerts.select("order_id").distinct().count() == late.select("order_id").distinct().count()
-    # Each alert carries the days late of one of its order's late rows.
-    days = late.select(
-        "order_id", F.datediff(F.col("order_delivered_customer_date").cast("date"),
-                               F.col("order_estimated_delivery_date").cast("date")).alias("days_late")
-    )
-    assert alerts.join(days, ["order_id", "days_late"], "left_anti").count() == 0
+    raised = spark.read.parquet(f"{out}/stream_late_delivery_alerts/alerts")
+    assert raised.count() == raised.select("order_id").distinct().count() == alerts.count()
 
     # Seller days: lines of orders that have arrived, each line once.
     days = final["stream_seller_daily_revenue"]
@@ -130,13 +127,45 @@ def test_log_compaction_keeps_the_merged_result(spark, workdir):
     want = sorted(rows_of(current_orders(orders)))
     parts = orders.randomSplit([1.0] * 5, seed=11)
     log = f"{workdir}/log"
-    write = batch_log(log, current_orders)
     schema = SCHEMAS["shop_orders"]
+    write = batch_log(log, current_orders, schema, compact_every=2)
     for i, part in enumerate(parts):
         write(part, i)
-        merged = read_merged(spark, log, schema, current_orders, compact_after=2)
-    assert sorted(rows_of(merged)) == want
+    assert sorted(rows_of(read_merged(spark, log, schema, current_orders))) == want
     assert sorted(os.listdir(f"{log}/_base")) == ["upto=1", "upto=3"]
     write(parts[0], 5)  # a replayed copy of an earlier batch changes nothing
-    assert sorted(rows_of(read_merged(spark, log, schema, current_orders, compact_after=2))) == want
-    assert SCHEMAS["shop_orders"].fieldNames()[-1] == "order_estimated_delivery_date"
+    assert sorted(rows_of(read_merged(spark, log, schema, current_orders))) == want
+
+
+def _order(**known):
+    row = dict(order_id="o1", customer_id="c1", order_status="delivered", order_purchase_timestamp="2024-03-01 10:00:00",
+               order_estimated_delivery_date="2024-03-08 00:00:00")
+    return {k: ts(v) if k.endswith(("_timestamp", "_date", "_at")) else v for k, v in (row | known).items()}
+
+
+def test_later_deliveries_change_days_but_raise_no_second_alert(spark, workdir):
+    from bazaar.plans.reports import current_orders_table
+
+    source, out = f"{workdir}/in", f"{workdir}/out"
+    for day, count in (("10", 1), ("12", 1), ("11", 1)):  # made-up orders; each batch holds one snapshot
+        rows = frame(spark, "shop_orders", [_order(order_delivered_customer_date=f"2024-03-{day} 09:00:00")])
+        rows.coalesce(1).write.mode("append").parquet(f"{source}/shop_orders.parquet")
+        found = jobs.stream_late_delivery_alerts(spark, source, f"{out}/alerts").collect()
+        current = jobs.stream_upsert_orders_with_restart(spark, source, f"{out}/orders")
+        assert len(found) == spark.read.parquet(f"{out}/alerts/alerts").count() == current.count() == count
+    assert [tuple(r) for r in found] == [("o1", "c1", 4)]
+    stored = current_orders_table(spark, f"{out}/orders/current_orders")
+    assert [r["order_delivered_customer_date"] for r in stored.collect()] == [ts("2024-03-12 09:00:00")]
+
+
+def test_hours_follow_the_wall_clock(spark, workdir):
+    # 02:30 does not exist on that day in New York
+    rows = frame(spark, "shop_orders", [_order(order_purchase_timestamp="2024-03-10 02:30:00")])
+    rows.write.parquet(f"{workdir}/in/shop_orders.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = jobs.stream_hourly_order_counts(spark, f"{workdir}/in", f"{workdir}/out").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in found] == [(ts("2024-03-10 02:00:00"), ts("2024-03-10 03:00:00"), 1)]
