@@ -52,7 +52,7 @@ def patterns(text: str) -> list[tuple[int, int, int]]:
             done = domain.end()
             found.append((start, done, 0))
         at = text.find("@", max(at + 1, done))
-    found += [(*m.span(), 1) for m in _IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+    found += [(*m.span(), 1) for m in _IP.finditer(text) if all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 14 <= len(digits) <= 19 and luhn(digits):

@@ -153,6 +153,7 @@ def test_personal_data():
         ("a@b.co", "email"), ("_m@x.yz", "email"), ("10.0.0.25", "ip"), ("+1 (763) 555-9330", "phone"),
     ]
     assert personal_data.patterns("card 4111-1111-1111-1111.") == [(5, 24, 2)]
+    assert personal_data.patterns("0" * 5000 + "1.2.3.0") == [(0, 5007, 1)]
     assert personal_data.patterns("9" * 20000 + "@" + "a" * 20000) == []
 
 
