@@ -3,7 +3,8 @@
 A document is toxic if any of its sentences is: its score is the noisy-or of its sentences' scores, each
 a logistic function of hashed words and
 word beginnings, which inflected forms of a word share. Training sees only the labels of whole documents and so learns by
-itself which sentences, and which words in them, make a document toxic.
+itself which sentences, and which words in them, make a document toxic. The bias takes up the labels that
+no word explains; a sentence counts only by what its words add to it, so length alone makes no text toxic.
 """
 
 from __future__ import annotations
@@ -141,10 +142,11 @@ def toxicity(text: Column, model: ToxicityModel, offending: float = 0.5) -> Colu
     """``score`` of each text and its ``sentences`` that score at least ``offending``, as a struct.
 
     The score, from 0 to 1, is the probability that some sentence is toxic; sentences are given as
-    character ranges from the first to the last of their words, with their own scores. A null or
-    empty text has no sentence and scores 0.
+    character ranges from the first to the last of their words, with their own scores. A sentence
+    without a telling word adds nothing. A null or empty text has no sentence and scores 0.
     """
     table: list[np.ndarray] = []
+    background = float(_sigmoid(np.float64(model.bias)))
 
     @F.arrow_udf("struct<score:double,sentences:array<struct<start:int,end:int,score:double>>>")
     def score(texts: pa.Array) -> pa.Array:
@@ -157,7 +159,8 @@ def toxicity(text: Column, model: ToxicityModel, offending: float = 0.5) -> Colu
             if not len(words):
                 continue
             p = _sigmoid(np.add.reduceat(table[0][_bucket(hashes)].sum(axis=1, dtype=float), opens) + model.bias)
-            scores[row : row + len(offsets) - 1] = -np.expm1(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(offsets) - 1))
+            p = np.maximum(p - background, 0) / (1 - background)
+            scores[row : row + len(offsets) - 1] = 0 - np.expm1(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(offsets) - 1))
             ends = words.ends[np.append(opens[1:], len(words)) - 1]
             for s in np.flatnonzero(p >= offending).tolist():
                 start, own = words.starts[opens[s]], offsets[owner[s]]

@@ -35,6 +35,16 @@ def test_offending_sentence_is_located(spark):
         assert ["blorg" in r["text"][s["start"] : s["end"]] for s in r["t"]["sentences"]] == [True] * (r["doc_id"] % 2)
 
 
+def test_length_alone_is_not_toxic(spark):
+    # made-up insults
+    texts = [f"A fine day {i}. You {'blorg' if i % 2 else 'friend'} there. More text {i * 7}." for i in range(200)]
+    docs = frame(spark, texts)
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")), "doc_id", "text", "toxic")
+    clean = "The train leaves at noon. " * 100_000
+    found = frame(spark, [clean, clean + "You blorg there."]).orderBy("doc_id").select(toxicity.toxicity(F.col("text"), model)["score"]).collect()
+    assert found[0][0] < 0.01 and found[1][0] > 0.7
+
+
 def test_language(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").dropna()
     held = jobs.languages(spark, folder).filter("held_out").join(docs, "doc_id")
