@@ -121,7 +121,7 @@ TEXTS = {
 
 
 class Rule(NamedTuple):
-    """A signature: ``keyword`` must occur in the text for ``pattern`` to be tried at all."""
+    """A signature: ``keyword``, or one of several parted by ``|``, must occur in the text for ``pattern`` to be tried at all."""
 
     label: str
     keyword: str
@@ -141,6 +141,6 @@ def rules() -> list[Rule]:
     found += [Rule(label, ".", address, 0.95) for label, address in ADDRESSES.items()]
     found += [Rule(label, "licenses/", rf"(?:opensource|spdx)\.org/licenses/(?:{short})(?![\w.+-])", 0.95) for label, _, short in names]
     grant = rf"(?:licen[cs]ed|released|distributed|available|published|covered|dedicated)(?:{space}(?:under|to|into|by))(?:{space}(?:the|a|an))?(?:{space}terms{space}of(?:{space}the)?)?"
-    found += [Rule(label, "ed", rf"\b{grant}{space}(?:{name}|{short})(?![\w+-])", 0.9) for label, name, short in names]
+    found += [Rule(label, "ed|available", rf"\b{grant}{space}(?:{name}|{short})(?![\w+-])", 0.9) for label, name, short in names]
     found += [Rule(label, "licen", rf"(?<![\w-])(?:{name})(?![\w+-])", 0.7) for label, name, _ in names if "licen" in name]
     return [*found, Rule("proprietary", "rights", rf"\ball{space}rights{space}reserved\b", 0.7)]

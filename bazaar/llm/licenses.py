@@ -22,8 +22,8 @@ from bazaar.llm.tokens import ALPHANUMERIC, Words, blocks
 #: Word sequences that name a licence by themselves, and the label each stands for.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Every signature's match holds one of these.
-ANCHORS = "licen|spdx|released|distributed|available|published|covered|dedicated|permission|redistribution|free software|unencumbered|wtfpl|gnu.org|mozilla.org|creativecommons|all rights"
+#: Every signature's match holds one of these. None has a space, as a notice may wrap anywhere.
+ANCHORS = r"licen|spdx|released|distributed|available|published|covered|dedicated|permission|redistribution|software|wtfpl|gnu\.org|mozilla\.org|creativecommons|rights"
 
 RESULT = (
     "n_words long, n_phrases long, first_word long, last_word long, phrase_labels array<string>, "
@@ -55,7 +55,7 @@ def detections(text: str) -> list[tuple[str, int, int, float]]:
     present: dict[str, bool] = {}
     for order, (rule, pattern) in enumerate(_compiled()):
         if rule.keyword not in present:
-            present[rule.keyword] = rule.keyword in text
+            present[rule.keyword] = any(word in text for word in rule.keyword.split("|"))
         if present[rule.keyword]:
             found += [(-rule.confidence, m.start() - m.end(), order, m.start(), m.end(), rule.label) for m in pattern.finditer(text)]
     kept: list[tuple[str, int, int, float]] = []

@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from bazaar.llm import decontamination, lattice, licenses, metric_search, packing, personal_data, simhash
+from bazaar.llm import decontamination, lattice, license_rules, licenses, metric_search, packing, personal_data, simhash
 from bazaar.llm.chains import marginals
 
 ODD = [None, "", "  \n", "one", "ÀÉ mixed Ünï côdé", "it's <|endoftext|> 12th\x1cx", "word " * 3000, "a" * 5000, "same text here", "same text here"]
@@ -105,6 +107,39 @@ def test_license_notices(spark):
     assert [f["labels"] for f in found] == [[], ["apache", "mit"], ["gpl-3.0"], []]
 
 
+def example(parsed, rng):
+    """A text that a parsed regular expression matches, with each white space a line break."""
+    out = ""
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                out += chr(value)
+            case "IN":
+                out += {"CATEGORY_SPACE": "\n", "CATEGORY_DIGIT": "4"}[str(value[0][1])] if str(value[0][0]) == "CATEGORY" else chr(value[0][1])
+            case "BRANCH":
+                out += example(rng.choice(value[1]), rng)
+            case "SUBPATTERN":
+                out += example(value[3], rng)
+            case "MAX_REPEAT":
+                out += "".join(example(value[2], rng) for _ in range(rng.randint(value[0], max(value[0], 1))))
+            case "AT" | "ASSERT_NOT":
+                pass
+            case _:
+                raise ValueError(kind)
+    return out
+
+
+def test_every_signature_is_found_when_wrapped():
+    rng = random.Random(3)
+    for rule in license_rules.rules():
+        parsed = re._parser.parse(rule.pattern)
+        # bare names count only beside the word "license"
+        texts = [example(parsed, rng) + (" license" if rule.keyword == "licen" else "") for _ in range(20)]
+        assert all(re.search(rule.pattern, t) for t in texts)
+        missed = [t for t, f in zip(texts, licenses.scan(pa.array([t.upper() for t in texts])).to_pylist()) if not f["spans"]]
+        assert not missed, (rule.label, missed)
+
+
 def test_leaks(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     words = item.split()
