@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.chains import marginals
+from bazaar.llm.sampling import different_texts
 from bazaar.llm.tokens import ALPHANUMERIC, LOWER, SpanHashes, Words, blocks, distinct, ragged, text_sums
 
 BUCKET_BITS = 18
@@ -88,7 +89,7 @@ class LanguageModel:
 def train(docs: DataFrame, text: str, language: str, per_language: int = 200, rounds: int = 25) -> LanguageModel:
     """Fit a model on documents whose language is known.
 
-    At most ``per_language`` documents of each language take part, chosen by a hash of their text;
+    At most ``per_language`` different texts of each language take part, chosen by their hash;
     rows with a null text or language are left out. Word weights maximise the likelihood of the
     documents' languages; transitions are then counted in the labels the model itself gives to
     these documents, over and over until they settle, since documents may change language midway.
@@ -97,8 +98,8 @@ def train(docs: DataFrame, text: str, language: str, per_language: int = 200, ro
     languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros((0, 0)))
-    picked = [known.filter(F.col("lang") == x).orderBy(F.xxhash64("text"), "text").limit(per_language).toArrow() for x in languages]
-    texts = pa.concat_tables(picked).column("text").combine_chunks()
+    picked = [different_texts(known.filter(F.col("lang") == x), "text", per_language) for x in languages]
+    texts = pa.concat_arrays(picked)
     labels = np.repeat(np.arange(len(languages)), [len(p) for p in picked])
 
     (_, data, offsets), = blocks(texts, size=1 << 40)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from bazaar.llm import jobs, language, personal_data, quality, toxicity
+from bazaar.llm import jobs, language, personal_data, quality, sampling, toxicity
 from tests.conftest import data_root
 from tests.llm.test_exact_results import ODD, frame
 
@@ -51,6 +51,23 @@ def test_language(spark, folder):
     assert held.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_samples_hold_different_texts(spark):
+    texts = ["same again"] * 500 + [f"text {i}" for i in range(40)] + [None]
+    found = sampling.different_texts(frame(spark, texts), "text", 30).to_pylist()
+    assert len(set(found)) == len(found) == 30
+    assert len(sampling.different_texts(frame(spark, texts), "text", 100)) == 41
+
+
+def test_copies_do_not_fill_the_language_sample(spark):
+    # made-up words; every text but the copied one holds "zug" or "tren"
+    rows = [(f"{word} {i}", lang) for word, lang in (("zug", "de"), ("tren", "es")) for i in range(40)]
+    first = spark.createDataFrame([(f"copy {i}",) for i in range(500)], "text string").orderBy(F.xxhash64("text")).first()[0]
+    docs = spark.createDataFrame(rows + [(first, "de"), (first, "es")] * 60, "text string, lang string")
+    model = language.train(docs, "text", "lang", per_language=30)
+    found = frame(spark, ["zug", "tren"]).orderBy("doc_id").select(language.language(F.col("text"), model)["language"]).collect()
+    assert [r[0] for r in found] == ["de", "es"]
+
+
 def test_quality(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet").dropDuplicates(["doc_id"])
     found = jobs.text_quality(spark, folder).join(labels, "doc_id")
