@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.sampling import different_texts
 from bazaar.llm.tokens import LOWER, NON_SPACE, SpanHashes, Words, blocks, byte_class
 
 KINDS = ("email", "ip", "card", "phone")
@@ -170,19 +171,19 @@ class PersonalDataModel:
 
 
 def train(docs: DataFrame, text: str, sample: int = 4000, rounds: int = 150) -> PersonalDataModel:
-    """Fit the field on the patterns' own finds in at most ``sample`` documents.
+    """Fit the field on the patterns' own finds in at most ``sample`` different texts.
 
     Only texts with a digit or an at sign can take part; a hash of the text picks them. Token
     potentials maximise the likelihood of the labels; the potentials of neighbours and of repeated
     tokens say how much more often two labels meet there than by chance, repeated tokens being
     taken to agree until the sample shows otherwise.
     """
-    rows = docs.select(F.col(text).alias("text")).filter(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("text"), "text").limit(sample).toArrow()
+    texts = different_texts(docs.filter(F.col(text).rlike("[0-9@]")), text, sample)
     labels_n = len(KINDS) + 1
     features, labels = [], []
     meets = np.stack([np.full((labels_n, labels_n), 2.0), np.full((labels_n, labels_n), 0.5) + 10 * np.eye(labels_n)])
     width = _Tokens(np.zeros(0, np.uint8), np.zeros(1, np.int64)).width
-    for _, data, offsets in blocks(rows.column("text").combine_chunks() if rows.num_rows else pa.array([], pa.string())):
+    for _, data, offsets in blocks(texts):
         tokens = _Tokens(data, offsets)
         own = tokens.labels(_pattern_spans(data, offsets, tokens.text))
         for table, (a, b) in zip(meets, ((tokens.follows, tokens.follows + 1), tokens.repeats)):

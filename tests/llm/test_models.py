@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,13 @@ def test_repeated_numbers_share_their_label(spark):
     assert own.select(personal_data.redacted(F.col("text"), model)).first()[0] == "ring <phone>, yes <phone> again"
 
 
+def test_copies_do_not_change_the_personal_data_model(spark):
+    # telephone numbers are made up
+    texts = [f"call +1 (763) 555-{1000 + i} today, room {i}" for i in range(40)]
+    once, copied = (personal_data.train(frame(spark, rows), "text", sample=30) for rows in (texts, texts * 20))
+    assert np.array_equal(once.unary, copied.unary)
+
+
 def test_odd_rows(spark):
     docs, none = frame(spark, ODD), frame(spark, [])
     for rows in (docs, none):
