@@ -10,6 +10,7 @@ finds is added to the patterns' finds and never takes any away.
 from __future__ import annotations
 
 import re
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,9 @@ class _Tokens:
         order = np.lexsort((np.arange(len(same)), same, self.text))
         twins = (same[order][1:] == same[order][:-1]) & (self.text[order][1:] == self.text[order][:-1]) & ((n_digits >= 4) | (counts[0] > 0))[order][1:]
         self.repeats = order[:-1][twins], order[1:][twins]
+        repeated = np.append(twins, False) | np.insert(twins, 0, False) if len(order) else np.zeros(0, bool)
+        self.repeated = order[repeated]
+        self.value = np.unique(np.insert(np.cumsum(~twins), 0, 0)[: len(order)][repeated], return_inverse=True)[1]
 
     def labels(self, spans: list[list[tuple[int, int, int]]]) -> np.ndarray:
         """Label of each token under the patterns' finds: 0 for none, else its kind plus one."""
@@ -124,28 +128,35 @@ class PersonalDataModel:
     def __init__(self, unary: np.ndarray, neighbours: np.ndarray, repeats: np.ndarray):
         self.unary, self.neighbours, self.repeats = unary, neighbours, repeats
 
-    def beliefs(self, tokens: _Tokens, passes: int = 12) -> np.ndarray:
-        """Label probabilities of each token after loopy message passing."""
+    def beliefs(self, tokens: _Tokens) -> np.ndarray:
+        """Label probabilities of each token after loopy message passing.
+
+        Repeated tokens are all linked to one node for their value, so any two are two steps apart. The node's
+        own potential takes one link back: n tokens that agree weigh as much as n - 1 links between them.
+        Messages pass until they settle; steps shrink after a while, which ends any swinging.
+        """
         own = self.unary[tokens.features].sum(axis=1)
+        own = np.concatenate([own, np.tile(-np.diag(self.repeats), (tokens.value.max(initial=-1) + 1, 1))])
         own -= own.max(axis=1, keepdims=True, initial=-np.inf) if len(own) else 0
-        left = np.concatenate([tokens.follows, tokens.repeats[0]])
-        right = np.concatenate([tokens.follows + 1, tokens.repeats[1]])
+        left = np.concatenate([tokens.follows, tokens.repeated])
+        right = np.concatenate([tokens.follows + 1, len(tokens.text) + tokens.value])
         table = np.exp(np.stack([self.neighbours, self.repeats]))[(np.arange(len(left)) >= len(tokens.follows)).astype(int)]
         source, target = np.concatenate([left, right]), np.concatenate([right, left])
         table = np.concatenate([table, table.transpose(0, 2, 1)])
         back = np.concatenate([np.arange(len(left)) + len(left), np.arange(len(left))])
         message = np.zeros((len(source), own.shape[1]))
         total = own
-        for _ in range(passes if len(source) else 0):
+        for turn in count(1) if len(source) else ():
             cavity = total[source] - message[back]
             cavity = np.exp(cavity - cavity.max(axis=1, keepdims=True))
             fresh = np.log(np.matmul(cavity[:, None], table)[:, 0] + 1e-300)
             fresh -= fresh.max(axis=1, keepdims=True)
-            settled = np.abs(fresh - message).max() < 1e-4
-            message = 0.5 * message + 0.5 * fresh
+            change = min(0.5, 25 / turn) * (fresh - message)
+            message = message + change
             total = own + np.stack([np.bincount(target, column, len(own)) for column in message.T], axis=1)
-            if settled:
+            if np.abs(change).max() < 1e-3:
                 break
+        total = total[: len(tokens.text)]
         p = np.exp(total - total.max(axis=1, keepdims=True, initial=-np.inf)) if len(total) else total
         return p / p.sum(axis=1, keepdims=True)
 

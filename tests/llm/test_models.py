@@ -94,6 +94,16 @@ def test_copies_do_not_change_the_personal_data_model(spark):
     assert np.array_equal(once.unary, copied.unary)
 
 
+def test_a_clear_mention_reaches_every_repeat():
+    # made-up number, clear only after "+1"
+    text = ("+1 5559330" + ", yes 555-9330 again" * 60).encode()
+    tokens = personal_data._Tokens(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    unary = np.zeros((tokens.width, 5))
+    unary[np.setdiff1d(tokens.features[1], tokens.features[2:]), 4] = 6
+    p = personal_data.PersonalDataModel(unary, np.zeros((5, 5)), 6 * np.eye(5)).beliefs(tokens)
+    assert len(p) == 62 and (p[1:, 4] > 0.9).all()
+
+
 def test_odd_rows(spark):
     docs, none = frame(spark, ODD), frame(spark, [])
     for rows in (docs, none):
