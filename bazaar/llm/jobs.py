@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import decontamination, language, lattice, licenses, metric_search, packing, personal_data, quality, simhash, toxicity
+from bazaar.llm import (
+    decontamination,
+    filter_audit,
+    language,
+    lattice,
+    licenses,
+    metric_search,
+    packing,
+    personal_data,
+    quality,
+    shingle_sets,
+    simhash,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +123,20 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.filter(fold("doc_id", 4) != 2), "text", "lang")
     found = docs.select("doc_id", language.language(F.col("text"), model).alias("l"))
     return found.select("doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"), F.col("l.language").alias("lang_pred"), "l.score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document whose sets of five-word runs overlap by 85% or more; ``kept`` marks one per group."""
+    groups = shingle_sets.similar_groups(table(spark, folder, "documents"), "doc_id", "text", similarity=0.85, shingle=5)
+    return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes per language, at every step of every order.
+
+    A: under 200 words; B: under half of the words different; C: over 3% capitals; D: signs of markup;
+    E: repeats an earlier document.
+    """
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    cells = filter_audit.document_cells(docs, "doc_id", "text", "lang", labels, {"good": "quality", "toxic": "toxic"})
+    return filter_audit.interactions(cells, "ABCDE", ["good", "toxic"])
