@@ -45,8 +45,7 @@ def _to_larger(stars: DataFrame) -> DataFrame:
     arcs = stars.toDF("node", "other").unionByName(stars.select(F.col("low").alias("node"), F.col("high").alias("other")))
     smallest = arcs.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
     return (
-        arcs.filter("other > node")
-        .join(smallest, "node")
+        _looked_up(arcs.filter("other > node"), smallest, "node")
         .select(F.col("other").alias("high"), F.col("least").alias("low"))
         .distinct()
     )
@@ -56,9 +55,20 @@ def _to_smaller(stars: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours onto the smallest of those."""
     smallest = stars.groupBy("high").agg(F.min("low").alias("least"))
     return (
-        stars.join(smallest, "high")
+        _looked_up(stars, smallest, "high")
         .filter("low != least")
         .select(F.col("low").alias("high"), F.col("least").alias("low"))
         .unionByName(smallest.toDF("high", "low"))
         .distinct()
     )
+
+
+def _looked_up(links: DataFrame, smallest: DataFrame, node: str) -> DataFrame:
+    """``links`` with the ``least`` of their ``node``.
+
+    ``smallest`` is grouped by node already, and a join on the same column would reuse that placement. Spark
+    splits a skewed key only between two shuffles made for the join, so the key is wrapped: a node with a
+    large share of all links is then spread over many tasks.
+    """
+    keyed = smallest.select(F.struct(F.col(node).alias("node")).alias("_key"), "least")
+    return links.withColumn("_key", F.struct(F.col(node).alias("node"))).join(keyed, "_key").drop("_key")
