@@ -10,16 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import (
     categories,
+    cities,
     customers,
     delivery,
     geo,
     lifecycle,
+    nearest,
+    outliers,
     overview,
+    past_reviews,
     quality,
     reviews,
     sales,
     sellers,
+    settlement,
     snapshots,
+    survival,
+    topics,
 )
 from bazaar.sources import load_dataset
 
@@ -423,3 +430,36 @@ def daily_order_backlog(spark: SparkSession, location: str) -> DataFrame:
 def delivery_promise_by_route(spark: SparkSession, location: str) -> DataFrame:
     t = load_dataset(spark, location)
     return delivery.delivery_promise_by_route(t.orders, t.items, t.customers, t.sellers)
+
+
+def split_payments_by_seller(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return settlement.split_payments_by_seller(t.items, t.payments)
+
+
+def review_complaint_topics(spark: SparkSession, location: str) -> DataFrame:
+    return topics.review_complaint_topics(load_dataset(spark, location).reviews)
+
+
+def city_spelling_clusters(spark: SparkSession, location: str) -> DataFrame:
+    return cities.city_spelling_clusters(load_dataset(spark, location).accounts)
+
+
+def nearest_sellers_by_zip(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return nearest.nearest_sellers_by_zip(t.customers, t.sellers, t.geolocation)
+
+
+def delivery_time_survival(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return survival.delivery_time_survival(t.orders, t.customers)
+
+
+def last_score_before_order(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return past_reviews.last_score_before_order(t.customers, t.orders, t.reviews)
+
+
+def daily_revenue_outliers(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return outliers.daily_revenue_outliers(t.orders, t.items)

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators import categories, customers, overview, quality, reviews, sales, sellers, snapshots
+from bazaar.operators import categories, changes, customers, overview, quality, reviews, sales, sales_table, sellers, snapshots
 from bazaar.plans.storage import input_state, is_finished, latest_version, output_root, row_count, write_table
 from bazaar.sources import MarketplaceTables, load_dataset
 from bazaar.sources.ingest import conformed_location, dedupe_tables, ingest_tables
@@ -156,3 +156,27 @@ def upsert_order_snapshots(spark: SparkSession, location: str, output: str | Non
     """Merge the raw order snapshots at ``location`` into a current-orders table (one row per order)."""
     table = output_root(spark, location, output, "upsert_order_snapshots")
     return merge_into_current_orders(spark, load_dataset(spark, location).orders, table)
+
+
+def build_sales_table(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the sales table, one row per item line with its joined facts, and return it as stored.
+
+    A rerun replaces the table.
+    """
+    t = load_dataset(spark, location)
+    path = f"{output_root(spark, location, output, 'build_sales_table')}/sales"
+    write_table(sales_table.sales_table(t.orders, t.items, t.reviews, t.customers, t.sellers, t.products, t.categories), path)
+    return spark.read.parquet(path)
+
+
+def follow_changes(spark: SparkSession, older: str, newer: str, key: str, feed: str, copy: str) -> DataFrame:
+    """Write the changes between two stored versions of a table to ``feed`` and return them as stored.
+
+    They are then applied to the older version, and the result is written to ``copy``, which so holds what the
+    newer version holds. A rerun replaces both.
+    """
+    before, after = spark.read.parquet(older), spark.read.parquet(newer)
+    write_table(changes.table_changes(before, after, key), feed)
+    stored = spark.read.parquet(feed)
+    write_table(changes.apply_changes(before, stored, key), copy)
+    return stored

@@ -29,8 +29,25 @@ LOGICAL_TABLES: dict[str, str] = {
     "products": "shop_products",
     "categories": "category_names",
     "geolocation": "geo_zip_points",
+    "accounts": "shop_accounts",
 }
 
+# Stored schema of each Parquet table by its path and state. Reading one takes a Spark job.
+_stored_schemas: dict[tuple, T.StructType] = {}
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at ``path``, whose columns are looked up again only after its files changed."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return spark.read.parquet(path)
+    size = files.getContentSummary(place)
+    state = (path, files.getFileStatus(place).getModificationTime(), size.getLength(), size.getFileCount())
+    if state not in _stored_schemas:
+        _stored_schemas[state] = spark.read.parquet(path).schema
+    return spark.read.schema(_stored_schemas[state]).parquet(path)
+
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table`` by name and cast them to their declared types.
@@ -57,7 +74,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 @dataclass
 class MarketplaceTables:
-    """The nine tables of one marketplace location, each opened on first use."""
+    """The tables of one marketplace location, each opened on first use."""
 
     spark: SparkSession
     location: str
@@ -72,7 +89,7 @@ class MarketplaceTables:
         among tasks by line.
         """
         if self.format == "parquet":
-            return self.spark.read.parquet(os.path.join(self.location, f"{table}.parquet"))
+            return _read_parquet(self.spark, os.path.join(self.location, f"{table}.parquet"))
         if self.format == "csv":
             return (
                 self.spark.read.option("header", True)

@@ -1,4 +1,4 @@
-"""Declared schemas of the nine marketplace tables.
+"""Declared schemas of the nine marketplace tables and of the shop's accounts.
 
 Every table is read by column name and cast to these types once, so analyses never re-cast.
 Money is an exact ``DECIMAL(12,2)``; timestamps carry no time zone (``TIMESTAMP_NTZ``).
@@ -90,6 +90,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("geolocation_city", _S),
         ("geolocation_state", _S),
     ),
+    "shop_accounts": _schema(
+        ("customer_unique_id", _S),
+        ("signed_up_at", _TS),
+        ("signup_channel", _S),
+        ("newsletter", T.BooleanType()),
+        ("billing_city", _S),
+        ("billing_state", _S),
+        ("erasure_requested_at", _TS),
+    ),
 }
 
 # The column whose null makes a row unusable: it is the row's identity or its join key.
@@ -105,4 +114,5 @@ IDENTIFYING_COLUMN: dict[str, str] = {
     "geo_zip_points": "geolocation_zip_code_prefix",
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# The nine tables that marketplaces exchange; accounts stay with the shop.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "shop_accounts")

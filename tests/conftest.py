@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from bazaar.sources import TABLE_NAMES
+from bazaar.sources import SCHEMAS
 
 
 def data_root() -> str:
@@ -43,6 +43,6 @@ def duck_views(location: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
     return con

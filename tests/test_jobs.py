@@ -65,7 +65,7 @@ def test_run_all_notices_changed_input(spark, odd, workdir):
     place = f"{workdir}/shop"
     os.mkdir(place)
     for name in TABLE_NAMES:
-        shutil.copy(f"{odd}/{name}.parquet", place)
+        shutil.copyfile(f"{odd}/{name}.parquet", f"{place}/{name}.parquet")  # without the read-only mode
 
     def revenue():
         reports.run_all_reports(spark, place)
