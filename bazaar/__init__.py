@@ -13,6 +13,6 @@ Layout:
 - ``bazaar.streaming``: Structured Streaming versions of the incremental analyses.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

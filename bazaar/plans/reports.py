@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import categories, changes, customers, overview, quality, reviews, sales, sales_table, sellers, snapshots
-from bazaar.plans.storage import input_state, is_finished, latest_version, output_root, row_count, write_table
-from bazaar.sources import MarketplaceTables, load_dataset
+from bazaar.plans.parts import merge_parts, next_number, read_parts
+from bazaar.plans.storage import input_state, is_finished, output_root, row_count, write_table
+from bazaar.sources import SCHEMAS, MarketplaceTables, load_dataset
 from bazaar.sources.ingest import conformed_location, dedupe_tables, ingest_tables
 
 Analysis = Callable[[MarketplaceTables], DataFrame]
@@ -131,25 +132,19 @@ def data_quality_checks(spark: SparkSession, location: str, output: str | None =
 
 
 def current_orders_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest finished version of a current-orders table, or ``None`` before the first merge."""
-    latest = latest_version(spark, table)
-    return spark.read.parquet(latest) if latest else None
+    """The newest version of a current-orders table, or ``None`` before the first merge."""
+    return read_parts(spark, table, SCHEMAS["shop_orders"])
 
 
 def merge_into_current_orders(spark: SparkSession, snapshots_df: DataFrame, table: str) -> DataFrame:
     """Merge order snapshots into the current-orders table at ``table`` and return the new table.
 
-    Each merge writes a new numbered version beside the old one, so the table being read is never
-    overwritten mid-read and a failed merge leaves the previous version in place. The merge rule
+    Only the parts of the table that hold these orders are written anew, beside the old ones, so the table
+    being read is never overwritten and a failed merge leaves the previous version in place. The merge rule
     is idempotent and order-independent, so a repeated or reordered merge gives the same table.
     """
-    latest = latest_version(spark, table)
-    current = spark.read.parquet(latest) if latest else None
-    merged = snapshots.merge_order_snapshots(current, snapshots_df)
-    number = int(latest.rsplit("=", 1)[1]) + 1 if latest else 0
-    target = f"{table}/v={number}"
-    write_table(merged, target)
-    return spark.read.parquet(target)
+    merge_parts(snapshots_df, table, "order_id", SCHEMAS["shop_orders"], snapshots.current_orders, next_number(spark, table))
+    return current_orders_table(spark, table)
 
 
 def upsert_order_snapshots(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from bazaar.functions import calendar_days, money, month_start, round_ratio
 from bazaar.operators.snapshots import current_orders
-from bazaar.plans.storage import latest_version, output_root
+from bazaar.plans.parts import read_parts
+from bazaar.plans.storage import output_root
 from bazaar.sources.schemas import SCHEMAS
 from bazaar.streaming.sinks import batch_log, merged_table, overwrite_each_batch, read_merged
 from bazaar.streaming.sources import table_stream
@@ -50,16 +51,16 @@ def stream_upsert_orders_with_restart(
 ) -> DataFrame:
     """Keep the current-orders table (one row per order) up to date from the order stream.
 
-    The table is stored anew after each batch, under ``current_orders`` in the output folder, where
+    Each batch stores anew the parts of the table that hold its orders, under ``current_orders`` in the output folder, where
     others can read its newest version with ``plans.reports.current_orders_table``.
     """
     root = output_root(spark, location, output, "stream_upsert_orders_with_restart")
     table = f"{root}/current_orders"
     stream = table_stream(spark, location, "shop_orders", max_files_per_trigger)
-    merge = merged_table(table, SCHEMAS["shop_orders"], current_orders)
+    merge = merged_table(table, "order_id", SCHEMAS["shop_orders"], current_orders)
     _run(stream.writeStream.foreachBatch(merge), f"{root}/_checkpoints/orders")
-    stored = latest_version(spark, table)
-    return spark.read.schema(SCHEMAS["shop_orders"]).parquet(stored) if stored else spark.createDataFrame([], SCHEMAS["shop_orders"])
+    stored = read_parts(spark, table, SCHEMAS["shop_orders"])
+    return spark.createDataFrame([], SCHEMAS["shop_orders"]) if stored is None else stored
 
 
 def stream_current_status_counts(

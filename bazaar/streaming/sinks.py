@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.plans.storage import delete_table, is_finished, latest_version, list_dirs, write_table
+from bazaar.plans.parts import merge_parts
+from bazaar.plans.storage import delete_table, is_finished, list_dirs, write_table
 
 
 Reduce = Callable[[DataFrame], DataFrame]
@@ -36,24 +37,23 @@ def batch_log(
     return write
 
 
-def merged_table(path: str, schema: T.StructType, merge: Reduce) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that merges every batch into the table at ``path``.
+def merged_table(path: str, key: str, schema: T.StructType, merge: Reduce) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that merges every batch into the table of one row per ``key`` at ``path``.
 
-    Each batch writes the whole table as a new version, from the last version of an earlier batch,
-    so a batch that is run again has the same effect. Of the versions written by one run the last
-    two are kept: a reader of the last but one can finish.
+    A batch writes anew only the parts of the table that hold its keys, from the last version of an earlier
+    batch, so a batch that is run again has the same effect. Parts that this run wrote are deleted two versions
+    after they were replaced: a reader of the last version but one can finish.
     """
-    written: list[str] = []
+    written: set[str] = set()
+    replaced: list[list[str]] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = latest_version(spark, path, before=batch_id)
-        rows = batch if earlier is None else spark.read.schema(schema).parquet(earlier).unionByName(batch)
-        target = f"{path}/v={batch_id}"
-        write_table(merge(rows), target)
-        written.append(target)
-        if len(written) > 2:
-            delete_table(spark, written.pop(0))
+        new, old = merge_parts(batch, path, key, schema, merge, batch_id)
+        written.update(new)
+        replaced.append([folder for folder in old if folder in written])
+        if len(replaced) > 1:
+            for folder in replaced.pop(0):
+                delete_table(batch.sparkSession, f"{path}/{folder}")
 
     return write
 

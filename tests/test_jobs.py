@@ -91,3 +91,21 @@ def test_upsert_is_idempotent_and_order_independent(spark, odd, workdir):
     assert sorted(rows_of(reports.current_orders_table(spark, table_a))) == want
     assert sorted(rows_of(got_b)) == want
     assert got_b.groupBy("order_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_merge_rewrites_only_the_parts_it_touches(spark, odd, workdir):
+    orders = load_dataset(spark, odd).orders
+    table = f"{workdir}/orders"
+    before = sorted(rows_of(reports.merge_into_current_orders(spark, orders, table)))
+    files = {f for f in os.listdir(f"{table}/v=0") if f.startswith("part=")}
+    one = orders.limit(1).withColumn("order_status", F.lit("zz"))
+    after = sorted(rows_of(reports.merge_into_current_orders(spark, one, table)))
+    assert len(files) > 10 and len([f for f in os.listdir(f"{table}/v=1") if f.startswith("part=")]) == 1
+    assert after == sorted(rows_of(snapshots.current_orders(orders.unionByName(one)))) and len(after) == len(before)
+    assert sorted(rows_of(reports.merge_into_current_orders(spark, orders.limit(0), table))) == after
+
+
+def test_sales_table_is_replaced(spark, odd, workdir):
+    first = reports.build_sales_table(spark, odd, workdir).count()
+    lines = load_dataset(spark, odd).items.select("order_id", "order_item_id").distinct().count()
+    assert first == reports.build_sales_table(spark, odd, workdir).count() == lines == spark.read.parquet(f"{workdir}/sales").count()
