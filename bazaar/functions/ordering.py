@@ -59,3 +59,24 @@ def ntile_of(position: str | Column, total: str | Column, buckets: int) -> Colum
     in_big = F.floor(pos / (small + 1)) + 1
     in_small = extra + F.floor((pos - big_rows) / F.greatest(small, F.lit(1))) + 1
     return F.when(pos < big_rows, in_big).otherwise(in_small).cast("int")
+
+
+def with_running_total(df: DataFrame, order: list[Column], value: str) -> DataFrame:
+    """``df`` with each row's 0-based ``position`` in the total ``order`` and the sum of ``value`` ``before`` it.
+
+    Works as ``with_position`` does: rows are numbered and summed within ranges, and one row per range tells what
+    lies before it.
+    """
+    partitions = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ranged = df.repartitionByRange(int(partitions), *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    sums = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    ahead = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_rows"), F.coalesce(F.sum("_sum").over(ahead), F.lit(0)).alias("_total"))
+    inside = Window.partitionBy("_pid").orderBy(*order)
+    earlier = F.coalesce(F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (
+        ranged.withColumn("_place", F.row_number().over(inside)).withColumn("_earlier", earlier)
+        .join(F.broadcast(offsets), "_pid")
+        .withColumn("position", F.col("_rows") + F.col("_place") - 1).withColumn("before", F.col("_total") + F.col("_earlier"))
+        .drop("_pid", "_place", "_earlier", "_rows", "_total")
+    )

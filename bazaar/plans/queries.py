@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import (
+    abc,
+    accounts,
     categories,
     cities,
     customers,
@@ -463,3 +465,12 @@ def last_score_before_order(spark: SparkSession, location: str) -> DataFrame:
 def daily_revenue_outliers(spark: SparkSession, location: str) -> DataFrame:
     t = load_dataset(spark, location)
     return outliers.daily_revenue_outliers(t.orders, t.items)
+
+
+def product_abc_classes(spark: SparkSession, location: str) -> DataFrame:
+    return abc.product_abc_classes(load_dataset(spark, location).items)
+
+
+def signup_funnel_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    t = load_dataset(spark, location)
+    return accounts.signup_funnel_by_channel(t.accounts, t.customers, t.orders)

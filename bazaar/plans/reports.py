@@ -16,10 +16,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators import categories, changes, customers, overview, quality, reviews, sales, sales_table, sellers, snapshots
+from bazaar.operators import accounts, categories, changes, customers, overview, quality, reviews, sales, sales_table, sellers, snapshots
 from bazaar.plans.parts import merge_parts, next_number, read_parts
 from bazaar.plans.storage import input_state, is_finished, output_root, row_count, write_table
-from bazaar.sources import SCHEMAS, MarketplaceTables, load_dataset
+from bazaar.sources import SCHEMAS, TABLE_NAMES, MarketplaceTables, load_dataset
+from bazaar.sources.exchange import read_csv, write_csv
 from bazaar.sources.ingest import conformed_location, dedupe_tables, ingest_tables
 
 Analysis = Callable[[MarketplaceTables], DataFrame]
@@ -175,3 +176,51 @@ def follow_changes(spark: SparkSession, older: str, newer: str, key: str, feed:
     stored = spark.read.parquet(feed)
     write_table(changes.apply_changes(before, stored, key), copy)
     return stored
+
+
+def customer_address_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write where each person lived and when, and return it as stored. A rerun replaces the table."""
+    t = load_dataset(spark, location)
+    path = f"{output_root(spark, location, output, 'customer_address_history')}/addresses"
+    write_table(accounts.customer_address_history(t.customers, t.orders), path)
+    return spark.read.parquet(path)
+
+
+def erase_customer_data(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the accounts, customers and reviews without the data of people who asked for erasure.
+
+    Returns the rows read, written and erased per table. The tables lie in the output folder under their own
+    names; run on them, the job erases nothing. A rerun replaces them.
+    """
+    t = load_dataset(spark, location)
+    root = output_root(spark, location, output, "erase_customer_data")
+    marked = accounts.marked_for_erasure(t.accounts, t.customers, t.orders, t.reviews)
+    counts = []
+    for name, table in accounts.without_personal_data(marked).items():
+        write_table(table, f"{root}/{name}.parquet")
+        read = marked[name].agg(F.count(F.lit(1)).alias("rows_in"), F.count(F.when(F.col("erased"), 1)).alias("rows_erased"))
+        written = row_count(spark, name, f"{root}/{name}.parquet", "table").withColumnRenamed("rows", "rows_out")
+        counts.append(written.join(F.broadcast(read)).select("table", "rows_in", "rows_out", "rows_erased"))  # one row each
+    return reduce(DataFrame.unionByName, counts)
+
+
+def exchange_tables_as_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Export the nine tables as CSV and load them back; rows, nulls and characters of the loaded tables.
+
+    The original tables give the same figures. A rerun replaces the files.
+    """
+    t = load_dataset(spark, location)
+    root = output_root(spark, location, output, "exchange_tables_as_csv")
+    for name in TABLE_NAMES:
+        write_csv(t.table(name), f"{root}/{name}.csv")
+    return reduce(DataFrame.unionByName, [table_figures(name, read_csv(spark, f"{root}/{name}.csv", name)) for name in TABLE_NAMES])
+
+
+def table_figures(name: str, table: DataFrame) -> DataFrame:
+    """One row: the table's name, rows, null values and characters in text columns."""
+    texts = [F.coalesce(F.length(c), F.lit(0)) for c, kind in table.dtypes if kind == "string"]
+    nulls = sum((F.col(c).isNull().cast("long") for c in table.columns), F.lit(0))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    return table.agg(F.count(F.lit(1)).alias("rows"), total(nulls).alias("nulls"), total(sum(texts, F.lit(0))).alias("characters")).select(
+        F.lit(name).alias("table"), "rows", "nulls", "characters"
+    )
