@@ -31,6 +31,21 @@ def _hashed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return SpanHashes(LOWER[data]).of(words.starts, words.ends), words.first
 
 
+def _match(document: np.ndarray, d: int, item: np.ndarray, i: int) -> int:
+    """Number of equal words from the two places on, compared in growing stretches."""
+    n, step = 0, 16
+    while True:
+        ours, theirs = document[d + n : d + n + step], item[i + n : i + n + step]
+        size = min(len(ours), len(theirs))
+        apart = np.flatnonzero(ours[:size] != theirs[:size])
+        if len(apart):
+            return n + int(apart[0])
+        n += size
+        if size < step:
+            return n
+        step *= 4
+
+
 def tiles(document: np.ndarray, item: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
     """Greedy tiling of two hashed word sequences: (document place, item place, words) per tile.
 
@@ -40,38 +55,34 @@ def tiles(document: np.ndarray, item: np.ndarray, shortest: int) -> list[tuple[i
     if min(len(document), len(item)) < shortest:
         return []
     theirs = runs(item, shortest)
-    places: dict[int, list[int]] = {}
+    # Places of each run in the item, by the word before them. A match that has the same word before it in both
+    # texts lies within a longer one, and so never needs a look.
+    places: dict[int, dict[int | None, list[int]]] = {}
     for i, h in enumerate(theirs.tolist()):
-        places.setdefault(h, []).append(i)
+        places.setdefault(h, {}).setdefault(int(item[i - 1]) if i else None, []).append(i)
     ours = runs(document, shortest)
     at = np.flatnonzero(np.isin(ours, theirs))
-    doc, words = document.tolist(), item.tolist()
     heap = []
-    for d, h in zip(at.tolist(), ours[at].tolist()):
-        for i in places[h]:
-            if d and i and doc[d - 1] == words[i - 1]:
-                continue  # lies within the match that starts a word earlier
-            n = shortest
-            while d + n < len(doc) and i + n < len(words) and doc[d + n] == words[i + n]:
-                n += 1
-            heap.append((-n, d, i))
+    for d, h, before in zip(at.tolist(), ours[at].tolist(), document[at - 1].tolist()):
+        for word, starts in places[h].items():
+            if word != before or not d:
+                heap += [(-_match(document, d, item, i), d, i) for i in starts]
     heapq.heapify(heap)
-    marked_doc, marked_item = set(), set()
-    out = []
+    free_doc, free_item = np.ones(len(document), bool), np.ones(len(item), bool)
+    out: list[tuple[int, int, int]] = []
     while heap:
         n, d, i = heapq.heappop(heap)
-        free = [d + k not in marked_doc and i + k not in marked_item for k in range(-n)]
-        if all(free):
-            marked_doc.update(range(d, d - n))
-            marked_item.update(range(i, i - n))
+        taken = np.flatnonzero(~(free_doc[d : d - n] & free_item[i : i - n]))
+        if not len(taken):
+            free_doc[d : d - n] = free_item[i : i - n] = False
             out.append((d, i, -n))
+            if (np.diff(np.flatnonzero(~free_item), prepend=-1, append=len(item)) <= shortest).all():
+                break  # no tile fits into the rest of the item
             continue
-        start = 0
-        for k, ok in enumerate([*free, False]):
-            if not ok:
-                if k - start >= shortest:
-                    heapq.heappush(heap, (start - k, d + start, i + start))
-                start = k + 1
+        bounds = np.concatenate(([-1], taken, [-n]))
+        for k in np.flatnonzero(np.diff(bounds) > shortest).tolist():
+            start = int(bounds[k]) + 1
+            heapq.heappush(heap, (start - int(bounds[k + 1]), d + start, i + start))
     return out
 
 

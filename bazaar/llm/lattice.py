@@ -18,6 +18,8 @@ from bazaar.llm.storage import stored
 from bazaar.llm.tokens import LOWER, NON_SPACE, SpanHashes, Words, blocks, distinct, ragged, text_sums
 
 _FILTER_BITS = 20
+#: Bytes from which a word is scored by itself, and stretches into which it is cut to learn from it.
+_LONG = 512
 
 
 def vocabulary(path: str) -> tuple[list[bytes], np.ndarray]:
@@ -81,16 +83,55 @@ class Lattice:
     def log_probabilities(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability; the bytes of a word begin with its space."""
         hashes, lengths, out = SpanHashes(data), ends - starts, np.zeros(len(starts))
+        for i in np.flatnonzero(lengths > _LONG):
+            out[i] = self._long_word(hashes, int(starts[i]), int(lengths[i]))
+        short = np.flatnonzero(lengths <= _LONG)
+        starts, lengths = starts[short], lengths[short]
         for own in self._groups(starts, lengths):
             table = np.full((int(lengths[own[0]]) + 1, len(own)), -np.inf)
             table[0] = 0
             for end, n, word, piece in self._edges(hashes, starts[own], lengths[own]):
                 table[end, word] = np.logaddexp(table[end, word], table[end - n, word] + self.weights[piece])
-            out[own] = table[lengths[own], np.arange(len(own))]
+            out[short[own]] = table[lengths[own], np.arange(len(own))]
         return out
 
+    def _long_word(self, hashes: SpanHashes, start: int, length: int) -> float:
+        """Natural log of the probability of one word.
+
+        All pieces of a length are looked up at once, so that only sums are left to do byte by byte. These are kept
+        within range by taking out their size every few bytes.
+        """
+        ends, sizes, weights = [], [], []
+        for n in range(1, min(length, self.longest) + 1):
+            at = np.arange(n, length + 1)
+            key = hashes.of(start + at - n, start + at)
+            piece = np.searchsorted(self.keys, key).clip(max=len(self.keys) - 1)
+            real = self.keys[piece] == key
+            ends.append(at[real])
+            sizes.append(np.full(int(real.sum()), n))
+            weights.append(np.exp(self.weights[piece[real]]))
+        order = np.argsort(np.concatenate(ends), kind="stable")
+        end, size, weight = (np.concatenate(x)[order].tolist() for x in (ends, sizes, weights))
+        ahead, taken_out, done = [1.0] + [0.0] * length, 0.0, 0
+        for e, n, w in zip(end, size, weight):
+            if e >= done + 16:
+                recent = slice(max(e - self.longest, 0), e)
+                largest = max(ahead[recent])
+                ahead[recent] = [x / largest for x in ahead[recent]]
+                taken_out += np.log(largest)
+                done = e
+            ahead[e] += ahead[e - n] * w
+        return float(np.log(ahead[length]) + taken_out)
+
     def expected(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Expected uses of each piece, in the vocabulary's order, over words with these counts."""
+        """Expected uses of each piece, in the vocabulary's order, over words with these counts.
+
+        A long word counts as several that follow each other.
+        """
+        cuts = np.maximum(-(-(ends - starts) // _LONG), 1)
+        stretch = ragged(np.zeros(len(cuts), np.int64), cuts)
+        starts, ends, counts = np.repeat(starts, cuts) + stretch * _LONG, np.repeat(ends, cuts), np.repeat(counts, cuts)
+        ends = np.minimum(starts + _LONG, ends)
         hashes, lengths, uses = SpanHashes(data), ends - starts, np.zeros(len(self.keys))
         for own in self._groups(starts, lengths):
             edges = list(self._edges(hashes, starts[own], lengths[own]))

@@ -120,6 +120,10 @@ TEXTS = {
 }
 
 
+#: Licences whose short name is also that of a program or format: a grant must say "license" with it.
+OTHER_MEANINGS = {"ruby", "openssl", "postgresql", "vim", "x11", "w3c", "unicode", "tcl", "json"}
+
+
 class Rule(NamedTuple):
     """A signature: ``keyword``, or one of several parted by ``|``, must occur in the text for ``pattern`` to be tried at all."""
 
@@ -140,7 +144,13 @@ def rules() -> list[Rule]:
     found += [Rule(label, "permi" if "permi" in text else "software", text.replace(" ", space), 0.98) for label, text in TEXTS.items()]
     found += [Rule(label, ".", address, 0.95) for label, address in ADDRESSES.items()]
     found += [Rule(label, "licenses/", rf"(?:opensource|spdx)\.org/licenses/(?:{short})(?![\w.+-])", 0.95) for label, _, short in names]
-    grant = rf"(?:licen[cs]ed|released|distributed|available|published|covered|dedicated)(?:{space}(?:under|to|into|by))(?:{space}(?:the|a|an))?(?:{space}terms{space}of(?:{space}the)?)?"
-    found += [Rule(label, "ed|available", rf"\b{grant}{space}(?:{name}|{short})(?![\w+-])", 0.9) for label, name, short in names]
+    verb = r"(?:licen[cs]ed|released|distributed|available|published|covered|dedicated)"
+    article = rf"(?:{space}(?:the|a|an))?(?:{space}terms{space}of(?:{space}the)?)?"
+    # "Released by" names a person unless a Creative Commons licence follows.
+    link = lambda label: "under|to|into|by" if label.startswith("cc") else "under|to|into"
+    found += [
+        Rule(label, "ed|available", rf"\b{verb}{space}(?:{link(label)}){article}{space}(?:{name if label in OTHER_MEANINGS else f'{name}|{short}'})(?![\w+-])", 0.9)
+        for label, name, short in names
+    ]
     found += [Rule(label, "licen", rf"(?<![\w-])(?:{name})(?![\w+-])", 0.7) for label, name, _ in names if "licen" in name]
     return [*found, Rule("proprietary", "rights", rf"\ball{space}rights{space}reserved\b", 0.7)]

@@ -82,6 +82,8 @@ def scan(texts: pa.Array) -> pa.Array:
             if places or hits:
                 at = np.searchsorted(starts, [p for p, _ in places]) if places else []
                 base = sorted({label for _, label in places})
+                if base or any(h[0] != "proprietary" for h in hits):  # open licences reserve rights too
+                    hits = [h for h in hits if h[0] != "proprietary"]
                 found[row + i] = {
                     "n_phrases": len(places),
                     "first_word": int(min(at)) if places else None,

@@ -9,8 +9,8 @@ finds is added to the patterns' finds and never takes any away.
 
 from __future__ import annotations
 
+import logging
 import re
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,10 @@ from bazaar.llm.tokens import LOWER, NON_SPACE, SpanHashes, Words, blocks, byte_
 
 KINDS = ("email", "ip", "card", "phone")
 
+_log = logging.getLogger(__name__)
+#: Message passes after which a block's texts count as not settling.
+_TURNS = 1000
+
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -75,10 +79,8 @@ class _Tokens:
         self.text = words.text[picked]
         starts, ends = words.starts[picked], words.ends[picked]
         if len(picked):  # leave out closing punctuation
-            tail = _DIGIT[data[ends - 1]] | _LETTER[data[ends - 1]]
-            while not tail.all():
-                ends = np.where(tail | (ends - starts <= 1), ends, ends - 1)
-                tail = _DIGIT[data[ends - 1]] | _LETTER[data[ends - 1]] | (ends - starts <= 1)
+            last = np.maximum.accumulate(np.where(_DIGIT[data] | _LETTER[data], np.arange(len(data)), -1))
+            ends = np.maximum(last[ends - 1], starts) + 1
         characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
         own = characters[offsets[self.text]]
         self.starts, self.ends = characters[starts] - own, characters[ends] - own
@@ -133,7 +135,8 @@ class PersonalDataModel:
 
         Repeated tokens are all linked to one node for their value, so any two are two steps apart. The node's
         own potential takes one link back: n tokens that agree weigh as much as n - 1 links between them.
-        Messages pass until they settle; steps shrink after a while, which ends any swinging.
+        Messages pass until they agree with what they would be next; steps shrink after a while, which ends most
+        swinging. Texts where they still swing after ``_TURNS`` are named in a warning, as their spans are less sure.
         """
         own = self.unary[tokens.features].sum(axis=1)
         own = np.concatenate([own, np.tile(-np.diag(self.repeats), (tokens.value.max(initial=-1) + 1, 1))])
@@ -146,16 +149,20 @@ class PersonalDataModel:
         back = np.concatenate([np.arange(len(left)) + len(left), np.arange(len(left))])
         message = np.zeros((len(source), own.shape[1]))
         total = own
-        for turn in count(1) if len(source) else ():
+        for turn in range(1, _TURNS + 1) if len(source) else ():
             cavity = total[source] - message[back]
             cavity = np.exp(cavity - cavity.max(axis=1, keepdims=True))
             fresh = np.log(np.matmul(cavity[:, None], table)[:, 0] + 1e-300)
             fresh -= fresh.max(axis=1, keepdims=True)
-            change = min(0.5, 25 / turn) * (fresh - message)
-            message = message + change
+            apart = np.abs(fresh - message).max(axis=1)
+            message = message + min(0.5, 25 / turn) * (fresh - message)
             total = own + np.stack([np.bincount(target, column, len(own)) for column in message.T], axis=1)
-            if np.abs(change).max() < 1e-3:
+            if apart.max() < 1e-3:
                 break
+        else:
+            if len(source):
+                swinging = np.unique(tokens.text[np.concatenate([left, left])[apart >= 1e-3]])
+                _log.warning("messages did not settle in %d of %d texts", len(swinging), int(tokens.text.max()) + 1)
         total = total[: len(tokens.text)]
         p = np.exp(total - total.max(axis=1, keepdims=True, initial=-np.inf)) if len(total) else total
         return p / p.sum(axis=1, keepdims=True)

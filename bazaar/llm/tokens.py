@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+#: Modulus and base of the two halves of a span's hash. Modulo a power of two, some words of two letters collide.
+_PRIMES = ((4294967291, 2654435769), (4294967279, 1640531527))
+_powers_of: dict[tuple[int, int], np.ndarray] = {}
 
 #: Maps the bytes A-Z to a-z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -59,12 +60,13 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.n
         row = stop
 
 
-def _powers(n: int, which: str) -> np.ndarray:
-    if len(_POWERS[which]) < n:
-        factors = np.full(n, _BASE if which == "up" else _INVERSE, np.uint64)
-        factors[0] = 1
-        _POWERS[which] = np.cumprod(factors)
-    return _POWERS[which][:n]
+def _powers(n: int, prime: int, base: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, or more, modulo ``prime``; each doubling takes one product."""
+    found = _powers_of.setdefault((prime, base), np.ones(1, np.uint64))
+    while len(found) < n:
+        found = np.concatenate((found, found * np.uint64(pow(base, len(found), prime)) % np.uint64(prime)))
+    _powers_of[prime, base] = found
+    return found
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:
@@ -78,11 +80,19 @@ class SpanHashes:
     """Hashes of any byte span of a block: equal spans have equal hashes."""
 
     def __init__(self, data: np.ndarray):
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(max(len(data), 1), "up")[: len(data)], out=self.sums[1:])
+        values = data.astype(np.uint64) + np.uint64(1)
+        self.sums = []
+        for prime, base in _PRIMES:
+            sums = np.zeros(len(data) + 1, np.uint64)  # no sum of 32-bit numbers over one block reaches 64 bits
+            np.cumsum(values * _powers(len(data), prime, base)[: len(data)] % np.uint64(prime), out=sums[1:])
+            self.sums.append(sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * _powers(len(self.sums), "down")[starts])
+        halves = []
+        for sums, (prime, base) in zip(self.sums, _PRIMES):
+            back = _powers(len(sums), prime, pow(base, -1, prime))
+            halves.append((sums[ends] - sums[starts]) % np.uint64(prime) * back[starts] % np.uint64(prime))
+        return mix((halves[0] << np.uint64(32)) | halves[1])
 
 
 class Words:
