@@ -5,13 +5,15 @@ candidate pair. Tiling then marks the longest matches first, never covering a wo
 whose parts were put in another order, or that was lightly edited, is still covered. An item leaks into a
 document if tiles cover at least ``threshold`` of its words.
 
-The benchmark is taken in parts of bounded size, each held by every task while the documents stream
-past; documents are neither shuffled nor joined.
+A benchmark of moderate size is held by every task while the documents stream past; documents are then neither
+shuffled nor joined. A larger one is joined with the documents on shared runs of words, and only pairs found so
+are tiled. Both ways give the same result.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.storage import stored
 from bazaar.llm.tokens import ALPHANUMERIC, LOWER, SpanHashes, Words, blocks, runs
 
 #: Bits of the first, approximate test whether a run of words belongs to the benchmark.
@@ -159,3 +162,64 @@ def leaks(
         return found(text)
 
     return reduce(F.concat, [search(part) for part in _parts(benchmark, item_key, item_text, part_bytes)])
+
+
+def _seeds(rows: DataFrame, seed: int) -> DataFrame:
+    """``id`` and every run of ``seed`` words in the ``text`` of its row, as hashes."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in blocks(batch.column("text")):
+                hashes, first = _hashed(data, offsets)
+                for i in range(len(first) - 1):
+                    found = np.unique(runs(hashes[first[i] : first[i + 1]], seed))
+                    if len(found):
+                        ids = pa.repeat(batch.column("id")[row + i], len(found))
+                        yield pa.RecordBatch.from_arrays([ids, pa.array(found.view(np.int64))], ["id", "seed"])
+
+    return rows.mapInArrow(find, "id string, seed long").distinct()
+
+
+def _joined_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float, seed: int, shortest: int) -> DataFrame:
+    """``id`` and ``leaks`` of the texts in ``docs`` (id, text) that hold items of ``benchmark`` (key, id, text)."""
+    tile = "struct<document_word:int,item_word:int,words:int>"
+
+    @F.arrow_udf(f"struct<coverage:double,tiles:array<{tile}>>")
+    def laid(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        out = []
+        for pair in zip(ours, theirs):
+            document, item = (np.concatenate([_hashed(data, offsets)[0] for _, data, offsets in blocks(pa.array([x.as_py()]))]) for x in pair)
+            found = tiles(document, item, shortest)
+            out.append({"coverage": sum(n for _, _, n in found) / len(item), "tiles": [{"document_word": d, "item_word": i, "words": n} for d, i, n in found]})
+        kind = pa.struct([("document_word", pa.int32()), ("item_word", pa.int32()), ("words", pa.int32())])
+        return pa.array(out, pa.struct([("coverage", pa.float64()), ("tiles", pa.list_(kind))]))
+
+    items = benchmark.select(F.col("id").alias("item"), F.col("text").alias("item_text")).distinct()
+    pairs = _seeds(docs, seed).join(_seeds(benchmark.select("id", "text"), seed).withColumnRenamed("id", "item"), "seed").select("id", "item").distinct()
+    pairs = stored(pairs)
+    texts = docs.join(pairs.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    covered = pairs.join(texts, "id").join(items, "item").select("id", "item", laid("text", "item_text").alias("laid")).filter(F.col("laid.coverage") >= threshold)
+    named = covered.join(benchmark.select("key", F.col("id").alias("item")), "item")
+    return named.groupBy("id").agg(F.collect_list(F.struct(F.col("key").alias("item"), "laid.coverage", "laid.tiles")).alias("leaks"))
+
+
+def with_leaks(
+    docs: DataFrame, text: str, benchmark: DataFrame, item_key: str, item_text: str, name: str = "leaks",
+    threshold: float = 0.8, seed: int = 5, shortest: int = 3, held_bytes: int = 32 << 20,
+) -> DataFrame:
+    """``docs`` with the benchmark items found in each text, in a column ``name`` as ``leaks`` gives them.
+
+    A benchmark with over ``held_bytes`` of text is joined instead of held in memory. Rows, repeated ones
+    included, and their columns stay as they are.
+    """
+    size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
+    if size <= held_bytes:
+        return docs.withColumn(name, leaks(F.col(text), benchmark, item_key, item_text, threshold, seed, shortest))
+    identity = lambda column: F.sha2(F.coalesce(F.col(column), F.lit("")).cast("binary"), 256)
+    whole = lambda column: F.coalesce(F.col(column), F.lit("")).alias("text")
+    found = _joined_leaks(
+        docs.select(identity(text).alias("id"), whole(text)), benchmark.select(F.col(item_key).alias("key"), identity(item_text).alias("id"), whole(item_text)),
+        threshold, seed, shortest,
+    )
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), identity(text).alias("id"))
+    return rows.join(found, "id", "left").select("row.*", F.coalesce("leaks", F.array().cast(found.schema["leaks"].dataType)).alias(name))

@@ -90,8 +90,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a passage of ``benchmark``, with the passage and its coverage."""
-    found = decontamination.leaks(F.col("text"), table(spark, folder, "benchmark"), "item_id", "text")
-    leaks = table(spark, folder, "documents").select("doc_id", F.explode(found).alias("leak"))
+    found = decontamination.with_leaks(table(spark, folder, "documents").select("doc_id", "text"), "text", table(spark, folder, "benchmark"), "item_id", "text")
+    leaks = found.select("doc_id", F.explode("leaks").alias("leak"))
     return leaks.select("doc_id", F.col("leak.item").alias("item_id"), "leak.coverage", F.size("leak.tiles").alias("n_tiles"))
 
 

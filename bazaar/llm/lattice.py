@@ -7,6 +7,7 @@ as pieces, found by a forward recursion over its bytes in log space, for many wo
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -230,7 +231,7 @@ def text_scores(
     ``n_tokens``, ``n_known`` (tokens met while learning), ``train_tokens``, ``word_score`` (log10
     under word frequencies, 0.1 added to each count) and ``score`` (log10 under the lattice).
 
-    The ``common`` most frequent words are looked up in memory, the rest by a join, so the number of
+    Up to ``common`` of the most frequent words are looked up in memory, the rest by a join, so the number of
     different words has no limit. A null text counts as empty and has its end only; repeated rows
     are scored each; an empty table gives no rows.
     """
@@ -250,7 +251,11 @@ def text_scores(
         return pa.array(SpanHashes(data).of(starts, ends).view(np.int64)) if len(words) else pa.array([], pa.int64())
 
     hashed = counts.select(word_hash("word").alias("word"), "n")
-    top = hashed.orderBy(F.desc("n"), "word").limit(common).toArrow()
+    size = F.floor(F.log2("n") * 8)  # words by frequency, in a few hundred steps
+    steps, least = counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect(), None
+    for step, words in zip(steps, accumulate(r["count"] for r in steps)):
+        least = step["size"] if words <= common else least
+    top = hashed.filter(size >= F.lit(least)).toArrow()
     by_hash = np.argsort(top.column("word").to_numpy().view(np.uint64))
     top_words = top.column("word").to_numpy().view(np.uint64)[by_hash]
     top_logs = np.log10(top.column("n").to_numpy()[by_hash] + 0.1)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from bazaar.plans.storage import shared_root
+
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder.
 
-    The folder is the session's ``spark.checkpoint.dir``; only where that is unset does the
-    session's warehouse folder take its place.
+    The folder is the session's ``spark.checkpoint.dir``; a session on one machine may leave it unset and then
+    uses its warehouse folder.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir")
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", f"{warehouse}/checkpoints"))
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
     return df.checkpoint()
