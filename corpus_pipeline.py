@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm import decontamination, jobs, packing, personal_data, simhash, toxicity
+from bazaar.plans.storage import shared_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold a passage of ``benchmark``."""
-    found = decontamination.leaks(F.col("text"), jobs.table(spark, folder, "benchmark"), "item_id", "text")
-    return docs.filter(F.size(found) == 0)
+    found = decontamination.with_leaks(docs, "text", jobs.table(spark, folder, "benchmark"), "item_id", "text", name="_leaks")
+    return found.filter(F.size("_leaks") == 0).drop("_leaks")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,9 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``folder``."""
-    shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    root = f"{shared}/corpus-{uuid.uuid4().hex}"
+    """Apply all stages to the ``documents`` table in ``folder``; the result is that of the last.
+
+    A null text counts as empty: it is not toxic, leaks nothing and is packed as its end alone. All empty texts are
+    near duplicates of each other, as are repeated rows, so one of each stays. An empty table gives no rows.
+    """
+    root = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = jobs.table(spark, folder, "documents")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{root}/{i}")
