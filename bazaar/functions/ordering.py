@@ -46,6 +46,49 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     )
 
 
+def _where_tiles_begin(groups: DataFrame, begin: Column, within: list[str], order: list[str]) -> DataFrame:
+    """The groups that hold row ``begin`` when taken in ``order``, with its ``place`` inside the group."""
+    before = F.sum("n").over(Window.partitionBy("name", *within).orderBy(*order)) - F.col("n")
+    located = groups.withColumn("_before", before).withColumn("_begin", begin).withColumn("place", F.col("_begin") - F.col("_before"))
+    return located.filter("place >= 0 AND place < n").drop("n", "_before", "_begin")
+
+
+def tile_cuts(df: DataFrame, total: int, values: dict[str, Column], key: str, tiles: int) -> dict[str, list]:
+    """Where each tile but the first begins when the ``total`` rows are ordered by a value, then by ``key``.
+
+    Gives, for each name in ``values``, the rows (``value``, ``key``) that open a tile; tiles are those of SQL
+    ``ntile``. Nothing is sorted as a whole: rows are counted by whole values, then, where a tile begins, by exact
+    value and first letters of the key, and only the few rows of such a group are put in order.
+    """
+    starts = [t * (total // tiles) + min(t, total % tiles) for t in range(1, tiles)]
+    starts = [s for s in starts if s < total]
+    if not starts:
+        return {name: [] for name in values}
+    every = F.array(*[F.struct(F.lit(name).alias("name"), v.cast("decimal(38,2)").alias("value")) for name, v in values.items()])
+    rows = df.select(F.col(key).alias("key"), F.explode(every).alias("v")).select(
+        "v.name", "v.value", "key", F.floor("v.value").alias("whole"), F.substring("key", 1, 3).alias("letters")
+    )
+    count = F.count(F.lit(1)).alias("n")
+    begin = F.explode(F.array(*[F.lit(s).cast("long") for s in starts]))
+    wholes = _where_tiles_begin(rows.groupBy("name", "whole").agg(count), begin, [], ["whole"])
+    # One row for each name and tile, here and below.
+    exact = rows.join(F.broadcast(wholes), ["name", "whole"]).groupBy("name", "whole", "place", "value", "letters").agg(count)
+    groups = _where_tiles_begin(exact, F.col("place"), ["whole", "place"], ["value", "letters"])
+    few = rows.join(F.broadcast(groups), ["name", "whole", "value", "letters"])
+    ordered = few.withColumn("_i", F.row_number().over(Window.partitionBy("name", "value", "letters", "place").orderBy("key")) - 1)
+    found: dict[str, list] = {name: [] for name in values}
+    for r in ordered.filter("_i = place").select("name", "value", "key").collect():
+        found[r["name"]].append(r)
+    return found
+
+
+def tile_of(value: Column, key: str, cuts: list) -> Column:
+    """The tile (from 1) of a row, by the ``tile_cuts`` of its value."""
+    exact = value.cast("decimal(38,2)")
+    reached = [(exact > c["value"]) | ((exact == c["value"]) & (F.col(key) >= c["key"])) for c in cuts]
+    return sum((r.cast("int") for r in reached), F.lit(1)).cast("int")
+
+
 def ntile_of(position: str | Column, total: str | Column, buckets: int) -> Column:
     """The ``ntile(buckets)`` group (1-based) of a 0-based position among ``total`` rows.
 

@@ -387,7 +387,7 @@ def repeat_buyer_propensity(spark: SparkSession, location: str) -> DataFrame:
     from bazaar.operators import models
 
     t = load_dataset(spark, location)
-    return models.repeat_buyer_propensity(t.customers, t.orders, t.items)
+    return models.repeat_buyer_propensity(t.customers, t.orders, t.items, t.accounts)
 
 
 def monthly_orders_forecast(spark: SparkSession, location: str) -> DataFrame:
