@@ -62,9 +62,10 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.n
 
 def _powers(n: int, prime: int, base: int) -> np.ndarray:
     """The first ``n`` powers of ``base``, or more, modulo ``prime``; each doubling takes one product."""
-    found = _powers_of.setdefault((prime, base), np.ones(1, np.uint64))
+    found = _powers_of.setdefault((prime, base), np.ones(1, np.uint32))
     while len(found) < n:
-        found = np.concatenate((found, found * np.uint64(pow(base, len(found), prime)) % np.uint64(prime)))
+        more = found * np.uint64(pow(base, len(found), prime)) % np.uint64(prime)
+        found = np.concatenate((found, more.astype(np.uint32)))
     _powers_of[prime, base] = found
     return found
 
@@ -80,11 +81,15 @@ class SpanHashes:
     """Hashes of any byte span of a block: equal spans have equal hashes."""
 
     def __init__(self, data: np.ndarray):
-        values = data.astype(np.uint64) + np.uint64(1)
         self.sums = []
         for prime, base in _PRIMES:
-            sums = np.zeros(len(data) + 1, np.uint64)  # no sum of 32-bit numbers over one block reaches 64 bits
-            np.cumsum(values * _powers(len(data), prime, base)[: len(data)] % np.uint64(prime), out=sums[1:])
+            sums = np.zeros(len(data) + 1, np.uint64)
+            terms = sums[1:]  # filled in place, as blocks can be large
+            terms[:] = data
+            terms += np.uint64(1)
+            terms *= _powers(len(data), prime, base)[: len(data)]
+            terms %= np.uint64(prime)
+            np.cumsum(terms, out=terms)  # no sum of 32-bit numbers over one block reaches 64 bits
             self.sums.append(sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
