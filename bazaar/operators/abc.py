@@ -19,12 +19,12 @@ def product_abc_classes(items: DataFrame, a_limit: int = 80, b_limit: int = 95)
     """
     sold = item_lines(items, "product_id", "price").groupBy("product_id").agg(F.coalesce(total("price"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
     ranked = with_running_total(sold, [F.desc("revenue"), F.col("product_id")], "revenue")
-    whole = ranked.agg(F.sum("revenue").alias("whole"))  # one row
-    under = lambda limit: F.col("before") * 100 < F.col("whole") * limit
-    return ranked.join(F.broadcast(whole)).select(
+    whole = F.lit(ranked.agg(F.sum("revenue")).first()[0] or 0).cast("decimal(38,2)")
+    under = lambda limit: F.col("before") * 100 < whole * limit
+    return ranked.select(
         "product_id", (F.col("position") + 1).alias("revenue_rank"), "revenue",
-        percent(F.col("before") + F.col("revenue"), "whole").alias("cumulative_pct"),
-        F.when((F.col("whole") != 0) & under(a_limit), "A").when((F.col("whole") != 0) & under(b_limit), "B").otherwise("C").alias("class"),
+        percent(F.col("before") + F.col("revenue"), whole).alias("cumulative_pct"),
+        F.when((whole != 0) & under(a_limit), "A").when((whole != 0) & under(b_limit), "B").otherwise("C").alias("class"),
     )
 
 

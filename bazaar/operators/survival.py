@@ -21,14 +21,14 @@ def delivery_time_survival(orders: DataFrame, customers: DataFrame) -> DataFrame
     Orders are counted per state and number of days first; the curve is then worked out on those few rows.
     """
     delivered = F.col("order_delivered_customer_date")
-    end = orders.agg(F.max(F.greatest(*EVENT_COLUMNS)).alias("end"))  # one row
+    last = orders.agg(F.max(F.greatest(*EVENT_COLUMNS))).first()[0]
+    end = F.lit(last and str(last)).cast("timestamp_ntz")
     counted = (
         current_orders(orders, "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date")
         .filter(~F.col("order_status").isin("canceled", "unavailable") & ((F.col("order_status") != "delivered") | delivered.isNotNull()))
         .filter(delivered.isNull() | (delivered >= F.col("order_purchase_timestamp")))
         .join(customer_rows(customers, "customer_state"), "customer_id")
-        .join(F.broadcast(end))
-        .groupBy("customer_state", calendar_days("order_purchase_timestamp", F.coalesce(delivered, "end")).alias("days"))
+        .groupBy("customer_state", calendar_days("order_purchase_timestamp", F.coalesce(delivered, end)).alias("days"))
         .agg(F.count(F.lit(1)).alias("orders"), F.count(delivered).alias("delivered"))
     )
     later = Window.partitionBy("customer_state").orderBy(F.desc("days"))

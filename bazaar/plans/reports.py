@@ -198,9 +198,11 @@ def erase_customer_data(spark: SparkSession, location: str, output: str | None =
     counts = []
     for name, table in accounts.without_personal_data(marked).items():
         write_table(table, f"{root}/{name}.parquet")
-        read = marked[name].agg(F.count(F.lit(1)).alias("rows_in"), F.count(F.when(F.col("erased"), 1)).alias("rows_erased"))
-        written = row_count(spark, name, f"{root}/{name}.parquet", "table").withColumnRenamed("rows", "rows_out")
-        counts.append(written.join(F.broadcast(read)).select("table", "rows_in", "rows_out", "rows_erased"))  # one row each
+        rows_in, erased = marked[name].agg(F.count(F.lit(1)), F.count(F.when(F.col("erased"), 1))).first()
+        written = row_count(spark, name, f"{root}/{name}.parquet", "table")
+        counts.append(written.select(
+            "table", F.lit(rows_in).cast("long").alias("rows_in"), F.col("rows").alias("rows_out"), F.lit(erased).cast("long").alias("rows_erased")
+        ))
     return reduce(DataFrame.unionByName, counts)
 
 
