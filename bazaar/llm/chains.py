@@ -6,7 +6,17 @@ import numpy as np
 
 
 def marginals(emissions: np.ndarray, first: np.ndarray, transitions: np.ndarray, start: np.ndarray, size: int = 64) -> np.ndarray:
-    """Probability of each label at each word, given its whole chain.
+    """Probability of each label at each word, given its whole chain."""
+    return expectations(emissions, first, transitions, start, None, size)[0]
+
+
+def expectations(
+    emissions: np.ndarray, first: np.ndarray, transitions: np.ndarray, start: np.ndarray, weights: np.ndarray | None, size: int = 64
+) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each label at each word, and how often each label is expected to follow each other.
+
+    A word counts ``weights`` times in the second; without weights nothing is counted. The step from ``start``
+    to a chain's first word counts too.
 
     ``emissions`` holds one row of label potentials per word, chain after chain; chain ``i`` is
     ``first[i]:first[i + 1]``. Chains are cut into stretches of ``size`` words that advance side by
@@ -54,16 +64,23 @@ def marginals(emissions: np.ndarray, first: np.ndarray, transitions: np.ndarray,
         back[at] = backward / backward.sum(axis=1, keepdims=True)
 
     out = np.empty_like(emissions)
+    steps = np.zeros((labels, labels))
+    earlier = None if weights is None else np.empty_like(emissions)
     state, back = np.ascontiguousarray(before[order].T), np.ascontiguousarray(after[order].T)
     for c, n in enumerate(active):
+        if earlier is not None:
+            earlier[:, places[c]] = state[:, :n]
         part = (step @ state[:, :n]) * emissions[:, places[c]]
         part /= part.sum(axis=0)
         state[:, :n] = out[:, places[c]] = part
     for c in range(size - 1, -1, -1):
         ahead = back[:, : active[c]]
         out[:, places[c]] *= ahead
-        part = transitions @ (emissions[:, places[c]] * ahead)
+        seen = emissions[:, places[c]] * ahead
+        part = transitions @ seen
+        if earlier is not None:
+            steps += (earlier[:, places[c]] * (weights[words[places[c]]] / (earlier[:, places[c]] * part).sum(axis=0))) @ seen.T
         back[:, : active[c]] = part / part.sum(axis=0)
     found = np.empty((len(words), labels))
     found[words] = (out / out.sum(axis=0)).T
-    return found
+    return found, steps * transitions

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.chains import marginals
-from bazaar.llm.sampling import different_texts
+from bazaar.llm.chains import expectations, marginals
+from bazaar.llm.sampling import different_texts_of_each
 from bazaar.llm.tokens import ALPHANUMERIC, LOWER, SpanHashes, Words, blocks, distinct, ragged, text_sums
 
 BUCKET_BITS = 18
@@ -86,55 +86,58 @@ class LanguageModel:
         return words, marginals(emissions, words.first, self.transitions, even)
 
 
-def train(docs: DataFrame, text: str, language: str, per_language: int = 200, rounds: int = 25) -> LanguageModel:
-    """Fit a model on documents whose language is known.
+def fit(texts: pa.Array, labels: np.ndarray, languages: list[str], rounds: int = 25, slip: float = 0.1) -> LanguageModel:
+    """A model from texts and the place of each one's language in ``languages``.
 
-    At most ``per_language`` different texts of each language take part, chosen by their hash;
-    rows with a null text or language are left out. Word weights maximise the likelihood of the
-    documents' languages; transitions are then counted in the labels the model itself gives to
-    these documents, over and over until they settle, since documents may change language midway.
+    Word weights and transitions are learned together, by the gradient of one likelihood: that of the texts'
+    languages when each word shows its own language, or with probability ``slip`` another. So a passage in a second
+    language can keep its own label, and the transitions learn how rarely languages change. Expected counts come from
+    forward-backward over whole texts; each language weighs the same.
     """
-    known = docs.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
-    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
-    if not languages:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros((0, 0)))
-    picked = [different_texts(known.filter(F.col("lang") == x), "text", per_language) for x in languages]
-    texts = pa.concat_arrays(picked)
-    labels = np.repeat(np.arange(len(languages)), [len(p) for p in picked])
-
+    n = len(languages)
+    weights = np.zeros((1 << BUCKET_BITS, n), np.float32)
     (_, data, offsets), = blocks(texts, size=1 << 40)
     words = Words(data, offsets, ALPHANUMERIC)
+    if not len(words):
+        return LanguageModel(languages, weights, np.full((n, n), 1 / n))
     hashes = SpanHashes(LOWER[data])
     codes, first = distinct(hashes.of(words.starts, words.ends))
-    counts = np.zeros((len(first), len(languages)))
-    np.add.at(counts, (codes, labels[words.text]), 1)
-    counts /= counts.sum(axis=0).clip(1)
-    counts /= counts.mean()
     owner, bucket = _features(hashes, words.starts[first], words.ends[first])
     used, column = np.unique(bucket, return_inverse=True)
-    theta = np.zeros((len(used), len(languages)))
+    truth = labels[words.text]
+    share = len(first) / np.bincount(truth, minlength=n).clip(1)[truth]
+    shown = np.full((n, n), slip / max(n - 1, 1))
+    np.fill_diagonal(shown, 1 - slip)
+    shown = shown[truth]
+    even = np.full(n, 1 / n)
+
+    theta = np.zeros((len(used) + n, n))  # the last rows are the transitions
     squares = np.full_like(theta, 1e-8)
-    total = counts.sum(axis=1, keepdims=True)
     for _ in range(rounds):
-        p = _potentials(owner, column, theta, len(first))
-        slope = (total * p / p.sum(axis=1, keepdims=True) - counts)[owner]
-        gradient = np.stack([np.bincount(column, slope[:, k], len(used)) for k in range(len(languages))], axis=1) + 1e-2 * theta
+        emissions, transitions = _potentials(owner, column, theta[:-n], len(first))[codes], np.exp(theta[-n:])
+        free, steps = expectations(emissions, words.first, transitions, even, share)
+        held, held_steps = expectations(emissions * shown, words.first, transitions, even, share)
+        slope = np.stack([np.bincount(codes, share * x, len(first)) for x in (free - held).T], axis=1)[owner]
+        gradient = np.concatenate([np.stack([np.bincount(column, x, len(used)) for x in slope.T], axis=1), steps - held_steps])
+        gradient += 1e-2 * theta
         squares += gradient**2
         theta -= 0.3 * gradient / np.sqrt(squares)
-    weights = np.zeros((1 << BUCKET_BITS, len(languages)), np.float32)
-    weights[used] = theta
+    weights[used] = theta[:-n]
+    return LanguageModel(languages, weights, np.exp(theta[-n:]))
 
-    n = len(languages)
-    model = LanguageModel(languages, weights, np.full((n, n), 0.1 / n) + 0.9 * np.eye(n))
-    for _ in range(5):
-        found = model.words(data, offsets)[1].argmax(axis=1)
-        inner = np.setdiff1d(np.arange(1, len(found)), words.first)
-        steps = np.ones((n, n))
-        np.add.at(steps, (found[inner - 1], found[inner]), 1)
-        before, model.transitions = model.transitions, steps / steps.sum(axis=1, keepdims=True)
-        if np.abs(before - model.transitions).max() < 1e-4:
-            break
-    return model
+
+def train(docs: DataFrame, text: str, language: str, per_language: int = 200, most_bytes: int = 1 << 24) -> LanguageModel:
+    """Fit a model on documents whose language is known.
+
+    At most ``per_language`` different texts of each language take part, chosen by their hash, and no more once
+    they hold ``most_bytes`` together; rows with a null text or language are left out.
+    """
+    known = docs.select(F.col(text).alias("text"), F.col(language).alias("lang"))
+    texts, names = different_texts_of_each(known, "text", "lang", per_language, most_bytes)
+    languages = sorted(set(names))
+    if not languages:
+        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros((0, 0)))
+    return fit(texts, np.searchsorted(languages, names), languages)
 
 
 def language(text: Column, model: LanguageModel) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def different_texts(docs: DataFrame, text: str, size: int) -> pa.Array:
@@ -18,3 +19,27 @@ def different_texts(docs: DataFrame, text: str, size: int) -> pa.Array:
         return pa.array([], pa.string())
     rows = hashed.filter(F.col("hash") <= last).dropDuplicates(["hash"]).orderBy("hash").toArrow()
     return rows.column("text").combine_chunks()
+
+
+def different_texts_of_each(docs: DataFrame, text: str, group: str, size: int, most_bytes: int) -> tuple[pa.Array, list]:
+    """At most ``size`` different texts of each group, those with the smallest hashes, and their groups.
+
+    A group gives no further text once its texts hold ``most_bytes``. Rows with a null text or group are left out.
+    All groups are sampled together: one pass over the table picks hashes, a second fetches their texts.
+    """
+    hashed = docs.select(F.col(text).alias("text"), F.col(group).alias("group")).dropna().withColumn("hash", F.xxhash64("text"))
+    order = Window.partitionBy("group").orderBy("hash")
+    picked = (
+        hashed.groupBy("group", "hash")
+        .agg(F.max(F.octet_length("text")).alias("bytes"))
+        .withColumn("nth", F.row_number().over(order))
+        .filter(F.col("nth") <= size)
+        .withColumn("before", F.sum(F.col("bytes").cast("long")).over(order) - F.col("bytes"))
+        .filter(F.col("before") < most_bytes)
+    )
+    last = {r["group"]: r["last"] for r in picked.groupBy("group").agg(F.max("hash").alias("last")).collect()}
+    if not last:
+        return pa.array([], pa.string()), []
+    limit = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])
+    rows = hashed.filter(F.col("hash") <= F.element_at(limit, F.col("group"))).dropDuplicates(["group", "hash"]).orderBy("group", "hash").toArrow()
+    return rows.column("text").combine_chunks(), rows.column("group").to_pylist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -16,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from bazaar.llm import decontamination, lattice, license_rules, licenses, metric_search, packing, personal_data, simhash
-from bazaar.llm.chains import marginals
+from bazaar.llm.chains import expectations, marginals
 
 ODD = [None, "", "  \n", "one", "ÀÉ mixed Ünï côdé", "it's <|endoftext|> 12th\x1cx", "word " * 3000, "a" * 5000, "same text here", "same text here"]
 
@@ -206,3 +207,20 @@ def test_marginals():
             assert np.allclose(found[a + t], ahead[t] * back / (ahead[t] @ back))
             back = table @ (emissions[a + t] * back)
             back /= back.sum()
+
+
+def test_expected_steps_sum_over_all_labellings():
+    rng = np.random.default_rng(5)
+    first = np.array([0, 4, 4, 7])
+    emissions, table, start, weights = rng.random((7, 3)) + 0.01, rng.random((3, 3)) + 0.01, np.array([0.2, 0.5, 0.3]), rng.random(7)
+    expected = np.zeros((3, 3))
+    for a, b in itertools.pairwise(first):
+        total, steps = 0.0, np.zeros((3, 3))
+        for path in itertools.product(range(3), repeat=b - a + 1) if b > a else ():
+            p = start[path[0]] * math.prod(table[i, j] * emissions[a + t, j] for t, (i, j) in enumerate(itertools.pairwise(path)))
+            total += p
+            for t, pair in enumerate(itertools.pairwise(path)):
+                steps[pair] += p * weights[a + t]
+        expected += steps / max(total, 1e-300)
+    for size in (2, 64):
+        assert np.allclose(expectations(emissions, first, table, start, weights, size)[1], expected)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bazaar.llm import jobs, language, personal_data, quality, sampling, toxicity
+from bazaar.llm.tokens import ALPHANUMERIC, Words, blocks
 from tests.conftest import data_root
 from tests.llm.test_exact_results import ODD, frame
 
@@ -59,6 +61,33 @@ def test_samples_hold_different_texts(spark):
     assert len(sampling.different_texts(frame(spark, texts), "text", 100)) == 41
 
 
+def test_each_group_is_sampled_within_its_bounds(spark):
+    rows = [(f"{'x' * 98}{i:02}", "a") for i in range(50)] * 3 + [("short", "b"), ("y" * 5000, "c"), (None, "a"), ("text", None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    for size, most_bytes, expected in ((20, 10**6, 20), (20, 1000, 10), (100, 10**6, 50)):
+        texts, groups = sampling.different_texts_of_each(docs, "text", "lang", size, most_bytes)
+        assert groups == ["a"] * expected + ["b", "c"] and len(set(texts.to_pylist())) == len(texts) == expected + 2
+    assert sampling.different_texts_of_each(docs.limit(0), "text", "lang", 5, 5)[1] == []
+
+
+def test_words_of_mixed_texts_keep_their_languages(spark, folder):
+    docs = [(r["text"], r["lang"]) for r in spark.read.parquet(f"{folder}/documents.parquet").filter("length(text) > 400").dropna().limit(1200).collect()]
+    names = sorted({lang for _, lang in docs})
+    model = language.fit(pa.array([t for t, _ in docs[:600]]), np.array([names.index(x) for _, x in docs[:600]]), names)
+    held = [(" ".join(t.split()[:25]), x) for t, x in docs[600:]]
+    texts, truth = [], []
+    for (a, x), (b, y) in zip(held[::2], held[1::2]):  # two documents joined into one
+        texts.append(f"{a} {b}")
+        truth += [names.index(lang) for part, lang in ((a, x), (b, y)) for _ in range(len(_words(part)))]
+    (_, data, offsets), = blocks(pa.array(texts), 1 << 30)
+    assert (model.words(data, offsets)[1].argmax(axis=1) == truth).mean() > 0.95
+
+
+def _words(text):
+    data = np.frombuffer(text.encode(), np.uint8)
+    return Words(data, np.array([0, len(data)]), ALPHANUMERIC)
+
+
 def test_copies_do_not_fill_the_language_sample(spark):
     # made-up words; every text but the copied one holds "zug" or "tren"
     rows = [(f"{word} {i}", lang) for word, lang in (("zug", "de"), ("tren", "es")) for i in range(40)]
