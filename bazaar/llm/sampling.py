@@ -21,6 +21,14 @@ def different_texts(docs: DataFrame, text: str, size: int) -> pa.Array:
     return rows.column("text").combine_chunks()
 
 
+def smallest(rows: DataFrame, group: str, key: str, n: int) -> DataFrame:
+    """The rows with the ``n`` smallest keys of each group, found in steps so that none is large."""
+    for deal in (64, 4, 1):
+        order = Window.partitionBy(group, F.pmod(F.xxhash64(key), F.lit(deal))).orderBy(key)
+        rows = rows.withColumn("_nth", F.row_number().over(order)).filter(F.col("_nth") <= n).drop("_nth")
+    return rows
+
+
 def different_texts_of_each(docs: DataFrame, text: str, group: str, size: int, most_bytes: int) -> tuple[pa.Array, list]:
     """At most ``size`` different texts of each group, those with the smallest hashes, and their groups.
 
@@ -28,15 +36,9 @@ def different_texts_of_each(docs: DataFrame, text: str, group: str, size: int, m
     All groups are sampled together: one pass over the table picks hashes, a second fetches their texts.
     """
     hashed = docs.select(F.col(text).alias("text"), F.col(group).alias("group")).dropna().withColumn("hash", F.xxhash64("text"))
-    order = Window.partitionBy("group").orderBy("hash")
-    picked = (
-        hashed.groupBy("group", "hash")
-        .agg(F.max(F.octet_length("text")).alias("bytes"))
-        .withColumn("nth", F.row_number().over(order))
-        .filter(F.col("nth") <= size)
-        .withColumn("before", F.sum(F.col("bytes").cast("long")).over(order) - F.col("bytes"))
-        .filter(F.col("before") < most_bytes)
-    )
+    sizes = hashed.groupBy("group", "hash").agg(F.max(F.octet_length("text")).cast("long").alias("bytes"))
+    so_far = F.sum("bytes").over(Window.partitionBy("group").orderBy("hash"))
+    picked = smallest(sizes, "group", "hash", size).withColumn("before", so_far - F.col("bytes")).filter(F.col("before") < most_bytes)
     last = {r["group"]: r["last"] for r in picked.groupBy("group").agg(F.max("hash").alias("last")).collect()}
     if not last:
         return pa.array([], pa.string()), []

@@ -32,14 +32,15 @@ def prose(n, seed, size=60):
     return [" ".join(rng.choices(words, k=rng.randint(1, size))) for _ in range(n)]
 
 
-def test_top_products(spark):
+@pytest.mark.parametrize("tree", [{"page_rows": 32}, {"page_rows": 8, "most_regions": 2, "task_pages": 4}])
+def test_top_products(spark, tree):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.integers(-4, 5, 6)]) for i in range(300)]
     rows += [(i, [1.0, 2.0, 0.0, 0.0, 0.0, 1.0]) for i in range(300, 420)]  # many copies of one vector
     bad = [(500, None), (505, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (510, [float("nan")] * 6), (None, [1.0] * 6)]
     df = spark.createDataFrame(rows + bad, "id long, v array<double>")
     found = defaultdict(list)
-    for r in metric_search.top_products(df, "id", "v", F.col("id") % 5 == 0, k=7, page_rows=32).collect():
+    for r in metric_search.top_products(df, "id", "v", F.col("id") % 5 == 0, k=7, **tree).collect():
         found[r["query"]].append((r["rank"], r["key"], r["product"]))
     for i, v in rows:
         if i % 5 == 0:
@@ -49,6 +50,17 @@ def test_top_products(spark):
     assert metric_search.top_products(df.limit(0), "id", "v", F.lit(True)).count() == 0
 
 
+def test_full_pages_split_by_distance():
+    rng = np.random.default_rng(2)
+    far_apart = np.concatenate([rng.normal(100 * i, 1, (40, 3)) for i in range(5)])
+    for rows, most in ((far_apart, 50), (np.ones((30, 3)), 7), (far_apart[:0], 5)):
+        parts = list(metric_search.split(rows, most))
+        assert sorted(np.concatenate(parts)) == list(range(len(rows))) and max(map(len, parts)) <= most
+    mixed = far_apart[rng.permutation(200)]
+    spread = lambda parts: np.mean([np.ptp(mixed[p], axis=0).max() for p in parts])
+    assert spread(metric_search.split(mixed, 40)) < spread(np.array_split(np.arange(200), 5)) / 2
+
+
 def test_near_duplicate_groups(spark):
     texts = ODD + prose(150, 2, 12)
     texts += [texts[20] + f" {x}" for x in "abcdefgh" * 12]  # a large group of close texts
