@@ -28,6 +28,8 @@ _LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
 _DIGIT = byte_class((0x30, 0x39))
 #: Bytes whose treatment by the tokenizer depends on their neighbours or on Unicode rules.
 _CONTEXTUAL = byte_class((0x00, 0x08), (0x0E, 0x1F), (0x27, 0x27), (0x3C, 0x3C), (0x7F, 0xFF))
+#: Smaller blocks than usual: next to its known words, a worker has less room for a block's arrays.
+_BLOCK_BYTES = 1 << 18
 
 
 class WordTokenizer:
@@ -37,6 +39,9 @@ class WordTokenizer:
     its places. Plain ASCII words fall into runs of letters, single digits and runs of other signs,
     as the tokenizer splits them, which leaves even fewer distinct ones. Words holding anything else
     go to the tokenizer as they are.
+
+    Up to ``remember`` words stay known from block to block. A Python worker keeps them for as long as it
+    lives, so they are held in sorted arrays, which take a fraction of a dictionary's memory.
     """
 
     def __init__(self, path: str, remember: int = 600_000):
@@ -45,7 +50,8 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.remember = remember
-        self.known: dict[int, int] = {}
+        self.hashes = np.array([(1 << 64) - 1], np.uint64)  # sorted; the last one only ends the search
+        self.places = np.array([-1], np.int32)
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
@@ -76,9 +82,9 @@ class WordTokenizer:
         seen = np.where(in_hard, data, LOWER[data])
         hashes = SpanHashes(seen).of(starts, ends)
         codes, first = distinct(hashes)
-        keys = hashes[first].tolist()
-        get = self.known.get
-        at = np.array([get(k, -1) for k in keys], np.int64)
+        keys = hashes[first]
+        slots = np.searchsorted(self.hashes, keys)
+        at = np.where(self.hashes[slots] == keys, self.places[slots], -1)
         new = np.flatnonzero(at < 0)
         ids, known = self.ids, self.starts
         if len(new):
@@ -88,9 +94,11 @@ class WordTokenizer:
             at[new] = np.arange(len(known) - 1, len(known) - 1 + len(new))
             ids = np.concatenate([ids, np.fromiter((i for e in encoded for i in e), np.uint32)])
             known = np.concatenate([known, known[-1] + np.cumsum([len(e) for e in encoded])])
-            if len(self.known) + len(new) <= self.remember:
+            if len(known) - 1 <= self.remember:
                 self.ids, self.starts = ids, known
-                self.known.update(zip([keys[i] for i in new.tolist()], at[new].tolist()))
+                new = new[np.argsort(keys[new])]
+                self.hashes = np.insert(self.hashes, slots[new], keys[new])
+                self.places = np.insert(self.places, slots[new], at[new])
         places = at[codes]
         lengths = np.diff(known)[places]
         before = np.concatenate(([0], np.cumsum(lengths)))
@@ -117,7 +125,7 @@ def token_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen, task = _tokenizer(tokenizer), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            for row, data, offsets in blocks(batch.column("text")):
+            for row, data, offsets in blocks(batch.column("text"), _BLOCK_BYTES):
                 ids, before = encode(data, offsets)
                 ids = np.insert(ids, before[1:], end_id)
                 bounds = before + np.arange(len(before))

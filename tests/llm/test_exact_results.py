@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -112,6 +113,21 @@ def test_pack(spark):
     assert packing.pack(frame(spark, []), "doc_id", "text", path).count() == 0
 
 
+def test_known_words_take_little_memory():
+    encode = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = ["".join(w) for w in itertools.product("abcdefgh", repeat=5)]  # made up for the test
+    blocks = [np.frombuffer(" ".join(words[i::8]).encode(), np.uint8) for i in range(8)]
+    tracemalloc.start()
+    first = [encode(data, np.array([0, len(data)]))[0] for data in blocks]
+    first = [zlib.crc32(ids.tobytes()) for ids in first]
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 80 * len(words)
+    known = len(encode.starts)
+    assert [zlib.crc32(encode(data, np.array([0, len(data)]))[0].tobytes()) for data in blocks] == first
+    assert len(encode.starts) == known == len(words) + 1
+
+
 def test_license_notices(spark):
     texts = [None, "Released under the MIT License. See the Apache\nLicense, or the mit licenses", "SPDX-License-Identifier: GPL-3.0-only", "mit der Lizenz"]
     found = [r["f"] for r in frame(spark, texts).orderBy("doc_id").select(licenses.license_notices(F.col("text")).alias("f")).collect()]
