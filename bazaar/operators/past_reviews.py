last_score_before_order: shuffle orders, people and reviews once

Symptom: last_score_before_order wrote ten times its input to shuffles, and each of its tables was read three times.
Evidence: On 0.07 GB of input it wrote 724 MB and read 806 MB of shuffle, with 2.82 million rows read; the final plan joined orders, people and reviews anew for the events, for each review's predecessor and for the earlier months.
Fix: Orders and reviews form one set of events per person and month. One sort of it gives the latest reviews within the month and, reduced to two reviews a month, those of earlier months. Months without anything earlier are not sent back.
Effect: at 1 GB of input CPU 656 -> 400 s, shuffle 7.31 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.58 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 2257 -> 1367 s, shuffle 43.82 -> 21.72 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 3.48 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 676 -> 419 s, shuffle 7.31 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.58 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
 from bazaar.functions import calendar_days, month_start
 from bazaar.operators.snapshots import CURRENT_ORDERS_SQL, CUSTOMER_ROWS_SQL, current_orders, distinct_reviews, order_people
@@ -21,50 +21,51 @@ def last_score_before_order(customers: DataFrame, orders: DataFrame, reviews: Da
 
     Reviews are looked up among those of the same person and month, and only then in the person's earlier months,
     of which no more than two reviews each are kept. The busiest account is so spread over as many groups as it
-    has months. Because an order's own reviews don't count, the latest review of any other order goes along with
-    each review.
+    has months. Both steps read the same events, which are shuffled once.
     """
-    placed = order_people(
-        customers, current_orders(orders, "customer_id", "order_purchase_timestamp"), "order_purchase_timestamp"
-    ).select("order_id", _PERSON, F.col("order_purchase_timestamp").alias("at"))
+    # Filters and a name of its own for the person let orders and reviews share the scans and shuffles of people.
+    people = order_people(customers, current_orders(orders, "customer_id", "order_purchase_timestamp"), "order_purchase_timestamp")
+    placed = people.filter(f"order_id IS NOT NULL AND {_PERSON} IS NOT NULL").select(
+        "order_id", F.col(_PERSON).alias("person"), F.col("order_purchase_timestamp").alias("at")
+    )
     review = F.struct(F.col("review_creation_date").alias("at"), "review_id", "order_id", "review_score")
     written = (
-        distinct_reviews(reviews, "review_score", "review_creation_date").filter("review_creation_date IS NOT NULL")
-        .join(placed.select("order_id", _PERSON), "order_id")
-        .select(_PERSON, month_start("review_creation_date").alias("month"), review.alias("review"))
+        distinct_reviews(reviews, "review_score", "review_creation_date")
+        .join(placed.select("order_id", "person"), "order_id")
+        .select("person", F.col("review_creation_date").alias("at"), review.alias("review"))
     )
-    in_month = Window.partitionBy(_PERSON, "month")
-    before = F.lag("review").over(in_month.orderBy("review"))
-    written = written.withColumn("before", before).withColumn(
-        "other", F.last(F.when(F.col("before.order_id") != F.col("review.order_id"), F.col("before")), ignorenulls=True).over(in_month.orderBy("review"))
-    ).drop("before")
-
+    events = written.unionByName(placed, allowMissingColumns=True).filter("at IS NOT NULL").withColumn("month", month_start("at"))
     # An order stands before the reviews of the same moment, so it does not see them.
-    events = written.select(_PERSON, "month", F.col("review.at").alias("at"), "review", "other").unionByName(
-        placed.withColumn("month", month_start("at")), allowMissingColumns=True
-    )
-    seen = F.last(F.when(F.col("review").isNotNull(), F.struct("review", "other")), ignorenulls=True)
-    latest = events.withColumn("seen", seen.over(in_month.orderBy("at", F.col("review").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0))).filter("order_id IS NOT NULL")
+    by_time = [F.col("at"), F.col("review").asc_nulls_first(), F.col("order_id")]
+    in_month = _with_past_reviews(events, Window.partitionBy("person", "month").orderBy(*by_time))
 
-    newest = F.row_number().over(in_month.orderBy(F.desc("review")))
-    per_order = written.groupBy(_PERSON, "month", "review.order_id").agg(F.max("review").alias("review"))
-    kept = per_order.withColumn("n", newest).filter("n <= 2").groupBy(_PERSON, "month").agg(F.collect_list("review").alias("reviews"))
-    months = placed.select(_PERSON, month_start("at").alias("month")).distinct().join(kept, [_PERSON, "month"], "full")
-    until = Window.partitionBy(_PERSON).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (
-        months.withColumn("past", F.flatten(F.collect_list("reviews").over(until)))
-        .withColumn("last", F.array_max("past"))
-        .withColumn("last_other", F.array_max(F.filter("past", lambda r: r["order_id"] != F.col("last.order_id"))))
-        .select(_PERSON, "month", "last", "last_other")
+    months = in_month.groupBy("person", "month").agg(F.max("review").alias("review"), F.max("other").alias("other"))
+    earlier = _with_past_reviews(months, Window.partitionBy("person").orderBy("month"), "other").filter("last IS NOT NULL").select(
+        "person", "month", F.col("last").alias("earlier"), F.col("last_other").alias("earlier_other")
     )
     not_own = lambda column: F.when(F.col(f"{column}.order_id") != F.col("order_id"), F.col(column))
-    found = F.coalesce(not_own("seen.review"), F.col("seen.other"), not_own("last"), F.col("last_other"))
-    return latest.join(earlier, [_PERSON, "month"]).withColumn("found", found).select(
-        "order_id", _PERSON, F.col("found.order_id").alias("reviewed_order_id"), F.col("found.review_id").alias("review_id"),
+    found = F.coalesce(not_own("last"), F.col("last_other"), not_own("earlier"), F.col("earlier_other"))
+    return in_month.filter("order_id IS NOT NULL").join(earlier, ["person", "month"], "left").withColumn("found", found).select(
+        "order_id", F.col("person").alias(_PERSON), F.col("found.order_id").alias("reviewed_order_id"), F.col("found.review_id").alias("review_id"),
         F.col("found.review_score").alias("last_score"), calendar_days("found.at", "at").alias("days_since_review"),
     )
 
 
+def _with_past_reviews(rows: DataFrame, by_time: WindowSpec, *others: str) -> DataFrame:
+    """Add ``last``, the latest ``review`` of the rows before, and ``last_other``, the latest of any order but that one's.
+
+    ``other`` is what a row's own review adds to the latter: the review before it, if of another order. Rows that
+    stand for several reviews name the column with their own ``other``, which comes first.
+    """
+    before = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    changed = F.when(F.col("last.order_id") != F.col("review.order_id"), F.col("last"))
+    return (
+        rows.withColumn("last", F.last("review", ignorenulls=True).over(before))
+        .withColumn("other", F.coalesce(*others, changed))
+        .withColumn("last_other", F.last("other", ignorenulls=True).over(before))
+    )
+
+
 LAST_SCORE_BEFORE_ORDER_SQL = f"""
 WITH cur AS ({CURRENT_ORDERS_SQL}),
 p AS (SELECT order_id, customer_unique_id, order_purchase_timestamp AS at FROM cur JOIN ({CUSTOMER_ROWS_SQL}) USING (customer_id)),

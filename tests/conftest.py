@@ -38,6 +38,18 @@ def workdir():
     return tempfile.mkdtemp(prefix="bazaar-test-")
 
 
+@pytest.fixture
+def plans_for_size(spark):
+    """Plans as for tables too large to broadcast, which show shared shuffles before they run."""
+    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 def duck_views(location: str):
     """A DuckDB connection with one view per marketplace table stored at ``location``."""
     import duckdb

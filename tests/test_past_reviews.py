@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from bazaar.operators.past_reviews import last_score_before_order
+from bazaar.sources import load_dataset
+from tests.conftest import data_root
 from tests.golden import frame, ts
 
 
@@ -45,3 +48,22 @@ def test_equals_a_search_of_all_reviews(spark):
         w, r, q, s = max(past, default=(None,) * 4)
         expected[o] = (q, r, s, w and (at.date() - w.date()).days)
     assert found(spark, orders, reviews) == expected
+
+
+def test_rows_without_keys_or_times(spark):
+    customers = [dict(customer_id=c, customer_unique_id=p) for c, p in (("a", "u"), ("b", "u"), ("b", "u"), ("c", None), ("d", "u"), ("e", "u"))]
+    day = "2020-01-0{} 00:00:00".format
+    orders = [dict(order_id=o, customer_id=c, order_status="created", order_purchase_timestamp=at and ts(at)) for o, c, at in (
+        ("a", "a", day(1)), ("b", "b", day(9)), ("b", "b", day(9)), ("c", "c", day(9)), ("d", "d", None), (None, "e", day(8)), ("f", None, day(8)),
+    )]
+    reviews = [dict(review_id=r, order_id=o, review_score=s, review_creation_date=at and ts(at)) for r, o, s, at in (
+        ("r1", "a", 5, None), ("r2", "a", None, day(2)), ("r2", "a", None, day(2)), ("r3", None, 1, day(5)), ("r4", "c", 1, day(5)), ("r5", "d", 3, day(4)),
+    )]
+    tables = [frame(spark, name, rows) for name, rows in (("shop_customers", customers), ("shop_orders", orders), ("order_reviews", reviews))]
+    assert sorted(map(tuple, last_score_before_order(*tables).collect())) == [("a", "u", None, None, None, None), ("b", "u", "d", "r5", 3, 5)]
+
+
+def test_reads_each_table_once(spark, plans_for_size):
+    t = load_dataset(spark, os.path.join(data_root(), "sf0.01"))
+    made = last_score_before_order(t.customers, t.orders, t.reviews)
+    assert made._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 3
