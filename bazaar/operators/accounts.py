customer_address_history: compute orders with their addresses once

Symptom: customer_address_history wrote over ten times its input to shuffles.
Evidence: On 0.04 GB of input it wrote 440 MB and read 540 MB of shuffle. The final plan joined orders and customers anew to find where a person lived the month before and to list the city names, and dealt all orders out by city to attach the folded names. A filter on the folded name also sent every customer row through Python.
Fix: A stay that goes on from an earlier month is now joined to it when the stays of a person are put in order, so no month looks up the one before. City names are folded in place, each spelling once per batch, so the rows of a large city no longer meet in one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 516 -> 407 s, shuffle 4.37 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.58 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 151 MB; at 6 GB of input CPU 1743 -> 1072 s, shuffle 26.21 -> 11.90 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.49 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 613 -> 415 s, shuffle 4.36 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.58 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 268 -> 151 MB.

@@ -21,30 +21,30 @@ def customer_address_history(customers: DataFrame, orders: DataFrame) -> DataFra
     order and ends with the first from elsewhere; the last has no end. Returning to a place starts a new stay.
     Orders without a customer or city are left out.
 
-    Orders are first put together per person and month, the month before telling where the person lived last;
-    only the stays of each month are then ordered per person. So the busiest account is never sorted as a whole.
+    Orders are first put together per person and month; only the stays of each month are then ordered per person,
+    where a stay that goes on from the month before is joined to it. So the busiest account is never sorted as a
+    whole.
     """
     placed = current_orders(orders, "customer_id", "order_purchase_timestamp").join(
         customer_rows(customers, _PERSON, "customer_city", "customer_state"), "customer_id"
     )
-    rows = with_folded_city(placed, "customer_city").filter("city IS NOT NULL").select(
+    rows = with_folded_city(placed.filter(f"{_PERSON} IS NOT NULL AND customer_city IS NOT NULL"), "customer_city").select(
         _PERSON, month_start("order_purchase_timestamp").alias("month"), F.struct(F.col("order_purchase_timestamp").alias("at"), "order_id", "city", "customer_state").alias("order")
     )
-    in_month = Window.partitionBy(_PERSON, "month").orderBy("order")
-    last = rows.groupBy(_PERSON, "month").agg(F.max("order").alias("_last"))
-    before = last.select(_PERSON, "month", F.lag("_last").over(Window.partitionBy(_PERSON).orderBy("month")).alias("_before"))
     place = lambda order: F.struct(F.col(f"{order}.city"), F.col(f"{order}.customer_state"))
+    moves = lambda order: (F.col("_previous").isNull() | (place(order) != place("_previous"))).cast("int")
+    in_month = Window.partitionBy(_PERSON, "month").orderBy("order")
     stays = (
         rows.withColumn("_previous", F.lag("order").over(in_month))
-        .join(before, [_PERSON, "month"])
-        .withColumn("_previous", F.coalesce("_previous", "_before"))
-        .withColumn("_moves", (F.col("_previous").isNull() | (place("order") != place("_previous"))).cast("int"))
-        .withColumn("_stay", F.sum("_moves").over(in_month))
-        .groupBy(_PERSON, "month", "_stay").agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("n"), F.max("_moves").alias("_moves"))
+        .withColumn("_stay", F.sum(moves("order")).over(in_month))
+        .groupBy(_PERSON, "month", "_stay").agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("n"))
     )
     by_time = Window.partitionBy(_PERSON).orderBy("month", "_stay")
-    periods = stays.withColumn("period", F.sum("_moves").over(by_time).cast("int")).groupBy(_PERSON, "period").agg(
-        F.min("first").alias("first"), F.sum("n").alias("num_orders")
+    periods = (
+        stays.withColumn("_previous", F.lag("first").over(by_time))
+        .filter("month IS NOT NULL")  # orders without a time only tell where the person lived before
+        .withColumn("period", F.sum(moves("first")).over(by_time).cast("int"))
+        .groupBy(_PERSON, "period").agg(F.min("first").alias("first"), F.sum("n").alias("num_orders"))
     )
     until = F.lead("first.at").over(Window.partitionBy(_PERSON).orderBy("period"))
     return periods.select(

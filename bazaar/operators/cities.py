@@ -19,8 +19,7 @@ def city_spelling_clusters(accounts: DataFrame) -> DataFrame:
     written once for each of its letters, and only names that share such a remainder meet.
     """
     names = (
-        with_folded_city(accounts.select("billing_city", "billing_state", "customer_unique_id"), "billing_city")
-        .filter("city IS NOT NULL")
+        with_folded_city(accounts.select("billing_city", "billing_state", "customer_unique_id").filter("billing_city IS NOT NULL"), "billing_city")
         .groupBy("city", "billing_state")
         .agg(F.countDistinct("customer_unique_id").alias("people"))
         .checkpoint()

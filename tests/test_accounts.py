@@ -37,6 +37,28 @@ def test_address_history_equals_a_walk_through_the_orders(spark):
     assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == expected
 
 
+def test_address_history_without_keys_or_times(spark):
+    customers = [
+        dict(customer_id=c, customer_unique_id=p, customer_city=city, customer_state=s)
+        for c, p, city, s in (("a", "u", "Vila", None), ("a", "u", "Vila", None), ("b", "u", "VILA", None), ("c", "u", " ", "AA"), ("d", None, "Vila", "AA"), ("e", "u", None, "AA"))
+    ]
+    orders = [
+        dict(order_id=o, customer_id=c, order_status="created", order_purchase_timestamp=at and ts(at))
+        for o, c, at in (("1", "a", "2020-01-01 00:00:00"), ("1", "a", "2020-01-01 00:00:00"), (None, "b", "2020-02-01 00:00:00"), ("3", "c", "2020-02-02 00:00:00"),
+                         ("4", "d", "2020-02-03 00:00:00"), ("5", "e", "2020-02-04 00:00:00"), ("6", "a", None), ("7", None, "2020-02-05 00:00:00"))
+    ]
+    found = customer_address_history(frame(spark, "shop_customers", customers), frame(spark, "shop_orders", orders))
+    first, second = ts("2020-01-01 00:00:00"), ts("2020-02-02 00:00:00")
+    # The order without a time is from the same place as the first stay, which so isn't a move.
+    assert sorted(map(tuple, found.collect())) == [("u", 0, "vila", None, first, second, 2), ("u", 1, "", "AA", second, None, 1)]
+
+
+def test_address_history_reads_each_table_once(spark, plans_for_size):
+    t = load_dataset(spark, os.path.join(data_root(), "sf0.01"))
+    plan = customer_address_history(t.customers, t.orders)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
+
+
 def test_erasure_leaves_figures_and_runs_once(spark, workdir):
     odd = os.path.join(data_root(), "odd")
     before = load_dataset(spark, odd)
