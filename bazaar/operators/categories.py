@@ -28,15 +28,9 @@ def english_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     ).select("product_id", F.col("product_category_name_english").alias("category"))
 
 
-def top_categories_by_revenue(
-    items: DataFrame, products: DataFrame, categories: DataFrame, n: int = 10
-) -> DataFrame:
-    """The ``n`` English categories with the most item revenue (price only, unrounded sum).
-
-    Also gives distinct orders and the mean item price. Items without a product drop out;
-    untranslated products form one NULL category that competes for the top ``n``.
-    """
-    grouped = (
+def category_totals(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Distinct orders, item revenue and mean item price per English category (NULL category pooled)."""
+    return (
         items.select("order_id", "product_id", "price")
         .join(english_category(products, categories), "product_id", "inner")
         .groupBy("category")
@@ -46,19 +40,29 @@ def top_categories_by_revenue(
             round_ratio(F.sum("price"), F.count("price")).alias("avg_item_price"),
         )
     )
+
+
+def top_categories_by_revenue(
+    items: DataFrame, products: DataFrame, categories: DataFrame, n: int = 10, totals: DataFrame | None = None
+) -> DataFrame:
+    """The ``n`` English categories with the most item revenue (price only, unrounded sum).
+
+    Also gives distinct orders and the mean item price. Items without a product drop out;
+    untranslated products form one NULL category that competes for the top ``n``. ``totals`` are
+    the ``category_totals`` of these tables, if already there.
+    """
+    grouped = category_totals(items, products, categories) if totals is None else totals
     return top(grouped, n, [F.col("revenue").desc_nulls_first()], ["category"])
 
 
 def top_categories_by_orders(
-    items: DataFrame, products: DataFrame, categories: DataFrame, n: int = 10
+    items: DataFrame, products: DataFrame, categories: DataFrame, n: int = 10, totals: DataFrame | None = None
 ) -> DataFrame:
-    """The ``n`` English categories found in the most distinct orders (NULL category pooled)."""
-    grouped = (
-        items.select("order_id", "product_id")
-        .join(english_category(products, categories), "product_id", "inner")
-        .groupBy("category")
-        .agg(F.countDistinct("order_id").alias("num_orders"))
-    )
+    """The ``n`` English categories found in the most distinct orders (NULL category pooled).
+
+    ``totals`` are the ``category_totals`` of these tables, if already there.
+    """
+    grouped = (category_totals(items, products, categories) if totals is None else totals).select("category", "num_orders")
     return top(grouped, n, [F.col("num_orders").desc()], ["category"])
 
 

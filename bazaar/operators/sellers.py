@@ -30,24 +30,39 @@ def _seller_rows(sellers: DataFrame, keys: list[str]) -> DataFrame:
     return sellers.groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))
 
 
-def top_sellers(sellers: DataFrame, items: DataFrame, reviews: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` sellers with the most item revenue, with distinct orders and mean review score.
+def seller_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per ``seller_id``: its orders and the sums over its item rows that the rankings below are made from.
 
-    Item rows of orders without reviews count once; otherwise once per review row, so revenue
-    counts an item once per review of its order and the mean score is weighted by items, as the
-    report defines it. Sellers without reviews keep a NULL score.
+    ``revenue_raw`` counts an item once per review of its order, or once if there is none; ``reviewed_raw`` leaves
+    the latter out. ``num_reviews``, ``score_sum`` and ``score_count`` are over item-review pairs.
     """
-    per_seller = (
+    return (
         seller_orders(items)
         .join(reviews_per_order(reviews), "order_id", "left")
         .groupBy("seller_id")
         .agg(
             F.count(F.lit(1)).alias("num_orders"),
+            F.sum("price_sum").alias("price_sum"),
             F.sum(F.col("price_sum") * F.coalesce(F.col("review_rows"), F.lit(1))).alias("revenue_raw"),
+            F.sum(F.col("price_sum") * F.col("review_rows")).alias("reviewed_raw"),
+            F.sum(F.col("item_rows") * F.col("review_ids")).alias("num_reviews"),
             F.sum(F.col("item_rows") * F.col("score_sum")).alias("score_sum"),
             F.sum(F.col("item_rows") * F.col("score_count")).alias("score_count"),
         )
     )
+
+
+def top_sellers(
+    sellers: DataFrame, items: DataFrame, reviews: DataFrame, n: int = 20, totals: DataFrame | None = None
+) -> DataFrame:
+    """The ``n`` sellers with the most item revenue, with distinct orders and mean review score.
+
+    Item rows of orders without reviews count once; otherwise once per review row, so revenue
+    counts an item once per review of its order and the mean score is weighted by items, as the
+    report defines it. Sellers without reviews keep a NULL score. ``totals`` are the ``seller_totals`` of
+    these items and reviews, if already there.
+    """
+    per_seller = seller_totals(items, reviews) if totals is None else totals
     grouped = per_seller.join(_seller_rows(sellers, ["seller_id", "seller_city", "seller_state"]), "seller_id").select(
         "seller_id",
         "seller_city",
@@ -61,17 +76,17 @@ def top_sellers(sellers: DataFrame, items: DataFrame, reviews: DataFrame, n: int
     )
 
 
-def seller_state_breakdown(sellers: DataFrame, items: DataFrame) -> DataFrame:
+def seller_state_breakdown(sellers: DataFrame, items: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per seller state: sellers with a sale, distinct orders and item revenue.
 
     Revenue is summed per seller before sellers get their state, so the busiest seller is one row
     by then. Distinct orders need the join of item rows and sellers; no later step relies on how
     that join is partitioned, so Spark can split the busiest seller's rows over several tasks.
+    ``totals`` are the ``seller_totals`` of these items, if already there.
     """
+    per_seller = items.groupBy("seller_id").agg(F.sum("price").alias("price_sum")) if totals is None else totals
     by_seller = (
-        items.groupBy("seller_id")
-        .agg(F.sum("price").alias("price_sum"))
-        .join(_seller_rows(sellers, ["seller_id", "seller_state"]), "seller_id")
+        per_seller.join(_seller_rows(sellers, ["seller_id", "seller_state"]), "seller_id")
         .groupBy("seller_state")
         .agg(F.count(F.lit(1)).alias("num_sellers"), money(F.sum(F.col("price_sum") * F.col("m"))).alias("total_revenue"))
     )
@@ -96,24 +111,16 @@ def poorly_rated_sellers(
     reviews: DataFrame,
     min_reviews: int = 10,
     score_below: int = 3,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Sellers with at least ``min_reviews`` item-review pairs and a mean score below ``score_below``.
 
     Inner joins, so revenue is the price of reviewed items counted once per review of the order.
     The threshold applies to the exact, unrounded mean (compared as ``sum < bound * count``), while
     ``avg_score`` shows it rounded: a mean of 2.996 qualifies and shows as 3.00.
+    ``totals`` are the ``seller_totals`` of these items and reviews, if already there.
     """
-    per_seller = (
-        seller_orders(items)
-        .join(reviews_per_order(reviews), "order_id", "inner")
-        .groupBy("seller_id")
-        .agg(
-            F.sum(F.col("item_rows") * F.col("review_ids")).alias("num_reviews"),
-            F.sum(F.col("item_rows") * F.col("score_sum")).alias("score_sum"),
-            F.sum(F.col("item_rows") * F.col("score_count")).alias("score_count"),
-            F.sum(F.col("price_sum") * F.col("review_rows")).alias("revenue_raw"),
-        )
-    )
+    per_seller = seller_totals(items, reviews) if totals is None else totals
     return (
         per_seller.join(_seller_rows(sellers, ["seller_id", "seller_state"]), "seller_id")
         .select(
@@ -123,7 +130,7 @@ def poorly_rated_sellers(
             "score_sum",
             "score_count",
             round_ratio("score_sum", "score_count").alias("avg_score"),
-            money(F.col("revenue_raw") * F.col("m")).alias("revenue"),
+            money(F.col("reviewed_raw") * F.col("m")).alias("revenue"),
         )
         .filter(
             (F.col("num_reviews") >= F.lit(min_reviews))

@@ -23,9 +23,16 @@ from bazaar.sources import SCHEMAS, TABLE_NAMES, MarketplaceTables, load_dataset
 from bazaar.sources.exchange import read_csv, write_csv
 from bazaar.sources.ingest import conformed_location, dedupe_tables, ingest_tables
 
-Analysis = Callable[[MarketplaceTables], DataFrame]
+Analysis = Callable[..., DataFrame]
 
-REPORTS: dict[str, list[tuple[str, Analysis]]] = {
+# Totals that several analyses of a report start from. A report stores them once.
+TOTALS: dict[str, Callable[[MarketplaceTables], DataFrame]] = {
+    "category_totals": lambda t: categories.category_totals(t.items, t.products, t.categories),
+    "seller_totals": lambda t: sellers.seller_totals(t.items, t.reviews),
+}
+
+# Per report: the name of each result, its analysis of the tables, and the totals it takes besides.
+REPORTS: dict[str, list[tuple[str, Analysis] | tuple[str, Analysis, str]]] = {
     "data_overview_report": [
         ("table_row_counts", lambda t: overview.table_row_counts(
             t.orders, t.products, t.sellers, t.customers, t.geolocation, t.payments, t.items, t.reviews)),
@@ -41,8 +48,10 @@ REPORTS: dict[str, list[tuple[str, Analysis]]] = {
         ("installment_distribution", lambda t: sales.installment_distribution(t.payments)),
     ],
     "category_analysis_report": [
-        ("top_categories_by_revenue", lambda t: categories.top_categories_by_revenue(t.items, t.products, t.categories)),
-        ("top_categories_by_orders", lambda t: categories.top_categories_by_orders(t.items, t.products, t.categories)),
+        ("top_categories_by_revenue", lambda t, totals: categories.top_categories_by_revenue(
+            t.items, t.products, t.categories, totals=totals), "category_totals"),
+        ("top_categories_by_orders", lambda t, totals: categories.top_categories_by_orders(
+            t.items, t.products, t.categories, totals=totals), "category_totals"),
         ("most_reviewed_products", lambda t: categories.most_reviewed_products(
             t.items, t.reviews, t.products, t.categories)),
     ],
@@ -52,9 +61,12 @@ REPORTS: dict[str, list[tuple[str, Analysis]]] = {
         ("top_customer_cities", lambda t: customers.top_customer_cities(t.customers)),
     ],
     "seller_performance_report": [
-        ("top_sellers", lambda t: sellers.top_sellers(t.sellers, t.items, t.reviews)),
-        ("seller_state_breakdown", lambda t: sellers.seller_state_breakdown(t.sellers, t.items)),
-        ("poorly_rated_sellers", lambda t: sellers.poorly_rated_sellers(t.sellers, t.items, t.reviews)),
+        ("top_sellers", lambda t, totals: sellers.top_sellers(
+            t.sellers, t.items, t.reviews, totals=totals), "seller_totals"),
+        ("seller_state_breakdown", lambda t, totals: sellers.seller_state_breakdown(
+            t.sellers, t.items, totals=totals), "seller_totals"),
+        ("poorly_rated_sellers", lambda t, totals: sellers.poorly_rated_sellers(
+            t.sellers, t.items, t.reviews, totals=totals), "seller_totals"),
     ],
     "review_analysis_report": [
         ("review_score_distribution", lambda t: reviews.review_score_distribution(t.reviews)),
@@ -68,12 +80,24 @@ REPORTS: dict[str, list[tuple[str, Analysis]]] = {
 def run_report(
     spark: SparkSession, report: str, tables: MarketplaceTables, root: str, skip_finished: bool = False
 ) -> DataFrame:
-    """Write every result of ``report`` under ``root``; return (result, report, rows)."""
+    """Write every result of ``report`` under ``root``; return (result, report, rows).
+
+    Totals that its analyses share are kept under ``_totals``, which readers of the folder pass over.
+    """
+    written = set()
+
+    def stored_totals(name: str) -> DataFrame:
+        path = f"{root}/_totals/{name}"
+        if name not in written and not (skip_finished and is_finished(spark, path)):
+            write_table(TOTALS[name](tables), path)
+        written.add(name)
+        return spark.read.parquet(path)
+
     counts = []
-    for name, analysis in REPORTS[report]:
+    for name, analysis, *totals in REPORTS[report]:
         path = f"{root}/{name}"
         if not (skip_finished and is_finished(spark, path)):
-            write_table(analysis(tables), path)
+            write_table(analysis(tables, *map(stored_totals, totals)), path)
         counts.append(row_count(spark, name, path).select("result", F.lit(report).alias("report"), "rows"))
     return reduce(DataFrame.unionByName, counts)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.operators import sales, snapshots
-from bazaar.plans import reports
+from bazaar.plans import queries, reports
 from bazaar.plans.storage import input_state, output_root
 from bazaar.sources import TABLE_NAMES, load_dataset
 from tests.compare import rows_of
@@ -61,6 +61,21 @@ def test_run_all_resumes_without_rewriting(spark, odd, workdir):
         assert rows_of(spark.read.parquet(f"{root}/results/{name}")) is not None
 
 
+def test_reports_share_totals_and_equal_the_single_analyses(spark, odd, workdir, monkeypatch):
+    made = []
+    for name, totals in list(reports.TOTALS.items()):
+        monkeypatch.setitem(reports.TOTALS, name, lambda t, name=name, totals=totals: made.append(name) or totals(t))
+    tables = load_dataset(spark, odd)
+    for report in ("category_analysis_report", "seller_performance_report"):
+        for skip_finished in (False, True):
+            reports.run_report(spark, report, tables, f"{workdir}/{report}", skip_finished)
+        for name, *_ in reports.REPORTS[report]:
+            alone = getattr(queries, name)(spark, odd)
+            stored = spark.read.parquet(f"{workdir}/{report}/{name}")
+            assert sorted(rows_of(stored), key=str) == sorted(rows_of(alone), key=str) and stored.dtypes == alone.dtypes, name
+    assert sorted(made) == ["category_totals", "seller_totals"]
+
+
 def test_run_all_notices_changed_input(spark, odd, workdir):
     place = f"{workdir}/shop"
     os.mkdir(place)
